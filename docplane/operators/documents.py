@@ -166,52 +166,73 @@ def _scalar_python(p: Column) -> Column:
     )
 
 
-def _container_text(v: Column, depth: int, scalar_fn, key_fn, sep_kv: str) -> Column:
-    """Text of any Variant value with containers written recursively to ``depth`` levels."""
+def _token_text(j: Column, string_fn, true_txt: str, false_txt: str, null_txt: str) -> Column:
+    """Re-render compact JSON text token by token (for values nested two levels or more)."""
+    tokens = F.regexp_extract_all(j, F.lit(r'("(?:[^"\\]|\\.)*"|[^,:\[\]{}]+|[,:\[\]{}])'), 1)
+
+    def one(t: Column) -> Column:
+        decoded = F.get_json_object(F.concat(F.lit('{"s":'), t, F.lit("}")), "$.s")
+        return (
+            F.when(t == ",", F.lit(", "))
+            .when(t == ":", F.lit(": "))
+            .when(t.startswith('"'), string_fn(decoded))
+            .when(t == "true", F.lit(true_txt))
+            .when(t == "false", F.lit(false_txt))
+            .when(t == "null", F.lit(null_txt))
+            .when(t.rlike("[.eE]"), python_double(t.try_cast("double")))
+            .otherwise(t)
+        )
+
+    return F.array_join(F.transform(tokens, one), "")
+
+
+def _container_text(v: Column, scalar_fn, string_fn, words: tuple[str, str, str]) -> Column:
+    """Text of any Variant value: scalars exactly, containers element by element.
+
+    Elements of the outer container are rendered with their own types; values
+    nested deeper are re-rendered from ``to_json`` token by token (their keys
+    then come in sorted order and whole-valued decimals print as integers).
+    """
+
+    def inner(x: Column) -> Column:
+        kind = _shallow_kind(x)
+        wk = wrapper_key(x)
+        nested = kind.isin("ARRAY", "OBJECT") & wk.isNull()
+        return F.when(nested, _token_text(F.to_json(x), string_fn, *words)).otherwise(
+            scalar_fn(F.struct(x.alias("v"), wk.alias("wk"), kind.alias("kind")))
+        )
 
     def node(p: Column) -> Column:
         val = p.getField("v")
-        if depth <= 0:
-            inner_arr = F.lit("[...]")
-            inner_obj = F.lit("{...}")
-        else:
-            inner_arr = F.concat(
-                F.lit("["),
-                F.array_join(F.transform(as_array(val), lambda x: _container_text(x, depth - 1, scalar_fn, key_fn, sep_kv)), ", "),
-                F.lit("]"),
-            )
-            inner_obj = F.concat(
-                F.lit("{"),
-                F.array_join(
-                    F.transform(
-                        F.map_entries(as_map(val)),
-                        lambda kv: F.concat(
-                            key_fn(kv.getField("key")),
-                            F.lit(sep_kv),
-                            _container_text(kv.getField("value"), depth - 1, scalar_fn, key_fn, sep_kv),
-                        ),
-                    ),
-                    ", ",
+        arr = F.concat(F.lit("["), F.array_join(F.transform(as_array(val), inner), ", "), F.lit("]"))
+        obj = F.concat(
+            F.lit("{"),
+            F.array_join(
+                F.transform(
+                    F.map_entries(as_map(val)),
+                    lambda kv: F.concat(string_fn(kv.getField("key")), F.lit(": "), inner(kv.getField("value"))),
                 ),
-                F.lit("}"),
-            )
+                ", ",
+            ),
+            F.lit("}"),
+        )
         return (
-            F.when(p.getField("kind") == "ARRAY", inner_arr)
-            .when((p.getField("kind") == "OBJECT") & p.getField("wk").isNull(), inner_obj)
+            F.when(p.getField("kind") == "ARRAY", arr)
+            .when((p.getField("kind") == "OBJECT") & p.getField("wk").isNull(), obj)
             .otherwise(scalar_fn(p))
         )
 
     return let(F.struct(v.alias("v"), wrapper_key(v).alias("wk"), _shallow_kind(v).alias("kind")), node)
 
 
-def json_text(v: Column, depth: int = 4) -> Column:
+def json_text(v: Column) -> Column:
     """JSON text of a Variant as ``json.dumps`` writes it (``", "``, ``": "``, ASCII escapes)."""
-    return _container_text(v, depth, _scalar_json, json_string, ": ")
+    return _container_text(v, _scalar_json, json_string, ("true", "false", "null"))
 
 
-def python_text(v: Column, depth: int = 4) -> Column:
+def python_text(v: Column) -> Column:
     """Python-literal text of a Variant (``repr`` of the decoded value)."""
-    return _container_text(v, depth, _scalar_python, python_string, ": ")
+    return _container_text(v, _scalar_python, python_string, ("True", "False", "None"))
 
 
 def top_level_text(v: Column) -> Column:
@@ -247,89 +268,112 @@ def has_container(v: Column) -> Column:
 
 # ---------------------------------------------------------------- flatten
 
-_NODE = "struct<path:string,v:variant,ord:array<int>>"
-
-
-def _children(n: Column, sep: str) -> Column:
-    path, v, ord_ = n.getField("path"), n.getField("v"), n.getField("ord")
-    obj_children = F.transform(
-        F.map_entries(as_map(v)),
-        lambda kv, i: F.struct(
-            F.concat(path, F.lit(sep), kv.getField("key")).alias("path"),
-            kv.getField("value").alias("v"),
-            F.concat(ord_, F.array(i.cast("int"))).alias("ord"),
-        ),
-    )
-    arr_children = F.transform(
-        as_array(v),
-        lambda x, i: F.struct(
-            F.concat(path, F.lit(sep), i.cast("string")).alias("path"),
-            x.alias("v"),
-            F.concat(ord_, F.array(i.cast("int"))).alias("ord"),
-        ),
+def _node(path: Column, v: Column, ord_: Column, from_array: Column) -> Column:
+    """A flatten node; its object/array forms are computed once, here."""
+    return F.struct(
+        path.alias("path"),
+        v.alias("v"),
+        ord_.alias("ord"),
+        as_map(v).alias("m"),
+        as_array(v).alias("a"),
+        from_array.alias("fa"),
     )
-    return F.when(is_object(v), obj_children).otherwise(arr_children)
 
 
-def _expands(n: Column) -> Column:
-    """An object to open, or an array whose first element is an object."""
-    v = n.getField("v")
-    first = F.try_element_at(as_array(v), F.lit(1))
-    return is_object(v) | F.coalesce(is_object(first), F.lit(False))
-
-
-def _mixed(n: Column) -> Column:
-    """An array that starts with an object but also holds something else."""
-    v = n.getField("v")
-    arr = as_array(v)
-    first = F.try_element_at(arr, F.lit(1))
-    return F.coalesce(is_object(first) & F.exists(arr, lambda e: ~is_object(e)), F.lit(False))
+def _node_is_object(n: Column) -> Column:
+    m = n.getField("m")
+    k = F.try_element_at(F.map_keys(m), F.lit(1))
+    return m.isNotNull() & ~((F.size(m) == 1) & k.isin(*WRAPPERS))
 
 
-def leaves(docs: DataFrame, max_depth: int = 12, sep: str = "_") -> DataFrame:
+def _node_expands(n: Column) -> Column:
+    """An object to open, or an array whose first element is an object."""
+    first = F.try_element_at(n.getField("a"), F.lit(1))
+    return _node_is_object(n) | F.coalesce(is_object(first), F.lit(False))
+
+
+def _node_children(n: Column, sep: str) -> Column:
+    path, ord_ = n.getField("path"), n.getField("ord")
+    from_obj = F.transform(
+        F.map_entries(n.getField("m")),
+        lambda kv, i: _node(
+            F.concat(path, F.lit(sep), kv.getField("key")),
+            kv.getField("value"),
+            F.concat(ord_, F.array(i.cast("int"))),
+            F.lit(False),
+        ),
+    )
+    from_arr = F.transform(
+        n.getField("a"),
+        lambda x, i: _node(F.concat(path, F.lit(sep), i.cast("string")), x, F.concat(ord_, F.array(i.cast("int"))), F.lit(True)),
+    )
+    return F.when(_node_is_object(n), from_obj).otherwise(from_arr)
+
+
+def nesting_depth(docs: DataFrame) -> int:
+    """Deepest container nesting over all documents, from one merged-schema aggregate."""
+    row = docs.agg(F.schema_of_variant_agg(F.col("v")).alias("s")).first()
+    text = row["s"] or ""
+    depth = best = 0
+    quoted = False
+    for ch in text:
+        if ch == "`":
+            quoted = not quoted
+        elif not quoted and ch == "<":
+            depth += 1
+            best = max(best, depth)
+        elif not quoted and ch == ">":
+            depth -= 1
+    return best
+
+
+def leaves(docs: DataFrame, max_depth: int | None = None, sep: str = "_") -> DataFrame:
     """Add ``leaves`` (path/value/ord per leaf), ``mixed`` and ``too_deep`` to parsed documents.
 
     Each step opens every object and object array one level; scalars, wrappers
     and other arrays stay as leaves. A document with a mixed object array is
     flagged ``mixed``; one still holding containers after ``max_depth`` steps is
-    flagged ``too_deep``. Both give no leaves.
+    flagged ``too_deep``. Both give no leaves. Without ``max_depth`` the number
+    of steps comes from the deepest nesting in the data (one aggregate).
     """
+    if max_depth is None:
+        max_depth = max(nesting_depth(docs), 1)
     keys = F.json_object_keys(F.col("text"))
     top = F.transform(
         F.map_entries(as_map(F.col("v"))),
-        lambda kv: F.struct(
-            kv.getField("key").alias("path"),
-            kv.getField("value").alias("v"),
-            F.array(F.array_position(keys, kv.getField("key")).cast("int")).alias("ord"),
+        lambda kv: _node(
+            kv.getField("key"),
+            kv.getField("value"),
+            F.array(F.array_position(keys, kv.getField("key")).cast("int")),
+            F.lit(False),
         ),
     )
-    out = docs.withColumn("__n0", top).withColumn("__bad0", F.exists(F.col("__n0"), _mixed))
+    out = docs.withColumn("__n0", top).withColumn("__bad", F.lit(False))
     for d in range(max_depth):
         cur, nxt = f"__n{d}", f"__n{d + 1}"
         out = out.withColumn(
             nxt,
-            F.flatten(F.transform(F.col(cur), lambda n: F.when(_expands(n), _children(n, sep)).otherwise(F.array(n)))),
-        ).withColumn(f"__bad{d + 1}", F.exists(F.col(nxt), _mixed))
-        out = out.drop(cur)
+            F.flatten(
+                F.transform(F.col(cur), lambda n: F.when(_node_expands(n), _node_children(n, sep)).otherwise(F.array(n)))
+            ),
+        )
+        out = out.withColumn(
+            "__bad", F.col("__bad") | F.exists(F.col(nxt), lambda n: n.getField("fa") & ~_node_is_object(n))
+        ).drop(cur)
     last = f"__n{max_depth}"
-    bad = F.lit(False)
-    for d in range(max_depth + 1):
-        bad = bad | F.col(f"__bad{d}")
-    out = out.withColumn("mixed", bad).withColumn("too_deep", F.exists(F.col(last), _expands))
+    out = out.withColumn("mixed", F.col("__bad")).withColumn("too_deep", F.exists(F.col(last), _node_expands))
     rendered = F.transform(
         F.col(last),
         lambda n: F.struct(
             n.getField("path").alias("path"),
-            F.when(as_array(n.getField("v")).isNotNull(), json_text(n.getField("v")))
-            .otherwise(scalar_text(n.getField("v")))
-            .alias("value"),
+            F.when(n.getField("a").isNotNull(), json_text(n.getField("v"))).otherwise(scalar_text(n.getField("v"))).alias("value"),
             n.getField("ord").alias("ord"),
         ),
     )
     out = out.withColumn(
         "leaves", F.when(F.col("mixed") | F.col("too_deep"), F.lit(None)).otherwise(_last_wins(rendered))
     )
-    return out.drop(last, *[f"__bad{d}" for d in range(max_depth + 1)])
+    return out.drop(last, "__bad")
 
 
 def _last_wins(arr: Column) -> Column:

@@ -110,3 +110,97 @@ def normalize_typed(df: DataFrame, route: Route | None = None, order_by: str | N
         return denormalize_typed(df), route
     return export_simple(df), route
 
+
+
+# ------------------------------------------------------------ raw documents
+
+MAX_PATHS = 20000
+
+
+class CollectionError(Exception):
+    """A collection that cannot be exported (the others still can)."""
+
+
+def route_documents(docs: DataFrame, order_by: str = "line_id", sample: int = 100, threshold_pct: float = 10.0) -> Route:
+    """Route parsed dump documents on the first ``sample`` by ``order_by`` (a top-k)."""
+    from docplane.operators.documents import is_nested
+
+    total = docs.count()
+    if total == 0:
+        return Route(False, 0, 0, 0)
+    picked = docs.orderBy(F.col(order_by)).limit(sample).select(is_nested(F.col("v")).alias("nested"))
+    row = picked.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("nested")).alias("k")).first()
+    n, k = int(row["n"]), int(row["k"])
+    return Route(100.0 * k / n > threshold_pct if n else False, total, k, n)
+
+
+def path_catalog(flat: DataFrame, order_by: str = "line_id") -> list[str]:
+    """Distinct leaf paths in order of first appearance (one aggregate; only names reach the driver)."""
+    paths = flat.select(F.col(order_by).alias("o"), F.inline("leaves")).groupBy("path").agg(
+        F.min(F.struct(F.col("o"), F.col("ord"))).alias("first")
+    )
+    rows = paths.orderBy("first").limit(MAX_PATHS + 1).collect()
+    if len(rows) > MAX_PATHS:
+        raise CollectionError(f"more than {MAX_PATHS} distinct paths; keys look like data")
+    return [r["path"] for r in rows]
+
+
+def top_level_keys(docs: DataFrame, order_by: str = "line_id") -> list[str]:
+    """Union of top-level keys in order of first appearance in the document text."""
+    keys = docs.select(F.col(order_by).alias("o"), F.posexplode(F.json_object_keys(F.col("text"))).alias("pos", "key"))
+    first = keys.groupBy("key").agg(F.min(F.struct("o", "pos")).alias("first"))
+    rows = first.orderBy("first").limit(MAX_PATHS + 1).collect()
+    if len(rows) > MAX_PATHS:
+        raise CollectionError(f"more than {MAX_PATHS} distinct keys")
+    return [r["key"] for r in rows]
+
+
+def simple_documents(docs: DataFrame, order_by: str = "line_id", keys: list[str] | None = None) -> DataFrame:
+    """Simple route for dump documents: one row per document, one text column per top-level key."""
+    from docplane.operators.documents import as_map, top_level_text
+
+    if keys is None:
+        keys = top_level_keys(docs, order_by)
+    if not keys:
+        return docs.select(F.lit(None).cast("string").alias("_id"))
+    m = as_map(F.col("v"))
+    cols = []
+    for k in keys:
+        val = m.getItem(k)
+        cols.append(F.when(val.isNull(), F.lit(None).cast("string")).otherwise(top_level_text(val)).alias(k))
+    return docs.select(F.struct(*cols).alias("__r")).select("__r.*")
+
+
+def denormalize_documents(flat: DataFrame, paths: list[str], lineage: bool = False) -> DataFrame:
+    """Nested route for dump documents: leaves looked up per path, groups stacked into rows."""
+    values = F.map_from_entries(F.transform(F.col("leaves"), lambda x: F.struct(x.getField("path"), x.getField("value"))))
+    staged = flat.select(values.alias("__m"))
+    lookup = {p: F.col("__m").getItem(p) for p in paths}
+    numbered = sorted(_numbered_names(paths), key=paths.index)
+    parents = [(p, lookup[p]) for p in paths if p not in set(numbered)]
+    groups = groups_from_columns(lookup, numbered)
+    return stack(staged, parents, groups, lineage=lineage)
+
+
+def normalize_documents(docs: DataFrame, route: Route | None = None, order_by: str = "line_id") -> tuple[DataFrame, Route]:
+    """The exported table of a dump collection, and the route taken.
+
+    Raises :class:`CollectionError` when a document holds an object array
+    mixed with other values, as the flattening rules cannot place it.
+    """
+    from docplane.operators.documents import leaves
+
+    if route is None:
+        route = route_documents(docs, order_by)
+    if route.total_docs == 0:
+        return docs.sparkSession.createDataFrame([], "_id string"), route
+    if not route.has_nested:
+        return simple_documents(docs, order_by), route
+    flat = leaves(docs)
+    bad = flat.agg(F.count_if(F.col("mixed")).alias("mixed"), F.count_if(F.col("too_deep")).alias("deep")).first()
+    if bad["mixed"]:
+        raise CollectionError(f"{bad['mixed']} documents hold an object array mixed with other values")
+    if bad["deep"]:
+        raise CollectionError(f"{bad['deep']} documents nest deeper than the flattening limit")
+    paths = path_catalog(flat, order_by)
+    return denormalize_documents(flat, paths), route
