@@ -1,305 +1,268 @@
-"""Render Spark values as the text the exporter writes.
+"""Render Spark values as the text the exporter writes, as Spark SQL expressions.
 
 Every exported cell is a string. Scalars follow Python's ``str``: doubles in
 shortest round-trip form (``23.0``, ``10000000.0``, ``1e-05``, ``1e+16``),
 booleans as ``True``/``False``, timestamps as ISO text with a ``T`` and six
-fraction digits (none when the fraction is zero). Arrays of scalars become JSON
-text (``json.dumps`` style: ``", "`` separators, ``\\uXXXX`` escapes) and, on the
-simple route, containers become Python literals (``repr`` style).
-
-Everything here builds Catalyst expressions, so rendering runs in the JVM
-inside whole-stage code generation (array lambdas excepted) and never goes
-through Python workers.
+fraction digits (none when the fraction is zero). Arrays of scalars become
+JSON text (``json.dumps`` style: ``", "`` separators, ``\\uXXXX`` escapes) and,
+on the simple route, containers become Python literals (``repr`` style).
+
+Each builder takes a Spark SQL expression (as text) and returns the SQL text
+of its rendering; callers parse a whole projection once with ``F.expr``.
+Everything runs in the JVM; nothing goes through Python workers. The JVM's
+``Double.toString`` is not always the shortest round-trip form, so digits are
+chosen here: the first of 15, 16 or 17 significant digits (any count for
+subnormals) that reads back as the same double.
+
+Lambda variables get unique names, so builders nest freely inside
+``transform``/``filter`` bodies.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import itertools
+
 from pyspark.sql import types as T
 
+_ids = itertools.count()
+
+
+def fresh(prefix: str = "v") -> str:
+    return f"__{prefix}{next(_ids)}"
+
+
+def lit(s: str) -> str:
+    """A SQL string literal (raw escaping: backslashes and quotes doubled via the escape form)."""
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
 
-def _lit(s: str) -> Column:
-    return F.lit(s)
+def let(value: str, body) -> str:
+    """Evaluate ``value`` once, bind it to a fresh variable and evaluate ``body(var)``."""
+    v = fresh("l")
+    return f"transform(array({value}), {v} -> {body(v)})[0]"
 
 
 # ---------------------------------------------------------------- doubles
 
 
-def let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
-
-    Large expressions built from the same sub-expression would otherwise copy
-    it into every branch, and generated code can outgrow the JVM's method size.
-    """
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
-def python_double(c: Column) -> Column:
-    """Text of a double as Python prints it (``repr(float)``).
-
-    The JVM's ``Double.toString`` is not always the shortest round-trip form
-    and switches notation at other bounds, so the digits are chosen here: the
-    first of 15, 16 or 17 significant digits that reads back as the same
-    double. Python then prints positionally when ``-4 <= exponent < 16`` and in
-    ``d.ddde+NN`` form otherwise.
-    """
-
-    def from_x(x: Column) -> Column:
-        cands = F.array(*[F.format_string(f"%.{p}e", x) for p in (14, 15, 16)])
-        sci = F.element_at(F.filter(cands, lambda s: s.cast("double") == x), 1)
-        return F.when(x.isNull(), F.lit(None).cast("string")).when(F.isnan(x), _lit("nan")).when(
-            x == float("inf"), _lit("inf")
-        ).when(x == float("-inf"), _lit("-inf")).otherwise(let(F.coalesce(sci, F.element_at(cands, 3)), from_sci))
-
-    def from_sci(sci: Column) -> Column:
-        lead = F.regexp_extract(sci, r"^-?([0-9])\.", 1)
-        frac = F.regexp_extract(sci, r"^-?[0-9]\.([0-9]*)e", 1)
-        digits = F.regexp_replace(F.concat(lead, frac), "0+$", "")
-        exp = F.regexp_extract(sci, r"e([+-][0-9]+)$", 1).cast("int")
-        parts = F.struct(
-            (F.substring(sci, 1, 1) == "-").alias("neg"),
-            F.when(digits == "", _lit("0")).otherwise(digits).alias("d"),
-            F.when(digits == "", F.lit(0)).otherwise(exp).alias("e"),
+def python_double(x: str) -> str:
+    """``repr(float)`` of a double: the first of 15/16/17 significant digits that round-trips."""
+
+    def from_x(v: str) -> str:
+        normal = "array(" + ", ".join(f"format_string('%.{p}e', {v})" for p in (14, 15, 16)) + ")"
+        sub = "array(" + ", ".join(f"format_string('%.{p}e', {v})" for p in range(17)) + ")"
+        c = fresh("c")
+        cands = f"CASE WHEN abs({v}) < 2.2250738585072014E-308 THEN {sub} ELSE {normal} END"
+        sci = f"coalesce(try_element_at(filter({cands}, {c} -> CAST({c} AS DOUBLE) = {v}), 1), format_string('%.16e', {v}))"
+        return (
+            f"CASE WHEN {v} IS NULL THEN CAST(NULL AS STRING) WHEN isnan({v}) THEN 'nan' "
+            f"WHEN {v} = double('inf') THEN 'inf' WHEN {v} = double('-inf') THEN '-inf' "
+            f"ELSE {let(sci, from_sci)} END"
         )
-        return let(parts, from_parts)
 
-    def from_parts(p: Column) -> Column:
-        d, e = p.getField("d"), p.getField("e")
-        n = F.length(d)
-        pos_nonneg = F.when(n <= e + 1, F.concat(F.rpad(d, e + 1, "0"), _lit(".0"))).otherwise(
-            F.concat(F.substring(d, F.lit(1), e + 1), _lit("."), F.substring(d, e + 2, F.lit(1000)))
+    def from_sci(s: str) -> str:
+        digits = f"regexp_replace(concat(regexp_extract({s}, '^-?([0-9])', 1), regexp_extract({s}, '^-?[0-9]\\\\.?([0-9]*)e', 1)), '0+$', '')"
+        exp = f"CAST(regexp_extract({s}, 'e([+-][0-9]+)$', 1) AS INT)"
+        parts = (
+            f"named_struct('neg', substring({s}, 1, 1) = '-', "
+            f"'d', CASE WHEN {digits} = '' THEN '0' ELSE {digits} END, "
+            f"'e', CASE WHEN {digits} = '' THEN 0 ELSE {exp} END)"
         )
-        pos_neg = F.concat(_lit("0."), F.repeat(_lit("0"), -e - 1), d)
-        mant = F.when(n > 1, F.concat(F.substring(d, 1, 1), _lit("."), F.substring(d, 2, 1000))).otherwise(d)
-        ae = F.abs(e)
-        exp_txt = F.concat(
-            F.when(e < 0, _lit("-")).otherwise(_lit("+")),
-            F.when(ae < 10, _lit("0")).otherwise(_lit("")),
-            ae.cast("string"),
+        return let(parts, from_parts)
+
+    def from_parts(p: str) -> str:
+        d, e = f"{p}.d", f"{p}.e"
+        n = f"length({d})"
+        pos_nonneg = (
+            f"CASE WHEN {n} <= {e} + 1 THEN concat(rpad({d}, {e} + 1, '0'), '.0') "
+            f"ELSE concat(substring({d}, 1, {e} + 1), '.', substring({d}, {e} + 2)) END"
         )
-        unsigned = F.when((e >= -4) & (e < 16), F.when(e >= 0, pos_nonneg).otherwise(pos_neg)).otherwise(
-            F.concat(mant, _lit("e"), exp_txt)
+        pos_neg = f"concat('0.', repeat('0', -{e} - 1), {d})"
+        mant = f"CASE WHEN {n} > 1 THEN concat(substring({d}, 1, 1), '.', substring({d}, 2)) ELSE {d} END"
+        exp_txt = f"concat(CASE WHEN {e} < 0 THEN '-' ELSE '+' END, CASE WHEN abs({e}) < 10 THEN '0' ELSE '' END, CAST(abs({e}) AS STRING))"
+        unsigned = (
+            f"CASE WHEN {e} >= -4 AND {e} < 16 THEN (CASE WHEN {e} >= 0 THEN {pos_nonneg} ELSE {pos_neg} END) "
+            f"ELSE concat({mant}, 'e', {exp_txt}) END"
         )
-        return F.concat(F.when(p.getField("neg"), _lit("-")).otherwise(_lit("")), unsigned)
+        return f"concat(CASE WHEN {p}.neg THEN '-' ELSE '' END, {unsigned})"
 
-    return let(c.cast("double"), from_x)
+    return let(f"CAST({x} AS DOUBLE)", from_x)
+
+
+def json_double(x: str) -> str:
+    return let(
+        f"CAST({x} AS DOUBLE)",
+        lambda v: f"CASE WHEN isnan({v}) THEN 'NaN' WHEN {v} = double('inf') THEN 'Infinity' "
+        f"WHEN {v} = double('-inf') THEN '-Infinity' ELSE {python_double(v)} END",
+    )
 
 
 # ------------------------------------------------------------- timestamps
 
 
-def python_timestamp(c: Column) -> Column:
-    """ISO text of a timestamp: ``2024-01-02T03:04:05.120000``, fraction dropped when zero."""
-    txt = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-    return F.regexp_replace(txt, r"\.000000$", "")
+def python_timestamp(x: str) -> str:
+    return f"regexp_replace(date_format({x}, \"yyyy-MM-dd'T'HH:mm:ss.SSSSSS\"), '\\\\.000000$', '')"
 
 
-def python_timestamp_spaced(c: Column) -> Column:
-    """``str(datetime)`` form, used inside JSON text: a space instead of ``T``."""
-    txt = F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    return F.regexp_replace(txt, r"\.000000$", "")
+def python_timestamp_spaced(x: str) -> str:
+    return f"regexp_replace(date_format({x}, 'yyyy-MM-dd HH:mm:ss.SSSSSS'), '\\\\.000000$', '')"
 
 
-def python_bool(c: Column) -> Column:
-    return F.when(c.isNull(), F.lit(None).cast("string")).when(c, _lit("True")).otherwise(_lit("False"))
+def python_bool(x: str) -> str:
+    return f"CASE WHEN {x} IS NULL THEN CAST(NULL AS STRING) WHEN {x} THEN 'True' ELSE 'False' END"
 
 
 # ---------------------------------------------------------------- strings
 
-_PRINTABLE_ASCII = r"^[ -~]*$"
-
-
-def json_string(c: Column) -> Column:
-    """A string as a JSON string literal with ASCII-only escapes, like ``json.dumps``.
-
-    Plain printable ASCII only needs backslashes and quotes escaped. Anything
-    else is rewritten one UTF-16 code unit at a time, so characters beyond
-    U+FFFF come out as surrogate pairs, as Python writes them.
-    """
-    simple = F.regexp_replace(F.regexp_replace(c, r"\\", r"\\\\"), '"', '\\\\"')
-    units = F.regexp_extract_all(F.hex(F.encode(c, "UTF-16BE")), F.lit("([0-9A-F]{4})"), 1)
-    escaped = F.array_join(
-        F.transform(
-            units,
-            lambda u: F.when(u == "0022", _lit('\\"'))
-            .when(u == "005C", _lit("\\\\"))
-            .when(u == "000A", _lit("\\n"))
-            .when(u == "000D", _lit("\\r"))
-            .when(u == "0009", _lit("\\t"))
-            .when(u == "0008", _lit("\\b"))
-            .when(u == "000C", _lit("\\f"))
-            .when((u >= "0020") & (u <= "007E"), F.decode(F.unhex(u), "UTF-16BE"))
-            .otherwise(F.concat(_lit("\\u"), F.lower(u))),
-        ),
-        "",
-    )
-    body = F.when(c.rlike(_PRINTABLE_ASCII), simple).otherwise(escaped)
-    return F.concat(_lit('"'), body, _lit('"'))
-
-
-def python_string(c: Column) -> Column:
-    """A string as Python's ``repr`` writes it.
-
-    Single quotes, unless the text holds a single quote and no double quote.
-    Backslash, the chosen quote, tab, newline and carriage return are escaped;
-    other non-printable characters become ``\\xNN``, ``\\uNNNN`` or
-    ``\\UNNNNNNNN``; printable non-ASCII characters stay as they are.
-    """
-    use_double = c.contains("'") & ~c.contains('"')
-    q = F.when(use_double, _lit('"')).otherwise(_lit("'"))
-    plain = F.regexp_replace(c, r"\\", r"\\\\")
-    plain = F.when(use_double, plain).otherwise(F.regexp_replace(plain, "'", "\\\\'"))
-    chars = F.regexp_extract_all(c, F.lit("(?s)(.)"), 1)
-
-    def one(ch: Column) -> Column:
-        code = F.conv(F.hex(F.encode(ch, "UTF-32")), 16, 10).cast("long")
-        hex_ = F.lower(F.hex(F.encode(ch, "UTF-32")))
-        return (
-            F.when(ch == "\\", _lit("\\\\"))
-            .when((ch == "'") & ~use_double, _lit("\\'"))
-            .when(ch == "\t", _lit("\\t"))
-            .when(ch == "\n", _lit("\\n"))
-            .when(ch == "\r", _lit("\\r"))
-            .when(ch.rlike(r"^[ -~]$"), ch)
-            .when(
-                ch.rlike(r"^[\p{Cc}\p{Cf}\p{Cs}\p{Co}\p{Cn}\p{Zl}\p{Zp}\p{Zs}]$"),
-                F.when(code < 256, F.concat(_lit("\\x"), F.substring(hex_, 7, 2)))
-                .when(code < 65536, F.concat(_lit("\\u"), F.substring(hex_, 5, 4)))
-                .otherwise(F.concat(_lit("\\U"), hex_)),
-            )
-            .otherwise(ch)
-        )
+_NON_PRINTABLE = "[\\\\p{Cc}\\\\p{Cf}\\\\p{Cs}\\\\p{Co}\\\\p{Cn}\\\\p{Zl}\\\\p{Zp}\\\\p{Zs}]"
 
-    rich = F.array_join(F.transform(chars, one), "")
-    needs_rich = c.rlike(r"[\p{Cc}\p{Cf}\p{Cs}\p{Co}\p{Cn}\p{Zl}\p{Zp}\p{Zs}&&[^ ]]")
-    body = F.when(needs_rich, rich).otherwise(plain)
-    return F.concat(q, body, q)
 
+def json_string(x: str) -> str:
+    """JSON string literal with ASCII-only escapes (``json.dumps``); UTF-16 units for the rest."""
 
-# ------------------------------------------------------- typed dispatching
+    def body(s: str) -> str:
+        u = fresh("u")
+        simple = f"regexp_replace(regexp_replace({s}, '\\\\\\\\', '\\\\\\\\\\\\\\\\'), '\"', '\\\\\\\\\"')"
+        per_unit = (
+            f"CASE WHEN {u} = '0022' THEN '\\\\\"' WHEN {u} = '005C' THEN '\\\\\\\\' "
+            f"WHEN {u} = '000A' THEN '\\\\n' WHEN {u} = '000D' THEN '\\\\r' WHEN {u} = '0009' THEN '\\\\t' "
+            f"WHEN {u} = '0008' THEN '\\\\b' WHEN {u} = '000C' THEN '\\\\f' "
+            f"WHEN {u} >= '0020' AND {u} <= '007E' THEN decode(unhex({u}), 'UTF-16BE') "
+            f"ELSE concat('\\\\u', lower({u})) END"
+        )
+        escaped = f"array_join(transform(regexp_extract_all(hex(encode({s}, 'UTF-16BE')), '([0-9A-F]{{4}})', 1), {u} -> {per_unit}), '')"
+        return f"concat('\"', CASE WHEN {s} RLIKE '^[ -~]*\\\\z' THEN {simple} ELSE {escaped} END, '\"')"
+
+    return let(x, body)
+
+
+def python_string(x: str) -> str:
+    """``repr`` of a string: quote choice, backslash escapes, printable non-ASCII kept."""
+
+    def body(s: str) -> str:
+        ch = fresh("ch")
+        dq = f"(instr({s}, '''') > 0 AND instr({s}, '\"') = 0)"
+        plain = f"regexp_replace({s}, '\\\\\\\\', '\\\\\\\\\\\\\\\\')"
+        plain = f"CASE WHEN {dq} THEN {plain} ELSE regexp_replace({plain}, '''', '\\\\\\\\''') END"
+        hex32 = f"lower(hex(encode({ch}, 'UTF-32')))"
+        code = f"CAST(conv(hex(encode({ch}, 'UTF-32')), 16, 10) AS BIGINT)"
+        one = (
+            f"CASE WHEN {ch} = '\\\\' THEN '\\\\\\\\' WHEN {ch} = '''' AND NOT {dq} THEN '\\\\''' "
+            f"WHEN {ch} = '\\t' THEN '\\\\t' WHEN {ch} = '\\n' THEN '\\\\n' WHEN {ch} = '\\r' THEN '\\\\r' "
+            f"WHEN {ch} RLIKE '^[ -~]\\\\z' THEN {ch} "
+            f"WHEN {ch} RLIKE '^{_NON_PRINTABLE}\\\\z' THEN (CASE WHEN {code} < 256 THEN concat('\\\\x', substring({hex32}, 7, 2)) "
+            f"WHEN {code} < 65536 THEN concat('\\\\u', substring({hex32}, 5, 4)) ELSE concat('\\\\U', {hex32}) END) "
+            f"ELSE {ch} END"
+        )
+        rich = f"array_join(transform(regexp_extract_all({s}, '(?s)(.)', 1), {ch} -> {one}), '')"
+        needs = f"{s} RLIKE '[\\\\p{{Cc}}\\\\p{{Cf}}\\\\p{{Cs}}\\\\p{{Co}}\\\\p{{Cn}}\\\\p{{Zl}}\\\\p{{Zp}}\\\\p{{Zs}}&&[^ ]]'"
+        q = f"CASE WHEN {dq} THEN '\"' ELSE '''' END"
+        return f"concat({q}, CASE WHEN {needs} THEN {rich} ELSE {plain} END, {q})"
 
+    return let(x, body)
 
-def _is_integral(dt: T.DataType) -> bool:
-    return isinstance(dt, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))
 
+def is_blank(x: str) -> str:
+    return f"({x} IS NULL OR {x} RLIKE '(?U)^\\\\s*\\\\z')"
 
-def _is_timestamp(dt: T.DataType) -> bool:
-    return isinstance(dt, (T.TimestampType, T.TimestampNTZType))
 
+# ------------------------------------------------------- typed dispatching
+
+_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
-def scalar_text(c: Column, dt: T.DataType) -> Column:
-    """Exporter text of one scalar value of Spark type ``dt``; NULL stays NULL."""
+
+def scalar_text(x: str, dt: T.DataType) -> str:
+    """Exporter text of a typed scalar; NULL stays NULL."""
     if isinstance(dt, T.StringType):
-        return c
-    if _is_integral(dt) or isinstance(dt, T.DecimalType):
-        return c.cast("string")
+        return x
+    if isinstance(dt, _INTEGRAL) or isinstance(dt, T.DecimalType):
+        return f"CAST({x} AS STRING)"
     if isinstance(dt, (T.DoubleType, T.FloatType)):
-        return python_double(c)
+        return python_double(x)
     if isinstance(dt, T.BooleanType):
-        return python_bool(c)
-    if _is_timestamp(dt):
-        return python_timestamp(c)
+        return python_bool(x)
+    if isinstance(dt, (T.TimestampType, T.TimestampNTZType)):
+        return python_timestamp(x)
     if isinstance(dt, T.DateType):
-        return F.date_format(c, "yyyy-MM-dd")
+        return f"date_format({x}, 'yyyy-MM-dd')"
     if isinstance(dt, T.BinaryType):
-        return F.concat(_lit("b'"), F.hex(c), _lit("'"))
+        return f"concat('b''', hex({x}), '''')"
     if isinstance(dt, T.NullType):
-        return F.lit(None).cast("string")
-    return c.cast("string")
-
+        return "CAST(NULL AS STRING)"
+    return f"CAST({x} AS STRING)"
 
-def json_text(c: Column, dt: T.DataType) -> Column:
-    """JSON text of a value, as ``json.dumps(value, default=str)`` writes it.
 
-    NULL gives ``null`` (callers decide what a NULL container means).
-    """
+def json_text(x: str, dt: T.DataType) -> str:
+    """``json.dumps(value, default=str)`` text; NULL gives ``null``."""
     if isinstance(dt, T.StringType):
-        inner = json_string(c)
-    elif _is_integral(dt):
-        inner = c.cast("string")
+        inner = json_string(x)
+    elif isinstance(dt, _INTEGRAL):
+        inner = f"CAST({x} AS STRING)"
     elif isinstance(dt, T.DecimalType):
-        inner = json_string(c.cast("string"))
+        inner = json_string(f"CAST({x} AS STRING)")
     elif isinstance(dt, (T.DoubleType, T.FloatType)):
-        x = c.cast("double")
-        inner = (
-            F.when(F.isnan(x), _lit("NaN"))
-            .when(x == float("inf"), _lit("Infinity"))
-            .when(x == float("-inf"), _lit("-Infinity"))
-            .otherwise(python_double(x))
-        )
+        inner = json_double(x)
     elif isinstance(dt, T.BooleanType):
-        inner = F.when(c, _lit("true")).otherwise(_lit("false"))
-    elif _is_timestamp(dt):
-        inner = json_string(python_timestamp_spaced(c))
+        inner = f"CASE WHEN {x} THEN 'true' ELSE 'false' END"
+    elif isinstance(dt, (T.TimestampType, T.TimestampNTZType)):
+        inner = json_string(python_timestamp_spaced(x))
     elif isinstance(dt, T.DateType):
-        inner = json_string(F.date_format(c, "yyyy-MM-dd"))
+        inner = json_string(f"date_format({x}, 'yyyy-MM-dd')")
     elif isinstance(dt, T.ArrayType):
-        et = dt.elementType
-        inner = F.concat(
-            _lit("["), F.array_join(F.transform(c, lambda e: json_text(e, et)), ", "), _lit("]")
-        )
+        e = fresh("e")
+        inner = f"concat('[', array_join(transform({x}, {e} -> {json_text(e, dt.elementType)}), ', '), ']')"
     elif isinstance(dt, T.StructType):
-        parts = [
-            F.concat(json_string(_lit(f.name)), _lit(": "), json_text(c.getField(f.name), f.dataType))
-            for f in dt.fields
-        ]
-        inner = F.concat(_lit("{"), F.concat_ws(", ", *parts), _lit("}")) if parts else _lit("{}")
+        parts = [f"concat({lit(json_dumps_key(f.name))}, ': ', {json_text(f'{x}.{quote(f.name)}', f.dataType)})" for f in dt.fields]
+        inner = f"concat('{{', concat_ws(', ', {', '.join(parts)}), '}}')" if parts else "'{}'"
     elif isinstance(dt, T.MapType):
-        kt, vt = dt.keyType, dt.valueType
-        entries = F.transform(
-            F.map_entries(c),
-            lambda kv: F.concat(
-                json_string(scalar_text(kv.getField("key"), kt)),
-                _lit(": "),
-                json_text(kv.getField("value"), vt),
-            ),
-        )
-        inner = F.concat(_lit("{"), F.array_join(entries, ", "), _lit("}"))
+        kv = fresh("kv")
+        entry = f"concat({json_string(scalar_text(f'{kv}.key', dt.keyType))}, ': ', {json_text(f'{kv}.value', dt.valueType)})"
+        inner = f"concat('{{', array_join(transform(map_entries({x}), {kv} -> {entry}), ', '), '}}')"
     else:
-        inner = json_string(c.cast("string"))
-    return F.when(c.isNull(), _lit("null")).otherwise(inner)
+        inner = json_string(f"CAST({x} AS STRING)")
+    return f"CASE WHEN {x} IS NULL THEN 'null' ELSE {inner} END"
+
 
+def json_dumps_key(name: str) -> str:
+    """A field name as ``json.dumps`` writes it (computed here, it is a constant)."""
+    import json
 
-def python_literal(c: Column, dt: T.DataType) -> Column:
-    """Python ``repr`` text of a value; NULL inside a container is ``None``."""
+    return json.dumps(name)
+
+
+def python_literal(x: str, dt: T.DataType) -> str:
+    """``repr`` text of a value; NULL inside containers is ``None``."""
     if isinstance(dt, T.StringType):
-        inner = python_string(c)
-    elif _is_integral(dt):
-        inner = c.cast("string")
+        inner = python_string(x)
+    elif isinstance(dt, _INTEGRAL):
+        inner = f"CAST({x} AS STRING)"
     elif isinstance(dt, T.DecimalType):
-        inner = F.concat(_lit("Decimal('"), c.cast("string"), _lit("')"))
+        inner = f"concat('Decimal(''', CAST({x} AS STRING), ''')')"
     elif isinstance(dt, (T.DoubleType, T.FloatType)):
-        inner = python_double(c)
+        inner = python_double(x)
     elif isinstance(dt, T.BooleanType):
-        inner = python_bool(c)
-    elif _is_timestamp(dt) or isinstance(dt, T.DateType):
-        inner = python_string(scalar_text(c, dt))
+        inner = python_bool(x)
+    elif isinstance(dt, (T.TimestampType, T.TimestampNTZType, T.DateType)):
+        inner = python_string(scalar_text(x, dt))
     elif isinstance(dt, T.ArrayType):
-        et = dt.elementType
-        inner = F.concat(
-            _lit("["), F.array_join(F.transform(c, lambda e: python_literal(e, et)), ", "), _lit("]")
-        )
+        e = fresh("e")
+        inner = f"concat('[', array_join(transform({x}, {e} -> {python_literal(e, dt.elementType)}), ', '), ']')"
     elif isinstance(dt, T.StructType):
-        parts = [
-            F.concat(python_string(_lit(f.name)), _lit(": "), python_literal(c.getField(f.name), f.dataType))
-            for f in dt.fields
-        ]
-        inner = F.concat(_lit("{"), F.concat_ws(", ", *parts), _lit("}")) if parts else _lit("{}")
+        parts = [f"concat({lit(repr(f.name))}, ': ', {python_literal(f'{x}.{quote(f.name)}', f.dataType)})" for f in dt.fields]
+        inner = f"concat('{{', concat_ws(', ', {', '.join(parts)}), '}}')" if parts else "'{}'"
     elif isinstance(dt, T.MapType):
-        kt, vt = dt.keyType, dt.valueType
-        entries = F.transform(
-            F.map_entries(c),
-            lambda kv: F.concat(
-                python_literal(kv.getField("key"), kt), _lit(": "), python_literal(kv.getField("value"), vt)
-            ),
-        )
-        inner = F.concat(_lit("{"), F.array_join(entries, ", "), _lit("}"))
+        kv = fresh("kv")
+        entry = f"concat({python_literal(f'{kv}.key', dt.keyType)}, ': ', {python_literal(f'{kv}.value', dt.valueType)})"
+        inner = f"concat('{{', array_join(transform(map_entries({x}), {kv} -> {entry}), ', '), '}}')"
     else:
-        inner = python_string(c.cast("string"))
-    return F.when(c.isNull(), _lit("None")).otherwise(inner)
+        inner = python_string(f"CAST({x} AS STRING)")
+    return f"CASE WHEN {x} IS NULL THEN 'None' ELSE {inner} END"
 
 
-def is_blank(c: Column) -> Column:
-    """True for NULL or text that is empty or all white space (Unicode-aware)."""
-    return c.isNull() | c.rlike(r"(?U)^\s*$")
+def text_or_null(x: str, dt: T.DataType, json: bool) -> str:
+    txt = json_text(x, dt) if json else python_literal(x, dt)
+    return f"CASE WHEN {x} IS NULL THEN CAST(NULL AS STRING) ELSE {txt} END"

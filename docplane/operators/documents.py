@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docplane.functions.text import json_string, let, python_double, python_string, python_timestamp
+from docplane.functions import text as S
 
 WRAPPERS = ("$oid", "$date", "$numberDecimal")
 TRIM_PATTERN = r"^[ \t\r\n]+|[ \t\r\n]+$"
@@ -48,6 +48,8 @@ def quarantine(raw: DataFrame, text_col: str = "doc", reason: str = "not a JSON
 
 
 # ------------------------------------------------------------ node kinds
+# Rendering is written as SQL text (see docplane.functions.text) and parsed
+# once per projection; the Column helpers below wrap it.
 
 
 def as_map(v: Column) -> Column:
@@ -58,8 +60,25 @@ def as_array(v: Column) -> Column:
     return F.try_variant_get(v, "$", "array<variant>")
 
 
+def sql_map(v: str) -> str:
+    return f"try_variant_get({v}, '$', 'map<string,variant>')"
+
+
+def sql_array(v: str) -> str:
+    return f"try_variant_get({v}, '$', 'array<variant>')"
+
+
+def sql_wrapper_key(m: str) -> str:
+    """Wrapper key of an object given as a map: ``$oid``, ``$date``, ``$numberDecimal`` or NULL."""
+    k = f"try_element_at(map_keys({m}), 1)"
+    return f"CASE WHEN size({m}) = 1 AND {k} IN ('$oid', '$date', '$numberDecimal') THEN {k} END"
+
+
+def sql_is_object(v: str) -> str:
+    return S.let(sql_map(v), lambda m: f"({m} IS NOT NULL AND {sql_wrapper_key(m)} IS NULL)")
+
+
 def wrapper_key(v: Column) -> Column:
-    """``$oid``, ``$date`` or ``$numberDecimal`` for a one-key wrapper object, else NULL."""
     m = as_map(v)
     k = F.try_element_at(F.map_keys(m), F.lit(1))
     return F.when((F.size(m) == 1) & k.isin(*WRAPPERS), k)
@@ -70,176 +89,133 @@ def is_object(v: Column) -> Column:
     return as_map(v).isNotNull() & wrapper_key(v).isNull()
 
 
-def _date_text(d: Column) -> Column:
+def _date_sql(d: str) -> str:
     """Text of the value inside a ``$date`` wrapper: ISO string, epoch millis or ``$numberLong``."""
-    iso = F.try_variant_get(d, "$", "string")
-    millis = F.coalesce(
-        F.try_variant_get(d, "$", "long"),
-        F.try_variant_get(d, "$['$numberLong']", "string").cast("long"),
-    )
-    instant = F.coalesce(
-        F.when(F.try_variant_get(d, "$", "long").isNull(), F.try_to_timestamp(iso)),
-        F.timestamp_millis(millis),
+    millis = f"coalesce(try_variant_get({d}, '$', 'long'), CAST(try_variant_get({d}, '$.$numberLong', 'string') AS BIGINT))"
+    instant = (
+        f"CASE WHEN try_variant_get({d}, '$', 'long') IS NULL AND try_variant_get({d}, '$', 'string') IS NOT NULL "
+        f"THEN try_to_timestamp(try_variant_get({d}, '$', 'string')) ELSE timestamp_millis({millis}) END"
     )
     # independent of the session time zone: the UTC wall clock as TIMESTAMP_NTZ
-    ntz = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
-    return python_timestamp(ntz)
+    ntz = f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ'1970-01-01 00:00:00')"
+    return S.python_timestamp(ntz)
 
 
-def _wrapper_text(v: Column, key: Column) -> Column:
-    oid = F.try_variant_get(v, "$['$oid']", "string")
-    dec = F.try_variant_get(v, "$['$numberDecimal']", "string")
-    date = _date_text(F.try_variant_get(v, "$['$date']", "variant"))
-    return F.when(key == "$oid", oid).when(key == "$date", date).otherwise(dec)
+def _wrapper_sql(m: str, key: str) -> str:
+    """Text of a wrapper given as a map and its key."""
+    inner = f"try_element_at({m}, {key})"
+    return f"CASE WHEN {key} = '$date' THEN {_date_sql(inner)} ELSE try_variant_get({inner}, '$', 'string') END"
 
 
-def scalar_kind(v: Column) -> Column:
-    return F.schema_of_variant(v)
+def _node_sql(v: str, body) -> str:
+    """Bind ``struct(v, m, a, kind)`` and its wrapper key for a Variant expression; render with ``body``."""
+    m, a = sql_map(v), sql_array(v)
+    kind = f"CASE WHEN {m} IS NOT NULL THEN 'OBJECT' WHEN {a} IS NOT NULL THEN 'ARRAY' ELSE schema_of_variant({v}) END"
+    packed = f"named_struct('v', {v}, 'm', {m}, 'a', {a}, 'kind', {kind})"
+    return S.let(packed, lambda p: S.let(f"named_struct('p', {p}, 'wk', {sql_wrapper_key(p + '.m')})", body))
 
 
-def scalar_text(v: Column) -> Column:
-    """Exporter text of a scalar Variant (wrappers included).
+_INTS = "('BIGINT', 'INT', 'SMALLINT', 'TINYINT')"
 
-    JSON null is ``'None'``; booleans ``True``/``False``; integers their
-    digits; any other number Python's float text (Variant keeps ``23.0`` as a
-    decimal, so decimals print as doubles); strings unchanged.
-    """
 
-    def body(p: Column) -> Column:
-        kind = p.getField("kind")
-        val = p.getField("v")
+def _scalar_sql(q: str, mode: str) -> str:
+    """Render a bound scalar node; ``mode`` is ``text``, ``json`` or ``python``."""
+    p, wk = f"{q}.p", f"{q}.wk"
+    v, kind = f"{p}.v", f"{p}.kind"
+    num = f"(startswith({kind}, 'DECIMAL') OR {kind} IN ('DOUBLE', 'FLOAT'))"
+    as_str = f"variant_get({v}, '$', 'string')"
+    as_double = f"variant_get({v}, '$', 'double')"
+    as_bool = f"variant_get({v}, '$', 'boolean')"
+    wrapped = _wrapper_sql(f"{p}.m", wk)
+    if mode == "text":
         return (
-            F.when(p.getField("wk").isNotNull(), _wrapper_text(val, p.getField("wk")))
-            .when(kind == "VOID", F.lit("None"))
-            .when(kind == "BOOLEAN", F.when(F.variant_get(val, "$", "boolean"), F.lit("True")).otherwise(F.lit("False")))
-            .when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.variant_get(val, "$", "string"))
-            .when(kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT"), python_double(F.variant_get(val, "$", "double")))
-            .when(kind == "STRING", F.variant_get(val, "$", "string"))
-            .otherwise(F.variant_get(val, "$", "string"))
+            f"CASE WHEN {wk} IS NOT NULL THEN {wrapped} WHEN {kind} = 'VOID' THEN 'None' "
+            f"WHEN {kind} = 'BOOLEAN' THEN (CASE WHEN {as_bool} THEN 'True' ELSE 'False' END) "
+            f"WHEN {kind} IN {_INTS} THEN {as_str} WHEN {num} THEN {S.python_double(as_double)} ELSE {as_str} END"
+        )
+    if mode == "json":
+        # str(datetime) inside JSON text has a space where ISO text has a T
+        spaced = f"replace({wrapped}, 'T', ' ')"
+        return (
+            f"CASE WHEN {wk} = '$date' THEN {S.json_string(spaced)} WHEN {wk} IS NOT NULL THEN {S.json_string(wrapped)} "
+            f"WHEN {kind} = 'VOID' THEN 'null' WHEN {kind} = 'BOOLEAN' THEN (CASE WHEN {as_bool} THEN 'true' ELSE 'false' END) "
+            f"WHEN {kind} IN {_INTS} THEN {as_str} WHEN {num} THEN {S.json_double(as_double)} ELSE {S.json_string(as_str)} END"
         )
-
-    return let(F.struct(v.alias("v"), wrapper_key(v).alias("wk"), _shallow_kind(v).alias("kind")), body)
-
-
-def _shallow_kind(v: Column) -> Column:
-    """Variant type name, without describing the insides of containers."""
-    return F.when(as_map(v).isNotNull(), F.lit("OBJECT")).when(as_array(v).isNotNull(), F.lit("ARRAY")).otherwise(
-        F.schema_of_variant(v)
-    )
-
-
-# ------------------------------------------------- JSON and Python text
-
-
-def _scalar_json(p: Column) -> Column:
-    kind, val, wk = p.getField("kind"), p.getField("v"), p.getField("wk")
     return (
-        F.when(wk == "$oid", json_string(_wrapper_text(val, wk)))
-        .when(wk == "$date", json_string(F.regexp_replace(_wrapper_text(val, wk), "T", " ")))
-        .when(wk.isNotNull(), json_string(_wrapper_text(val, wk)))
-        .when(kind == "VOID", F.lit("null"))
-        .when(kind == "BOOLEAN", F.when(F.variant_get(val, "$", "boolean"), F.lit("true")).otherwise(F.lit("false")))
-        .when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.variant_get(val, "$", "string"))
-        .when(kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT"), _json_double(F.variant_get(val, "$", "double")))
-        .otherwise(json_string(F.variant_get(val, "$", "string")))
+        f"CASE WHEN {wk} IS NOT NULL THEN {S.python_string(wrapped)} WHEN {kind} = 'VOID' THEN 'None' "
+        f"WHEN {kind} = 'BOOLEAN' THEN (CASE WHEN {as_bool} THEN 'True' ELSE 'False' END) "
+        f"WHEN {kind} IN {_INTS} THEN {as_str} WHEN {num} THEN {S.python_double(as_double)} ELSE {S.python_string(as_str)} END"
     )
 
 
-def _json_double(x: Column) -> Column:
-    return (
-        F.when(F.isnan(x), F.lit("NaN"))
-        .when(x == float("inf"), F.lit("Infinity"))
-        .when(x == float("-inf"), F.lit("-Infinity"))
-        .otherwise(python_double(x))
-    )
-
+def scalar_text_sql(v: str) -> str:
+    """Exporter text of a scalar Variant (wrappers included).
 
-def _scalar_python(p: Column) -> Column:
-    kind, val, wk = p.getField("kind"), p.getField("v"), p.getField("wk")
-    return (
-        F.when(wk.isNotNull(), python_string(_wrapper_text(val, wk)))
-        .when(kind == "VOID", F.lit("None"))
-        .when(kind == "BOOLEAN", F.when(F.variant_get(val, "$", "boolean"), F.lit("True")).otherwise(F.lit("False")))
-        .when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.variant_get(val, "$", "string"))
-        .when(kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT"), python_double(F.variant_get(val, "$", "double")))
-        .otherwise(python_string(F.variant_get(val, "$", "string")))
+    JSON null is ``'None'``; booleans ``True``/``False``; integers their
+    digits; any other number Python's float text (Variant keeps ``23.0`` as a
+    decimal, so decimals print as doubles); strings unchanged.
+    """
+    return _node_sql(v, lambda q: _scalar_sql(q, "text"))
+
+
+def _token_sql(j: str, mode: str) -> str:
+    """Re-render compact JSON text token by token (values nested two levels or more)."""
+    t = S.fresh("t")
+    true_t, false_t, null_t = ("true", "false", "null") if mode == "json" else ("True", "False", "None")
+    decoded = f"get_json_object(concat('{{\"s\":', {t}, '}}'), '$.s')"
+    string = S.json_string(decoded) if mode == "json" else S.python_string(decoded)
+    one = (
+        f"CASE WHEN {t} = ',' THEN ', ' WHEN {t} = ':' THEN ': ' WHEN startswith({t}, '\"') THEN {string} "
+        f"WHEN {t} = 'true' THEN '{true_t}' WHEN {t} = 'false' THEN '{false_t}' WHEN {t} = 'null' THEN '{null_t}' "
+        f"WHEN {t} RLIKE '[.eE]' THEN {S.python_double(f'try_cast({t} AS DOUBLE)')} ELSE {t} END"
     )
+    pattern = S.lit(r'("(?:[^"\\]|\\.)*"|[^,:\[\]{}]+|[,:\[\]{}])')
+    return f"array_join(transform(regexp_extract_all({j}, {pattern}, 1), {t} -> {one}), '')"
 
 
-def _token_text(j: Column, string_fn, true_txt: str, false_txt: str, null_txt: str) -> Column:
-    """Re-render compact JSON text token by token (for values nested two levels or more)."""
-    tokens = F.regexp_extract_all(j, F.lit(r'("(?:[^"\\]|\\.)*"|[^,:\[\]{}]+|[,:\[\]{}])'), 1)
-
-    def one(t: Column) -> Column:
-        decoded = F.get_json_object(F.concat(F.lit('{"s":'), t, F.lit("}")), "$.s")
-        return (
-            F.when(t == ",", F.lit(", "))
-            .when(t == ":", F.lit(": "))
-            .when(t.startswith('"'), string_fn(decoded))
-            .when(t == "true", F.lit(true_txt))
-            .when(t == "false", F.lit(false_txt))
-            .when(t == "null", F.lit(null_txt))
-            .when(t.rlike("[.eE]"), python_double(t.try_cast("double")))
-            .otherwise(t)
-        )
-
-    return F.array_join(F.transform(tokens, one), "")
-
-
-def _container_text(v: Column, scalar_fn, string_fn, words: tuple[str, str, str]) -> Column:
-    """Text of any Variant value: scalars exactly, containers element by element.
+def container_sql(v: str, mode: str) -> str:
+    """JSON (``mode='json'``) or Python-literal (``'python'``) text of any Variant value.
 
     Elements of the outer container are rendered with their own types; values
     nested deeper are re-rendered from ``to_json`` token by token (their keys
     then come in sorted order and whole-valued decimals print as integers).
     """
+    key_fn = S.json_string if mode == "json" else S.python_string
 
-    def inner(x: Column) -> Column:
-        kind = _shallow_kind(x)
-        wk = wrapper_key(x)
-        nested = kind.isin("ARRAY", "OBJECT") & wk.isNull()
-        return F.when(nested, _token_text(F.to_json(x), string_fn, *words)).otherwise(
-            scalar_fn(F.struct(x.alias("v"), wk.alias("wk"), kind.alias("kind")))
+    def inner(x: str) -> str:
+        return _node_sql(
+            x,
+            lambda q: f"CASE WHEN {q}.p.kind IN ('ARRAY', 'OBJECT') AND {q}.wk IS NULL THEN {_token_sql(f'to_json({q}.p.v)', mode)} "
+            f"ELSE {_scalar_sql(q, mode)} END",
         )
 
-    def node(p: Column) -> Column:
-        val = p.getField("v")
-        arr = F.concat(F.lit("["), F.array_join(F.transform(as_array(val), inner), ", "), F.lit("]"))
-        obj = F.concat(
-            F.lit("{"),
-            F.array_join(
-                F.transform(
-                    F.map_entries(as_map(val)),
-                    lambda kv: F.concat(string_fn(kv.getField("key")), F.lit(": "), inner(kv.getField("value"))),
-                ),
-                ", ",
-            ),
-            F.lit("}"),
-        )
-        return (
-            F.when(p.getField("kind") == "ARRAY", arr)
-            .when((p.getField("kind") == "OBJECT") & p.getField("wk").isNull(), obj)
-            .otherwise(scalar_fn(p))
-        )
+    def node(q: str) -> str:
+        p = f"{q}.p"
+        x, kv = S.fresh("x"), S.fresh("kv")
+        arr = f"concat('[', array_join(transform({p}.a, {x} -> {inner(x)}), ', '), ']')"
+        obj = f"concat('{{', array_join(transform(map_entries({p}.m), {kv} -> concat({key_fn(kv + '.key')}, ': ', {inner(kv + '.value')})), ', '), '}}')"
+        return f"CASE WHEN {p}.kind = 'ARRAY' THEN {arr} WHEN {p}.kind = 'OBJECT' AND {q}.wk IS NULL THEN {obj} ELSE {_scalar_sql(q, mode)} END"
 
-    return let(F.struct(v.alias("v"), wrapper_key(v).alias("wk"), _shallow_kind(v).alias("kind")), node)
+    return _node_sql(v, node)
 
 
-def json_text(v: Column) -> Column:
+def json_text_sql(v: str) -> str:
     """JSON text of a Variant as ``json.dumps`` writes it (``", "``, ``": "``, ASCII escapes)."""
-    return _container_text(v, _scalar_json, json_string, ("true", "false", "null"))
+    return container_sql(v, "json")
 
 
-def python_text(v: Column) -> Column:
+def python_text_sql(v: str) -> str:
     """Python-literal text of a Variant (``repr`` of the decoded value)."""
-    return _container_text(v, _scalar_python, python_string, ("True", "False", "None"))
+    return container_sql(v, "python")
 
 
-def top_level_text(v: Column) -> Column:
+def top_level_text_sql(v: str) -> str:
     """Simple-route text of a top-level value: scalars as text, containers as Python literals."""
-    return F.when(
-        (_shallow_kind(v).isin("ARRAY", "OBJECT")) & wrapper_key(v).isNull(), python_text(v)
-    ).otherwise(scalar_text(v))
+    return _node_sql(
+        v,
+        lambda q: f"CASE WHEN {q}.p.kind IN ('ARRAY', 'OBJECT') AND {q}.wk IS NULL THEN {container_sql(q + '.p.v', 'python')} "
+        f"ELSE {_scalar_sql(q, 'text')} END",
+    )
 
 
 # ---------------------------------------------------------------- nesting
@@ -268,46 +244,34 @@ def has_container(v: Column) -> Column:
 
 # ---------------------------------------------------------------- flatten
 
-def _node(path: Column, v: Column, ord_: Column, from_array: Column) -> Column:
+def _node(path: str, v: str, ord_: str, from_array: str) -> str:
     """A flatten node; its object/array forms are computed once, here."""
-    return F.struct(
-        path.alias("path"),
-        v.alias("v"),
-        ord_.alias("ord"),
-        as_map(v).alias("m"),
-        as_array(v).alias("a"),
-        from_array.alias("fa"),
+    return (
+        f"named_struct('path', {path}, 'v', {v}, 'ord', {ord_}, "
+        f"'m', {sql_map(v)}, 'a', {sql_array(v)}, 'fa', {from_array})"
     )
 
 
-def _node_is_object(n: Column) -> Column:
-    m = n.getField("m")
-    k = F.try_element_at(F.map_keys(m), F.lit(1))
-    return m.isNotNull() & ~((F.size(m) == 1) & k.isin(*WRAPPERS))
+def _node_is_object(n: str) -> str:
+    return f"({n}.m IS NOT NULL AND NOT (size({n}.m) = 1 AND try_element_at(map_keys({n}.m), 1) IN ('$oid', '$date', '$numberDecimal')))"
 
 
-def _node_expands(n: Column) -> Column:
+def _node_expands(n: str) -> str:
     """An object to open, or an array whose first element is an object."""
-    first = F.try_element_at(n.getField("a"), F.lit(1))
-    return _node_is_object(n) | F.coalesce(is_object(first), F.lit(False))
-
-
-def _node_children(n: Column, sep: str) -> Column:
-    path, ord_ = n.getField("path"), n.getField("ord")
-    from_obj = F.transform(
-        F.map_entries(n.getField("m")),
-        lambda kv, i: _node(
-            F.concat(path, F.lit(sep), kv.getField("key")),
-            kv.getField("value"),
-            F.concat(ord_, F.array(i.cast("int"))),
-            F.lit(False),
-        ),
+    return f"({_node_is_object(n)} OR coalesce({sql_is_object(f'try_element_at({n}.a, 1)')}, false))"
+
+
+def _node_children(n: str, sep: str) -> str:
+    kv, i, x, j = S.fresh("kv"), S.fresh("i"), S.fresh("x"), S.fresh("j")
+    from_obj = (
+        f"transform(map_entries({n}.m), ({kv}, {i}) -> "
+        f"{_node(f'concat({n}.path, {S.lit(sep)}, {kv}.key)', f'{kv}.value', f'concat({n}.ord, array({i}))', 'false')})"
     )
-    from_arr = F.transform(
-        n.getField("a"),
-        lambda x, i: _node(F.concat(path, F.lit(sep), i.cast("string")), x, F.concat(ord_, F.array(i.cast("int"))), F.lit(True)),
+    from_arr = (
+        f"transform({n}.a, ({x}, {j}) -> "
+        f"{_node(f'concat({n}.path, {S.lit(sep)}, CAST({j} AS STRING))', x, f'concat({n}.ord, array({j}))', 'true')})"
     )
-    return F.when(_node_is_object(n), from_obj).otherwise(from_arr)
+    return f"CASE WHEN {_node_is_object(n)} THEN {from_obj} ELSE {from_arr} END"
 
 
 def nesting_depth(docs: DataFrame) -> int:
@@ -338,60 +302,44 @@ def leaves(docs: DataFrame, max_depth: int | None = None, sep: str = "_") -> Dat
     """
     if max_depth is None:
         max_depth = max(nesting_depth(docs), 1)
-    keys = F.json_object_keys(F.col("text"))
-    top = F.transform(
-        F.map_entries(as_map(F.col("v"))),
-        lambda kv: _node(
-            kv.getField("key"),
-            kv.getField("value"),
-            F.array(F.array_position(keys, kv.getField("key")).cast("int")),
-            F.lit(False),
-        ),
+    kv = S.fresh("kv")
+    top = (
+        f"transform(map_entries({sql_map('v')}), {kv} -> "
+        f"{_node(f'{kv}.key', f'{kv}.value', f'array(CAST(array_position(__keys, {kv}.key) AS INT))', 'false')})"
     )
-    out = docs.withColumn("__n0", top).withColumn("__bad", F.lit(False))
+    out = docs.withColumn("__keys", F.json_object_keys(F.col("text"))).withColumn("__n0", F.expr(top)).withColumn("__bad", F.lit(False))
     for d in range(max_depth):
-        cur, nxt = f"__n{d}", f"__n{d + 1}"
-        out = out.withColumn(
-            nxt,
-            F.flatten(
-                F.transform(F.col(cur), lambda n: F.when(_node_expands(n), _node_children(n, sep)).otherwise(F.array(n)))
-            ),
-        )
-        out = out.withColumn(
-            "__bad", F.col("__bad") | F.exists(F.col(nxt), lambda n: n.getField("fa") & ~_node_is_object(n))
+        cur, nxt, n = f"__n{d}", f"__n{d + 1}", S.fresh("n")
+        step = f"flatten(transform({cur}, {n} -> CASE WHEN {_node_expands(n)} THEN {_node_children(n, sep)} ELSE array({n}) END))"
+        m = S.fresh("n")
+        out = out.withColumn(nxt, F.expr(step)).withColumn(
+            "__bad", F.expr(f"__bad OR exists({nxt}, {m} -> {m}.fa AND NOT {_node_is_object(m)})")
         ).drop(cur)
-    last = f"__n{max_depth}"
-    out = out.withColumn("mixed", F.col("__bad")).withColumn("too_deep", F.exists(F.col(last), _node_expands))
-    rendered = F.transform(
-        F.col(last),
-        lambda n: F.struct(
-            n.getField("path").alias("path"),
-            F.when(n.getField("a").isNotNull(), json_text(n.getField("v"))).otherwise(scalar_text(n.getField("v"))).alias("value"),
-            n.getField("ord").alias("ord"),
-        ),
-    )
-    out = out.withColumn(
-        "leaves", F.when(F.col("mixed") | F.col("too_deep"), F.lit(None)).otherwise(_last_wins(rendered))
+    last, n = f"__n{max_depth}", S.fresh("n")
+    out = out.withColumn("mixed", F.col("__bad")).withColumn("too_deep", F.expr(f"exists({last}, {n} -> {_node_expands(n)})"))
+    r = S.fresh("r")
+    rendered = (
+        f"transform({last}, {r} -> named_struct('path', {r}.path, 'ord', {r}.ord, "
+        f"'value', CASE WHEN {r}.a IS NOT NULL THEN {json_text_sql(f'{r}.v')} ELSE {scalar_text_sql(f'{r}.v')} END))"
     )
-    return out.drop(last, "__bad")
+    out = out.withColumn("leaves", F.when(F.col("mixed") | F.col("too_deep"), F.lit(None)).otherwise(F.expr(_last_wins_sql(rendered))))
+    return out.drop(last, "__bad", "__keys")
 
 
-def _last_wins(arr: Column) -> Column:
+def _last_wins_sql(arr: str) -> str:
     """Keep, per path, the leaf that comes last in document order.
 
     Sorting ``struct(path, ord, value)`` groups equal paths with the latest
     one last, so each leaf only needs to look at its right neighbour.
     """
-    ordered = F.sort_array(
-        F.transform(arr, lambda x: F.struct(x.getField("path").alias("path"), x.getField("ord").alias("ord"), x.getField("value").alias("value")))
-    )
-    return F.filter(
-        ordered,
-        lambda x, i: F.coalesce(F.try_element_at(ordered, i + 2).getField("path") != x.getField("path"), F.lit(True)),
+    x, i = S.fresh("x"), S.fresh("i")
+    return S.let(
+        f"sort_array({arr})",
+        lambda srt: f"filter({srt}, ({x}, {i}) -> coalesce(try_element_at({srt}, {i} + 2).path != {x}.path, true))",
     )
 
 
 def doc_id_text(v: Column) -> Column:
     """Rendered top-level ``_id``: ``$oid`` hex, integer digits, a string itself; NULL when absent."""
-    idv = F.try_variant_get(v, "$['_id']", "variant")
-    return F.when(idv.isNull(), F.lit(None).cast("string")).otherwise(scalar_text(idv))
+    idv = "try_variant_get(v, '$._id', 'variant')"
+    return F.when(v.isNull(), F.lit(None)).otherwise(F.expr(f"CASE WHEN {idv} IS NULL THEN CAST(NULL AS STRING) ELSE {scalar_text_sql(idv)} END"))

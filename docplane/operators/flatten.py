@@ -20,20 +20,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docplane.functions.text import json_text, python_literal, scalar_text
+from docplane.functions import text as S
 
 NUMBERED = re.compile(r"^(.+)_([0-9]+)_(.+)$")
 
 
 @dataclass
 class GroupSpec:
-    """An array of structs: its path and how to render each element's fields."""
+    """An array of structs: its path, its SQL, and how to render each element's fields.
+
+    ``suffixes`` holds ``(suffix, fn)`` where ``fn`` maps the SQL of one
+    element to the SQL of that field's text.
+    """
 
     name: str
-    array: Column
+    array_sql: str
     element: T.StructType
     suffixes: list[tuple[str, object]] = field(default_factory=list)
 
+    @property
+    def array(self) -> Column:
+        return F.expr(self.array_sql)
+
 
 @dataclass
 class FlatPlan:
@@ -50,48 +58,43 @@ def _join(prefix: str, name: str, sep: str) -> str:
 
 
 def element_leaves(dt: T.StructType, prefix: str = "", sep: str = "_") -> list[tuple[str, object]]:
-    """Leaf renderers of one array element: ``(suffix, fn(element) -> text)``."""
+    """Leaf renderers of one array element: ``(suffix, fn(element_sql) -> text_sql)``."""
     out: list[tuple[str, object]] = []
     for f in dt.fields:
         name = _join(prefix, f.name, sep)
         fdt = f.dataType
-
+        q = S.quote(f.name)
         if isinstance(fdt, T.StructType):
             for sub, fn in element_leaves(fdt, "", sep):
-                out.append((_join(name, sub, sep), (lambda e, _fn=fn, _n=f.name: _fn(e.getField(_n)))))
+                out.append((_join(name, sub, sep), (lambda e, _fn=fn, _q=q: _fn(f"{e}.{_q}"))))
         elif _is_struct_array(fdt):
             raise NotImplementedError(f"arrays of objects nested in array elements ({name})")
         elif isinstance(fdt, (T.ArrayType, T.MapType)):
-            out.append((name, (lambda e, _n=f.name, _dt=fdt: _text_or_null(e.getField(_n), _dt, json=True))))
+            out.append((name, (lambda e, _q=q, _dt=fdt: S.text_or_null(f"{e}.{_q}", _dt, True))))
         else:
-            out.append((name, (lambda e, _n=f.name, _dt=fdt: scalar_text(e.getField(_n), _dt))))
+            out.append((name, (lambda e, _q=q, _dt=fdt: S.scalar_text(f"{e}.{_q}", _dt))))
     return out
 
 
-def _text_or_null(c: Column, dt: T.DataType, json: bool) -> Column:
-    txt = json_text(c, dt) if json else python_literal(c, dt)
-    return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(txt)
-
-
 def plan_flatten(schema: T.StructType, sep: str = "_", prefix: str = "") -> FlatPlan:
     """Walk a document schema into parent leaf columns and struct-array groups."""
     parents: list[tuple[str, Column]] = []
     groups: list[GroupSpec] = []
 
-    def walk(dt: T.StructType, base: Column | None, pre: str) -> None:
+    def walk(dt: T.StructType, base: str | None, pre: str) -> None:
         for f in dt.fields:
-            col = F.col(f"`{f.name}`") if base is None else base.getField(f.name)
+            col = S.quote(f.name) if base is None else f"{base}.{S.quote(f.name)}"
             name = _join(pre, f.name, sep)
             fdt = f.dataType
             if isinstance(fdt, T.StructType):
                 walk(fdt, col, name)
             elif _is_struct_array(fdt):
-                parents.append((name, F.when(F.size(col) == 0, F.lit("[]")).otherwise(F.lit(None).cast("string"))))
+                parents.append((name, F.expr(f"CASE WHEN size({col}) = 0 THEN '[]' END")))
                 groups.append(GroupSpec(name, col, fdt.elementType, element_leaves(fdt.elementType, "", sep)))
             elif isinstance(fdt, (T.ArrayType, T.MapType)):
-                parents.append((name, _text_or_null(col, fdt, json=True)))
+                parents.append((name, F.expr(S.text_or_null(col, fdt, True))))
             else:
-                parents.append((name, scalar_text(col, fdt)))
+                parents.append((name, F.expr(S.scalar_text(col, fdt))))
 
     walk(schema, None, prefix)
     return FlatPlan(parents, groups)
@@ -142,9 +145,9 @@ def flatten_wide(df: DataFrame, sizes: dict[str, int] | None = None, sep: str =
         g = group_by_name.get(name)
         if g is not None:
             for i in range(sizes.get(g.name, 0)):
-                elem = F.get(g.array, i)
+                elem = f"try_element_at({g.array_sql}, {i + 1})"
                 for suffix, fn in g.suffixes:
-                    cols.append((f"{g.name}{sep}{i}{sep}{suffix}", fn(elem)))
+                    cols.append((f"{g.name}{sep}{i}{sep}{suffix}", F.expr(fn(elem))))
     cols = dedupe_names(cols)
     return df.select(*[c.alias(n) for n, c in cols])
 
@@ -152,13 +155,13 @@ def flatten_wide(df: DataFrame, sizes: dict[str, int] | None = None, sep: str =
 def flatten_objects(df: DataFrame, sep: str = "_", prefix: str = "", keep_arrays: bool = False) -> DataFrame:
     """Struct fields become ``parent_child`` text columns; arrays are left out unless asked."""
     plan = plan_flatten(df.schema, sep, prefix)
-    array_names = {name for name, _ in plan.parents if _is_array_path(df.schema, name, sep, prefix)}
+    array_names = _array_paths(df.schema, sep, prefix)
     cols = [(n, c) for n, c in plan.parents if keep_arrays or n not in array_names]
     cols = dedupe_names(cols)
     return df.select(*[c.alias(n) for n, c in cols])
 
 
-def _is_array_path(schema: T.StructType, name: str, sep: str, prefix: str) -> bool:
+def _array_paths(schema: T.StructType, sep: str, prefix: str) -> set[str]:
     def walk(dt: T.StructType, pre: str) -> set[str]:
         found: set[str] = set()
         for f in dt.fields:
@@ -169,7 +172,7 @@ def _is_array_path(schema: T.StructType, name: str, sep: str, prefix: str) -> bo
                 found.add(n)
         return found
 
-    return name in walk(schema, prefix)
+    return walk(schema, prefix)
 
 
 def stringify_scalars(df: DataFrame, sep: str = "_") -> DataFrame:
@@ -179,10 +182,10 @@ def stringify_scalars(df: DataFrame, sep: str = "_") -> DataFrame:
 
 def encode_scalar_arrays(df: DataFrame, columns: list[str], key: str = "_id") -> DataFrame:
     """Arrays of scalars as one JSON text value each (NULL array stays NULL)."""
-    out = [F.col(key)]
+    out = [F.col(S.quote(key))]
     for name in columns:
         dt = df.schema[name].dataType
-        out.append(_text_or_null(F.col(f"`{name}`"), dt, json=True).alias(name))
+        out.append(F.expr(S.text_or_null(S.quote(name), dt, True)).alias(name))
     return df.select(*out)
 
 
@@ -190,11 +193,11 @@ def export_simple(df: DataFrame) -> DataFrame:
     """Simple route: one row per document, scalars as text, containers as Python literals."""
     cols = []
     for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
+        q = S.quote(f.name)
         if isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType)):
-            cols.append(_text_or_null(c, f.dataType, json=False).alias(f.name))
+            cols.append(F.expr(S.text_or_null(q, f.dataType, False)).alias(f.name))
         else:
-            cols.append(scalar_text(c, f.dataType).alias(f.name))
+            cols.append(F.expr(S.scalar_text(q, f.dataType)).alias(f.name))
     return df.select(*cols)
 
 

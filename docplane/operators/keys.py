@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docplane.functions.text import scalar_text
+from docplane.functions.text import quote, scalar_text
 from docplane.operators.profile import column_profile
 
 OBJECT_ID = r"^[0-9a-fA-F]{24}$"
@@ -128,7 +128,7 @@ def _values(df: DataFrame, table: str, pos: int, columns: list[str]) -> DataFram
     """Distinct non-null ``(pos, table, column, value)`` of the chosen columns, values as text."""
     types = {f.name: f.dataType for f in df.schema.fields}
     pairs = F.array(
-        *[F.struct(F.lit(c).alias("column"), scalar_text(F.col(f"`{c}`"), types[c]).alias("value")) for c in columns]
+        *[F.struct(F.lit(c).alias("column"), F.expr(scalar_text(quote(c), types[c])).alias("value")) for c in columns]
     )
     return (
         df.select(F.inline(pairs))

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docplane.functions import text as S
 from docplane.operators.denormalize import StackGroup, groups_from_columns, name_groups, stack
 from docplane.operators.flatten import dedupe_names, export_simple, group_sizes, is_nested_typed, plan_flatten
 
@@ -62,7 +63,9 @@ def denormalize_typed(df: DataFrame, sizes: dict[str, int] | None = None, sep: s
         if sizes.get(g.name, 0) <= 0:
             continue
         suffix_fns = dedupe_fns(g.suffixes)
-        elems = F.transform(g.array, _element_struct(suffix_fns))
+        e = S.fresh("e")
+        fields = ", ".join(f"{S.lit(s)}, {fn(e)}" for s, fn in suffix_fns)
+        elems = F.expr(f"transform({g.array_sql}, {e} -> named_struct({fields}))")
         groups.append(StackGroup(g.name, [s for s, _ in suffix_fns], elems))
     numbered = [n for n, _ in parents if n in _numbered_names([p for p, _ in parents])]
     if numbered:
@@ -72,11 +75,6 @@ def denormalize_typed(df: DataFrame, sizes: dict[str, int] | None = None, sep: s
     return stack(df, parents, groups, lineage=lineage)
 
 
-def _element_struct(fns):
-    # a closure, not default arguments: Spark counts a lambda's parameters
-    return lambda e: F.struct(*[fn(e).alias(s) for s, fn in fns])
-
-
 def dedupe_fns(pairs):
     order, by = [], {}
     for s, fn in pairs:
@@ -90,7 +88,7 @@ def dedupe_fns(pairs):
         if len(fns) == 1:
             out.append((s, fns[0]))
         else:
-            out.append((s, lambda e, _fns=fns: F.coalesce(*[f(e) for f in reversed(_fns)])))
+            out.append((s, lambda e, _fns=fns: "coalesce(" + ", ".join(f(e) for f in reversed(_fns)) + ")"))
     return out
 
 
@@ -157,18 +155,18 @@ def top_level_keys(docs: DataFrame, order_by: str = "line_id") -> list[str]:
 
 def simple_documents(docs: DataFrame, order_by: str = "line_id", keys: list[str] | None = None) -> DataFrame:
     """Simple route for dump documents: one row per document, one text column per top-level key."""
-    from docplane.operators.documents import as_map, top_level_text
+    from docplane.operators.documents import sql_map, top_level_text_sql
 
     if keys is None:
         keys = top_level_keys(docs, order_by)
     if not keys:
         return docs.select(F.lit(None).cast("string").alias("_id"))
-    m = as_map(F.col("v"))
+    staged = docs.select(F.expr(sql_map("v")).alias("__m"))
     cols = []
     for k in keys:
-        val = m.getItem(k)
-        cols.append(F.when(val.isNull(), F.lit(None).cast("string")).otherwise(top_level_text(val)).alias(k))
-    return docs.select(F.struct(*cols).alias("__r")).select("__r.*")
+        val = f"try_element_at(__m, {S.lit(k)})"
+        cols.append(F.expr(f"CASE WHEN {val} IS NULL THEN CAST(NULL AS STRING) ELSE {top_level_text_sql(val)} END").alias(k))
+    return staged.select(*cols)
 
 
 def denormalize_documents(flat: DataFrame, paths: list[str], lineage: bool = False) -> DataFrame:
