@@ -50,47 +50,64 @@ def let(value: str, body) -> str:
 
 
 def python_double(x: str) -> str:
-    """``repr(float)`` of a double: the first of 15/16/17 significant digits that round-trips."""
-
-    def from_x(v: str) -> str:
-        normal = "array(" + ", ".join(f"format_string('%.{p}e', {v})" for p in (14, 15, 16)) + ")"
-        sub = "array(" + ", ".join(f"format_string('%.{p}e', {v})" for p in range(17)) + ")"
-        c = fresh("c")
-        cands = f"CASE WHEN abs({v}) < 2.2250738585072014E-308 THEN {sub} ELSE {normal} END"
-        sci = f"coalesce(try_element_at(filter({cands}, {c} -> CAST({c} AS DOUBLE) = {v}), 1), format_string('%.16e', {v}))"
-        return (
-            f"CASE WHEN {v} IS NULL THEN CAST(NULL AS STRING) WHEN isnan({v}) THEN 'nan' "
-            f"WHEN {v} = double('inf') THEN 'inf' WHEN {v} = double('-inf') THEN '-inf' "
-            f"ELSE {let(sci, from_sci)} END"
-        )
+    """``repr(float)`` of a double.
+
+    Fast path: for normal doubles the JVM's own text is the shortest round-trip
+    form whenever it has at most 15 significant digits (any two decimals of 15 digits read back
+    as different doubles), and in positional form it is already Python's text.
+    Otherwise the digits are the first of 15/16/17 significant digits (any
+    count for subnormals) that reads back as the same double, and the exponent
+    picks Python's notation: positional when ``-4 <= exponent < 16``.
+    """
+    j = f"CAST(CAST({x} AS DOUBLE) AS STRING)"
+    sig = f"length(regexp_replace(regexp_replace(regexp_replace({j}, 'E.*$', ''), '[^0-9]', ''), '^0+|0+$', ''))"
+    return (
+        f"CASE WHEN {x} IS NULL THEN CAST(NULL AS STRING) "
+        f"WHEN isnan(CAST({x} AS DOUBLE)) THEN 'nan' "
+        f"WHEN CAST({x} AS DOUBLE) = double('inf') THEN 'inf' WHEN CAST({x} AS DOUBLE) = double('-inf') THEN '-inf' "
+        f"WHEN abs(CAST({x} AS DOUBLE)) > 0 AND abs(CAST({x} AS DOUBLE)) < 2.2250738585072014E-308 THEN {let(f'CAST({x} AS DOUBLE)', _shortest)} "
+        f"WHEN {sig} <= 15 AND instr({j}, 'E') = 0 THEN {j} "
+        f"WHEN {sig} <= 15 THEN {_from_scientific(j)} "
+        f"ELSE {let(f'CAST({x} AS DOUBLE)', _shortest)} END"
+    )
 
-    def from_sci(s: str) -> str:
-        digits = f"regexp_replace(concat(regexp_extract({s}, '^-?([0-9])', 1), regexp_extract({s}, '^-?[0-9]\\\\.?([0-9]*)e', 1)), '0+$', '')"
-        exp = f"CAST(regexp_extract({s}, 'e([+-][0-9]+)$', 1) AS INT)"
-        parts = (
-            f"named_struct('neg', substring({s}, 1, 1) = '-', "
-            f"'d', CASE WHEN {digits} = '' THEN '0' ELSE {digits} END, "
-            f"'e', CASE WHEN {digits} = '' THEN 0 ELSE {exp} END)"
-        )
-        return let(parts, from_parts)
-
-    def from_parts(p: str) -> str:
-        d, e = f"{p}.d", f"{p}.e"
-        n = f"length({d})"
-        pos_nonneg = (
-            f"CASE WHEN {n} <= {e} + 1 THEN concat(rpad({d}, {e} + 1, '0'), '.0') "
-            f"ELSE concat(substring({d}, 1, {e} + 1), '.', substring({d}, {e} + 2)) END"
-        )
-        pos_neg = f"concat('0.', repeat('0', -{e} - 1), {d})"
-        mant = f"CASE WHEN {n} > 1 THEN concat(substring({d}, 1, 1), '.', substring({d}, 2)) ELSE {d} END"
-        exp_txt = f"concat(CASE WHEN {e} < 0 THEN '-' ELSE '+' END, CASE WHEN abs({e}) < 10 THEN '0' ELSE '' END, CAST(abs({e}) AS STRING))"
-        unsigned = (
-            f"CASE WHEN {e} >= -4 AND {e} < 16 THEN (CASE WHEN {e} >= 0 THEN {pos_nonneg} ELSE {pos_neg} END) "
-            f"ELSE concat({mant}, 'e', {exp_txt}) END"
-        )
-        return f"concat(CASE WHEN {p}.neg THEN '-' ELSE '' END, {unsigned})"
 
-    return let(f"CAST({x} AS DOUBLE)", from_x)
+def _shortest(v: str) -> str:
+    normal = "array(" + ", ".join(f"format_string('%.{p}e', {v})" for p in (14, 15, 16)) + ")"
+    sub = "array(" + ", ".join(f"format_string('%.{p}e', {v})" for p in range(17)) + ")"
+    c = fresh("c")
+    cands = f"CASE WHEN abs({v}) < 2.2250738585072014E-308 THEN {sub} ELSE {normal} END"
+    sci = f"coalesce(try_element_at(filter({cands}, {c} -> CAST({c} AS DOUBLE) = {v}), 1), format_string('%.16e', {v}))"
+    return let(sci, _from_scientific)
+
+
+def _from_scientific(s: str) -> str:
+    """Python text from ``d.ddd e/E exponent`` text (JVM or ``%e`` style)."""
+    digits = f"regexp_replace(concat(regexp_extract({s}, '^-?([0-9])', 1), regexp_extract({s}, '^-?[0-9]\\\\.?([0-9]*)[eE]', 1)), '0+$', '')"
+    exp = f"CAST(regexp_extract({s}, '[eE]([+-]?[0-9]+)$', 1) AS INT)"
+    parts = (
+        f"named_struct('neg', substring({s}, 1, 1) = '-', "
+        f"'d', CASE WHEN {digits} = '' THEN '0' ELSE {digits} END, "
+        f"'e', CASE WHEN {digits} = '' THEN 0 ELSE {exp} END)"
+    )
+    return let(parts, _from_parts)
+
+
+def _from_parts(p: str) -> str:
+    d, e = f"{p}.d", f"{p}.e"
+    n = f"length({d})"
+    pos_nonneg = (
+        f"CASE WHEN {n} <= {e} + 1 THEN concat(rpad({d}, {e} + 1, '0'), '.0') "
+        f"ELSE concat(substring({d}, 1, {e} + 1), '.', substring({d}, {e} + 2)) END"
+    )
+    pos_neg = f"concat('0.', repeat('0', -{e} - 1), {d})"
+    mant = f"CASE WHEN {n} > 1 THEN concat(substring({d}, 1, 1), '.', substring({d}, 2)) ELSE {d} END"
+    exp_txt = f"concat(CASE WHEN {e} < 0 THEN '-' ELSE '+' END, CASE WHEN abs({e}) < 10 THEN '0' ELSE '' END, CAST(abs({e}) AS STRING))"
+    unsigned = (
+        f"CASE WHEN {e} >= -4 AND {e} < 16 THEN (CASE WHEN {e} >= 0 THEN {pos_nonneg} ELSE {pos_neg} END) "
+        f"ELSE concat({mant}, 'e', {exp_txt}) END"
+    )
+    return f"concat(CASE WHEN {p}.neg THEN '-' ELSE '' END, {unsigned})"
 
 
 def json_double(x: str) -> str:
