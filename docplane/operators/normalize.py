@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docplane.functions import text as S
+from docplane.sources.storage import shared_dir
 from docplane.operators.denormalize import StackGroup, groups_from_columns, name_groups, stack
 from docplane.operators.flatten import dedupe_names, export_simple, group_sizes, is_nested_typed, plan_flatten
 
@@ -180,21 +181,32 @@ def denormalize_documents(flat: DataFrame, paths: list[str], lineage: bool = Fal
     return stack(staged, parents, groups, lineage=lineage)
 
 
+def flattened(docs: DataFrame, order_by: str = "line_id") -> DataFrame:
+    """Leaves of parsed documents, checkpointed in the shared folder.
+
+    The leaves feed several jobs (checks, the path catalog, the export); the
+    checkpoint cuts the lineage so the documents are flattened once.
+    """
+    from docplane.operators.documents import leaves
+
+    shared_dir(docs.sparkSession)
+    keep = [c for c in docs.columns if c not in ("v", "text")]
+    return leaves(docs).select(*keep, "leaves", "mixed", "too_deep").checkpoint(eager=True)
+
+
 def normalize_documents(docs: DataFrame, route: Route | None = None, order_by: str = "line_id") -> tuple[DataFrame, Route]:
     """The exported table of a dump collection, and the route taken.
 
     Raises :class:`CollectionError` when a document holds an object array
     mixed with other values, as the flattening rules cannot place it.
     """
-    from docplane.operators.documents import leaves
-
     if route is None:
         route = route_documents(docs, order_by)
     if route.total_docs == 0:
         return docs.sparkSession.createDataFrame([], "_id string"), route
     if not route.has_nested:
         return simple_documents(docs, order_by), route
-    flat = leaves(docs)
+    flat = flattened(docs, order_by)
     bad = flat.agg(F.count_if(F.col("mixed")).alias("mixed"), F.count_if(F.col("too_deep")).alias("deep")).first()
     if bad["mixed"]:
         raise CollectionError(f"{bad['mixed']} documents hold an object array mixed with other values")
