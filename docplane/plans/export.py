@@ -33,7 +33,7 @@ from docplane.operators.normalize import (
     route_documents,
     simple_documents,
 )
-from docplane.sources.storage import RunLog, export_dir, read_table, run_dir, shared_dir, stored_size_bytes, table_path
+from docplane.sources.storage import RunLog, export_dir, read_table, run_dir, shared_dir, spread, stored_size_bytes, table_path
 
 TYPED = {"orders": "order_docs", "customers": "customer_docs", "products": "product_docs"}
 RESULT_SCHEMA = "collection string, ok boolean, rows bigint, error string"
@@ -102,7 +102,7 @@ def staged_documents(spark: SparkSession, docs_path: str, collection: str) -> Da
 def dump_documents(spark: SparkSession, folder: str, collection: str) -> DataFrame:
     """Parsed document lines of one collection, straight from ``raw_docs``."""
     raw = read_table(spark, folder, "raw_docs").filter(F.col("collection") == collection)
-    return D.documents(raw)
+    return D.documents(spread(raw))
 
 
 # ------------------------------------------------------------------ jobs
@@ -112,7 +112,7 @@ def normalize_collection(spark: SparkSession, folder: str) -> DataFrame:
     """Export the orders collection through the nested route and return the written table."""
     log = RunLog()
     out = export_dir(spark)
-    docs = read_table(spark, folder, TYPED["orders"])
+    docs = spread(read_table(spark, folder, TYPED["orders"]))
     result = export_table(spark, "orders", lambda: normalize_typed(docs, order_by="_id"), out, log)
     log.store(spark, f"{shared_dir(spark)}/docplane-logs")
     if not result.ok:
@@ -160,7 +160,7 @@ def export_many(spark: SparkSession, folder: str, names: list[str] | None = None
 
     def build_for(name: str):
         if name in TYPED:
-            typed = read_table(spark, folder, TYPED[name])
+            typed = spread(read_table(spark, folder, TYPED[name]))
             return lambda: normalize_typed(typed, order_by="_id")
         return lambda: normalize_documents(staged_documents(spark, docs_path, name))
 
@@ -204,7 +204,7 @@ def write_collection(spark: SparkSession, folder: str) -> DataFrame:
     """Write customers through the simple route as table ``customers``; report rows and MiB."""
     log = RunLog()
     out = export_dir(spark)
-    docs = read_table(spark, folder, TYPED["customers"])
+    docs = spread(read_table(spark, folder, TYPED["customers"]))
     path, rows, size_mb = write_export(spark, simple_route(docs), "customers", out)
     log.stage_complete("customers", rows, size_mb)
     log.store(spark, f"{shared_dir(spark)}/docplane-logs")

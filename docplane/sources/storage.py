@@ -105,3 +105,17 @@ class RunLog:
         if self.lines:
             rows = [(line,) for line in self.lines]
             spark.createDataFrame(rows, "value string").coalesce(1).write.mode("append").text(folder)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin an input with fewer splits than the cluster has cores.
+
+    Rendering text is CPU-bound per row. A small table stored as one Parquet
+    row group reads as a single task; spreading it lets every core work. A
+    large input already has more splits than cores and is left untouched, so
+    no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
