@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from docplane.operators import documents as D
 from docplane.operators import logs as L
+from docplane.operators.history import ordered_history
 from docplane.sources import tables as S
 from docplane.sources.storage import read_table, run_dir, table_path
 
@@ -113,19 +114,6 @@ FROM (SELECT currency, lower(trim(status)) AS status_clean, total FROM order_doc
 GROUP BY ROLLUP(currency, status_clean)
 """
 
-WINDOWS_SQL = """
-SELECT _id, customerId,
-       CAST(ROW_NUMBER() OVER w AS INT) AS seq,
-       LAG(placedAt) OVER w AS prev_placed,
-       SUM(total) OVER (PARTITION BY customerId ORDER BY placedAt, _id
-                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_total,
-       COUNT(*) OVER (PARTITION BY customerId ORDER BY placedAt
-                      RANGE BETWEEN INTERVAL 30 DAYS PRECEDING AND CURRENT ROW) AS orders_30d
-FROM order_docs
-WHERE customerId IS NOT NULL AND placedAt IS NOT NULL
-WINDOW w AS (PARTITION BY customerId ORDER BY placedAt, _id)
-"""
-
 TOP_K_SQL = """
 SELECT _id, total, pos FROM (
   SELECT _id, total, CAST(ROW_NUMBER() OVER (ORDER BY total DESC NULLS LAST, _id) AS INT) AS pos
@@ -251,7 +239,22 @@ def sql_grouping_sets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sql_windows(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder, WINDOWS_SQL)
+    """Per-customer order history: sequence, previous order time, running total, orders in 30 days.
+
+    Computed with :func:`docplane.operators.history.ordered_history`, which
+    spreads a customer holding many orders over many tasks instead of one
+    window partition.
+    """
+    orders = read_table(spark, folder, "order_docs")
+    hist = ordered_history(orders, "customerId", "placedAt", "_id", "total", window_days=30)
+    return hist.select(
+        "_id",
+        "customerId",
+        F.col("seq").cast("int").alias("seq"),
+        F.col("prev_time").alias("prev_placed"),
+        "running_total",
+        F.col("in_window").cast("long").alias("orders_30d"),
+    )
 
 
 def sql_top_k(spark: SparkSession, folder: str) -> DataFrame:
