@@ -11,7 +11,7 @@ A NaN double counts as NULL, as in pandas.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,7 +52,6 @@ def column_profile(df: DataFrame, approx: bool = False, rsd: float = 0.01) -> Da
     (``approx_count_distinct``) at relative standard deviation ``rsd``; that
     needs no shuffle of the values, only of fixed-size sketches.
     """
-    spark = df.sparkSession
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, f in enumerate(fields):
@@ -78,7 +77,6 @@ def column_profile(df: DataFrame, approx: bool = False, rsd: float = 0.01) -> Da
     out = wide.select(F.col("__rows"), F.inline(rows))
     pct = F.when(F.col("__rows") == 0, F.lit(0.0)).otherwise(100.0 * F.col("null_count") / F.col("__rows"))
     name = "approx_distinct" if approx else "distinct_count"
-    del spark
     return out.select(
         "column", "position", "type", "non_null", "null_count", pct.alias("null_pct"), F.col("distinct").alias(name)
     )
@@ -210,10 +208,9 @@ def table_shape(df: DataFrame, name: str) -> DataFrame:
     )
 
 
-def stored_size(spark: SparkSession, df: DataFrame) -> DataFrame:
+def stored_size(df: DataFrame) -> DataFrame:
     """Sum of the sizes of the files a file-based table reads (one value per distinct file)."""
     files = df.select(F.col("_metadata.file_path").alias("p"), F.col("_metadata.file_size").alias("s")).distinct()
-    del spark
     return files.agg(F.coalesce(F.sum("s"), F.lit(0)).cast("long").alias("size_bytes"))
 
 
