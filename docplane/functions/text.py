@@ -53,22 +53,26 @@ def python_double(x: str) -> str:
     """``repr(float)`` of a double.
 
     Fast path: for normal doubles the JVM's own text is the shortest round-trip
-    form whenever it has at most 15 significant digits (any two decimals of 15 digits read back
-    as different doubles), and in positional form it is already Python's text.
-    Otherwise the digits are the first of 15/16/17 significant digits (any
-    count for subnormals) that reads back as the same double, and the exponent
-    picks Python's notation: positional when ``-4 <= exponent < 16``.
+    form whenever it has at most 15 significant digits (any two decimals of 15
+    digits read back as different doubles), and in positional form it is
+    already Python's text. Otherwise the digits are the first of 15/16/17
+    significant digits (any count for subnormals) that reads back as the same
+    double, and the exponent picks Python's notation: positional when
+    ``-4 <= exponent < 16``.
     """
-    j = f"CAST(CAST({x} AS DOUBLE) AS STRING)"
+    if len(x) > 40:
+        # a long input expression is evaluated once instead of at every use
+        return let(f"CAST({x} AS DOUBLE)", python_double)
+    d = f"CAST({x} AS DOUBLE)"
+    j = f"CAST({d} AS STRING)"
     sig = f"length(regexp_replace(regexp_replace(regexp_replace({j}, 'E.*$', ''), '[^0-9]', ''), '^0+|0+$', ''))"
+    fast = f"(NOT (abs({d}) > 0 AND abs({d}) < 2.2250738585072014E-308) AND {sig} <= 15)"
     return (
         f"CASE WHEN {x} IS NULL THEN CAST(NULL AS STRING) "
-        f"WHEN isnan(CAST({x} AS DOUBLE)) THEN 'nan' "
-        f"WHEN CAST({x} AS DOUBLE) = double('inf') THEN 'inf' WHEN CAST({x} AS DOUBLE) = double('-inf') THEN '-inf' "
-        f"WHEN abs(CAST({x} AS DOUBLE)) > 0 AND abs(CAST({x} AS DOUBLE)) < 2.2250738585072014E-308 THEN {let(f'CAST({x} AS DOUBLE)', _shortest)} "
-        f"WHEN {sig} <= 15 AND instr({j}, 'E') = 0 THEN {j} "
-        f"WHEN {sig} <= 15 THEN {_from_scientific(j)} "
-        f"ELSE {let(f'CAST({x} AS DOUBLE)', _shortest)} END"
+        f"WHEN isnan({d}) THEN 'nan' WHEN {d} = double('inf') THEN 'inf' WHEN {d} = double('-inf') THEN '-inf' "
+        f"WHEN {fast} AND instr({j}, 'E') = 0 THEN {j} "
+        f"WHEN {fast} THEN {_from_scientific(j)} "
+        f"ELSE {let(d, _shortest)} END"
     )
 
 

@@ -180,23 +180,31 @@ def container_sql(v: str, mode: str) -> str:
     nested deeper are re-rendered from ``to_json`` token by token (their keys
     then come in sorted order and whole-valued decimals print as integers).
     """
-    key_fn = S.json_string if mode == "json" else S.python_string
-
-    def inner(x: str) -> str:
-        return _node_sql(
-            x,
-            lambda q: f"CASE WHEN {q}.p.kind IN ('ARRAY', 'OBJECT') AND {q}.wk IS NULL THEN {_token_sql(f'to_json({q}.p.v)', mode)} "
-            f"ELSE {_scalar_sql(q, mode)} END",
-        )
+    return _node_sql(v, lambda q: _bound_container_sql(q, mode))
 
-    def node(q: str) -> str:
-        p = f"{q}.p"
-        x, kv = S.fresh("x"), S.fresh("kv")
-        arr = f"concat('[', array_join(transform({p}.a, {x} -> {inner(x)}), ', '), ']')"
-        obj = f"concat('{{', array_join(transform(map_entries({p}.m), {kv} -> concat({key_fn(kv + '.key')}, ': ', {inner(kv + '.value')})), ', '), '}}')"
-        return f"CASE WHEN {p}.kind = 'ARRAY' THEN {arr} WHEN {p}.kind = 'OBJECT' AND {q}.wk IS NULL THEN {obj} ELSE {_scalar_sql(q, mode)} END"
 
-    return _node_sql(v, node)
+def _bound_container_sql(q: str, mode: str) -> str:
+    """Render a bound node: arrays and objects element by element, scalars directly."""
+    key_fn = S.json_string if mode == "json" else S.python_string
+    p = f"{q}.p"
+    x, kv, e = S.fresh("x"), S.fresh("kv"), S.fresh("e")
+    # arrays and objects share one element renderer: (key text or NULL, value)
+    entries = (
+        f"CASE WHEN {p}.kind = 'ARRAY' THEN transform({p}.a, {x} -> named_struct('k', CAST(NULL AS STRING), 'v', {x})) "
+        f"ELSE transform(map_entries({p}.m), {kv} -> named_struct('k', {kv}.key, 'v', {kv}.value)) END"
+    )
+    inner = _node_sql(
+        f"{e}.v",
+        lambda r: f"CASE WHEN {r}.p.kind IN ('ARRAY', 'OBJECT') AND {r}.wk IS NULL THEN {_token_sql(f'to_json({r}.p.v)', mode)} "
+        f"ELSE {_scalar_sql(r, mode)} END",
+    )
+    item = f"concat(CASE WHEN {e}.k IS NULL THEN '' ELSE concat({key_fn(f'{e}.k')}, ': ') END, {inner})"
+    body = f"array_join(transform({entries}, {e} -> {item}), ', ')"
+    return (
+        f"CASE WHEN {p}.kind = 'ARRAY' THEN concat('[', {body}, ']') "
+        f"WHEN {p}.kind = 'OBJECT' AND {q}.wk IS NULL THEN concat('{{', {body}, '}}') "
+        f"ELSE {_scalar_sql(q, mode)} END"
+    )
 
 
 def json_text_sql(v: str) -> str:
@@ -213,7 +221,7 @@ def top_level_text_sql(v: str) -> str:
     """Simple-route text of a top-level value: scalars as text, containers as Python literals."""
     return _node_sql(
         v,
-        lambda q: f"CASE WHEN {q}.p.kind IN ('ARRAY', 'OBJECT') AND {q}.wk IS NULL THEN {container_sql(q + '.p.v', 'python')} "
+        lambda q: f"CASE WHEN {q}.p.kind IN ('ARRAY', 'OBJECT') AND {q}.wk IS NULL THEN {_bound_container_sql(q, 'python')} "
         f"ELSE {_scalar_sql(q, 'text')} END",
     )
 

@@ -162,12 +162,12 @@ def simple_documents(docs: DataFrame, order_by: str = "line_id", keys: list[str]
         keys = top_level_keys(docs, order_by)
     if not keys:
         return docs.select(F.lit(None).cast("string").alias("_id"))
-    staged = docs.select(F.expr(sql_map("v")).alias("__m"))
-    cols = []
-    for k in keys:
-        val = f"try_element_at(__m, {S.lit(k)})"
-        cols.append(F.expr(f"CASE WHEN {val} IS NULL THEN CAST(NULL AS STRING) ELSE {top_level_text_sql(val)} END").alias(k))
-    return staged.select(*cols)
+    # one renderer for every top-level value of the document, then a lookup
+    # per column: the expression does not grow with the number of keys
+    k, x = S.fresh("k"), S.fresh("x")
+    rendered = F.expr(f"transform_values({sql_map('v')}, ({k}, {x}) -> {top_level_text_sql(x)})")
+    staged = docs.select(rendered.alias("__r"))
+    return staged.select(*[F.expr(f"try_element_at(__r, {S.lit(key)})").alias(key) for key in keys])
 
 
 def denormalize_documents(flat: DataFrame, paths: list[str], lineage: bool = False) -> DataFrame:
