@@ -183,8 +183,8 @@ def container_sql(v: str, mode: str) -> str:
     return _node_sql(v, lambda q: _bound_container_sql(q, mode))
 
 
-def _bound_container_sql(q: str, mode: str) -> str:
-    """Render a bound node: arrays and objects element by element, scalars directly."""
+def _elements_sql(q: str, mode: str) -> str:
+    """Comma-joined elements of a bound array or object node (without brackets)."""
     key_fn = S.json_string if mode == "json" else S.python_string
     p = f"{q}.p"
     x, kv, e = S.fresh("x"), S.fresh("kv"), S.fresh("e")
@@ -199,14 +199,26 @@ def _bound_container_sql(q: str, mode: str) -> str:
         f"ELSE {_scalar_sql(r, mode)} END",
     )
     item = f"concat(CASE WHEN {e}.k IS NULL THEN '' ELSE concat({key_fn(f'{e}.k')}, ': ') END, {inner})"
-    body = f"array_join(transform({entries}, {e} -> {item}), ', ')"
+    return f"array_join(transform({entries}, {e} -> {item}), ', ')"
+
+
+def _bound_container_sql(q: str, mode: str) -> str:
+    """Render a bound node: arrays and objects element by element, scalars directly."""
+    body = _elements_sql(q, mode)
     return (
-        f"CASE WHEN {p}.kind = 'ARRAY' THEN concat('[', {body}, ']') "
-        f"WHEN {p}.kind = 'OBJECT' AND {q}.wk IS NULL THEN concat('{{', {body}, '}}') "
+        f"CASE WHEN {q}.p.kind = 'ARRAY' THEN concat('[', {body}, ']') "
+        f"WHEN {q}.p.kind = 'OBJECT' AND {q}.wk IS NULL THEN concat('{{', {body}, '}}') "
         f"ELSE {_scalar_sql(q, mode)} END"
     )
 
 
+def leaf_text_sql(v: str) -> str:
+    """Text of a flattened leaf: an array as JSON text, anything else as scalar text."""
+    return _node_sql(
+        v, lambda q: f"CASE WHEN {q}.p.kind = 'ARRAY' THEN concat('[', {_elements_sql(q, 'json')}, ']') ELSE {_scalar_sql(q, 'text')} END"
+    )
+
+
 def json_text_sql(v: str) -> str:
     """JSON text of a Variant as ``json.dumps`` writes it (``", "``, ``": "``, ASCII escapes)."""
     return container_sql(v, "json")
@@ -328,7 +340,7 @@ def leaves(docs: DataFrame, max_depth: int | None = None, sep: str = "_") -> Dat
     r = S.fresh("r")
     rendered = (
         f"transform({last}, {r} -> named_struct('path', {r}.path, 'ord', {r}.ord, "
-        f"'value', CASE WHEN {r}.a IS NOT NULL THEN {json_text_sql(f'{r}.v')} ELSE {scalar_text_sql(f'{r}.v')} END))"
+        f"'value', {leaf_text_sql(f'{r}.v')}))"
     )
     out = out.withColumn("leaves", F.when(F.col("mixed") | F.col("too_deep"), F.lit(None)).otherwise(F.expr(_last_wins_sql(rendered))))
     return out.drop(last, "__bad", "__keys")
