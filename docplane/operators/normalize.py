@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docplane.functions import text as S
@@ -76,6 +76,21 @@ def denormalize_typed(df: DataFrame, sizes: dict[str, int] | None = None, sep: s
     return stack(df, parents, groups, lineage=lineage)
 
 
+def kept_elements(df: DataFrame, group: str, sep: str = "_") -> Column:
+    """Number of elements of object array ``group`` that the nested route keeps, per document.
+
+    An element is kept when some rendered field is non-NULL and not blank, the
+    same rule the stacking applies; nothing is exploded.
+    """
+    from docplane.operators.denormalize import blank_sql
+
+    plan = plan_flatten(df.schema, sep)
+    g = next(g for g in plan.groups if g.name == group)
+    e = S.fresh("e")
+    tests = " OR ".join(f"NOT {blank_sql(fn(e))}" for _, fn in dedupe_fns(g.suffixes)) or "false"
+    return F.expr(f"coalesce(size(filter({g.array_sql}, {e} -> {tests})), 0)")
+
+
 def dedupe_fns(pairs):
     order, by = [], {}
     for s, fn in pairs:

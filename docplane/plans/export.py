@@ -27,6 +27,7 @@ from docplane.operators.normalize import (
     Route,
     denormalize_documents,
     denormalize_typed,
+    kept_elements,
     normalize_documents,
     normalize_typed,
     path_catalog,
@@ -241,12 +242,15 @@ def encode_scalar_arrays(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_lines_by_status(spark: SparkSession, folder: str) -> DataFrame:
-    """Exported item rows per order status, an order without kept items counting once."""
+    """Exported item rows per order status, an order without kept items counting once.
+
+    Each order contributes ``max(1, kept items)`` rows to the export; that is
+    computed inside the row, so one partially aggregated ``groupBy`` does the
+    rest and no item row is materialized.
+    """
     docs = read_table(spark, folder, TYPED["orders"])
-    rows = denormalize_typed(docs, lineage=True).filter(F.col("group") == "items")
-    return rows.groupBy("_id", "status").agg(F.count(F.lit(1)).alias("n")).groupBy("status").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("n").cast("long").alias("line_rows")
-    )
+    per_order = docs.select(F.col("status"), F.greatest(kept_elements(docs, "items"), F.lit(1)).alias("n"))
+    return per_order.groupBy("status").agg(F.count(F.lit(1)).alias("orders"), F.sum("n").cast("long").alias("line_rows"))
 
 
 __all__ = [

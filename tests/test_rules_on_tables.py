@@ -108,3 +108,18 @@ def test_quarantine_keeps_every_bad_line(spark, folder):
     assert docs + bad == raw.count()
     assert docs == len(_docs(folder))
     assert D.quarantine(raw).filter(F.col("reason").isNull()).count() == 0
+
+
+def test_order_lines_by_status(spark, folder):
+    counts = collections.defaultdict(lambda: [0, 0])
+    for d in _read(folder, "order_docs"):
+        kept = 0
+        for e in d.get("items") or []:
+            texts = [json.dumps(v, default=str) if isinstance(v, list) else P.py_text(v) for v in (e or {}).values()]
+            if any(t is not None and t.strip() != "" for t in texts):
+                kept += 1
+        c = counts[d.get("status")]
+        c[0] += 1
+        c[1] += max(1, kept)
+    got = export.order_lines_by_status(spark, folder)
+    same([tuple(r) for r in got.collect()], [(k, v[0], v[1]) for k, v in counts.items()])
