@@ -3,7 +3,6 @@
 import hashlib
 
 import pytest
-from pyspark.sql import functions as F
 
 from docplane.operators import audit as A
 from docplane.operators import keys as K
@@ -97,6 +96,5 @@ def test_relationship_edges(spark):
     both = {(r.from_table, r.from_column, r.to_table) for r in K.foreign_keys(tables, both_ways=True).collect()}
     assert ("supp", "NationId", "nat") in both
     roles = {(r.table_name, r.column_name): r.role for r in K.roles(K.key_candidates(tables)).collect()}
-    assert roles[("ord", "_id")] == "Primary Key, Foreign Key, Reference Field" or roles[("ord", "_id")].startswith("Primary Key")
+    assert roles[("ord", "_id")] == "Primary Key, Reference Field"
     assert roles[("ord", "buyer")] == "Foreign Key" and roles[("nat", "name")] == "Regular Field"
-    assert F is not None

@@ -24,7 +24,12 @@ def test_csv_quotes_like_a_spreadsheet(spark, scratch_dir):
         w.writerow(["" if v is None else v for v in r])
     assert text == buf.getvalue()
     lines = [r.line for r in sql.csv_lines(df).collect()]
-    assert lines == buf.getvalue().split("\n", 1)[1].rstrip("\n").replace("break\"", "break\"").split("\n2")[0:1] + ["2" + buf.getvalue().split("\n2", 1)[1].rstrip("\n")]
+    expect = []
+    for r in rows:
+        one = io.StringIO()
+        csv.writer(one, lineterminator="\n").writerow(["" if v is None else v for v in r])
+        expect.append(one.getvalue()[:-1])
+    assert lines == expect
 
 
 def test_parquet_keeps_types(spark, scratch_dir, small):
