@@ -1,9 +1,8 @@
 """Where jobs read tables and write exports, and the run log they keep.
 
-Exports and stored catalogs go to a shared folder. On a cluster that folder is
-the one the session names in ``spark.checkpoint.dir`` (or ``docplane.export.dir``
-when set explicitly); only when neither is set, as in a local session, is a
-fresh local folder made and registered as the checkpoint folder.
+Intermediate and stored results go to the folder named in
+``spark.checkpoint.dir``, which driver and executors share. Exports go to
+``docplane.export.dir`` or else to the session's warehouse, so they outlive it.
 """
 
 from __future__ import annotations
@@ -28,24 +27,39 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; a new local one if none is set."""
+    """The folder that the cluster names in ``spark.checkpoint.dir``.
+
+    A local session without that setting gets a new temporary folder. Any other
+    session must name one: executors and driver do not share temporary folders.
+    """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if not current:
-        current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = tempfile.mkdtemp(prefix="docplane-")
-        sc.setCheckpointDir(current)
-        current = sc.getCheckpointDir() or current
-    return current.rstrip("/")
+    named = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not named:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="docplane-"))
+        named = sc.getCheckpointDir()
+    return named.rstrip("/")
 
 
 def export_dir(spark: SparkSession) -> str:
-    """Folder that receives exported tables (``{collection}.parquet``)."""
+    """Folder that receives exported tables (``{collection}.parquet``).
+
+    It outlives the session, so a later export replaces an earlier one:
+    ``docplane.export.dir`` when set, else a folder in the session's warehouse.
+    """
     explicit = spark.conf.get(EXPORT_DIR_CONF, None)
-    if explicit:
-        return explicit.rstrip("/")
-    return f"{shared_dir(spark)}/docplane-exports"
+    return explicit.rstrip("/") if explicit else f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/docplane-exports"
+
+
+def stored(df: DataFrame, kind: str) -> DataFrame:
+    """``df`` written to the shared folder and read back.
+
+    What reads the result does not compute ``df`` again, also when executors are lost.
+    """
+    path = run_dir(df.sparkSession, kind)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def run_dir(spark: SparkSession, kind: str) -> str:
@@ -106,16 +120,3 @@ class RunLog:
             rows = [(line,) for line in self.lines]
             spark.createDataFrame(rows, "value string").coalesce(1).write.mode("append").text(folder)
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin an input with fewer splits than the cluster has cores.
-
-    Rendering text is CPU-bound per row. A small table stored as one Parquet
-    row group reads as a single task; spreading it lets every core work. A
-    large input already has more splits than cores and is left untouched, so
-    no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
