@@ -125,7 +125,8 @@ def fit_languages(docs: DataFrame, per_language: int = 1000, least_share: float
     labelled = docs.select("doc_id", "lang", "text").where(for_training() & F.col("lang").isNotNull() & F.col("text").isNotNull())
     counts = labelled.groupBy("lang").agg(F.count("*").alias("rows"))
     drawn = (F.xxhash64("doc_id").bitwiseAND(F.lit((1 << 31) - 1))) * F.col("rows") < F.lit(per_language * (1 << 31))
-    grams = labelled.join(counts, "lang").where(drawn).select("lang", "text").mapInPandas(_counted, "lang string, gram long, n long")
+    # one row for each language, as the model itself has: small enough to send to every executor
+    grams = labelled.join(F.broadcast(counts), "lang").where(drawn).select("lang", "text").mapInPandas(_counted, "lang string, gram long, n long")
     grams = grams.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     totals = grams.groupBy("lang").agg(F.sum("n").alias("total"))
     return LanguageFilter.of(grams.join(totals, "lang").where(F.col("n") >= least_share * F.col("total")).select("lang", "gram").toPandas())
