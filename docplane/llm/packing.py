@@ -30,19 +30,26 @@ class ShardIndex:
     def __init__(self, docs: list[np.ndarray], k1: float = 1.2, b: float = 0.75) -> None:
         self.docs = docs
         lengths = np.array([len(x) for x in docs])
-        keys = np.concatenate(docs).astype(np.int64) * len(docs) + np.repeat(np.arange(len(docs)), lengths)
-        keys, counts = np.unique(keys, return_counts=True)
-        tokens, self.owner = np.divmod(keys, len(docs))
-        self.first = np.searchsorted(tokens, np.arange(tokens[-1] + 2))
+        ids = np.concatenate(docs)
+        shift = len(docs).bit_length()
+        kind = np.uint32 if int(ids.max()).bit_length() + shift <= 32 else np.uint64
+        # one number for each token and its document, so that sorting groups the postings by token
+        keys = (ids.astype(kind) << kind(shift)) | np.repeat(np.arange(len(docs), dtype=kind), lengths)
+        keys.sort()
+        begins = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+        counts, keys = np.diff(np.append(begins, len(keys))), keys[begins]
+        tokens, self.owner = keys >> kind(shift), (keys & kind((1 << shift) - 1)).astype(np.int64)
+        self.first = np.searchsorted(tokens, np.arange(int(tokens[-1]) + 2, dtype=kind))
         spread = np.diff(self.first)
         self.idf = np.log(1 + (len(docs) - spread + 0.5) / (spread + 0.5))
         self.weight = self.idf[tokens] * counts * (k1 + 1) / (counts + k1 * (1 - b + b * lengths[self.owner] / lengths.mean()))
 
     def neighbours(self, doc: int, terms: int) -> np.ndarray:
-        """Documents that share any of the ``terms`` rarest tokens of ``doc``, best match first."""
-        query = np.unique(self.docs[doc])
+        """Documents that share any of the rarest tokens of ``doc`` (at ``terms`` places), best match first."""
+        query = self.docs[doc]
         if len(query) > terms:
-            query = query[np.argpartition(-self.idf[query], terms)[:terms]]
+            query = query[np.argpartition(self.idf[query], -terms)[-terms:]]
+        query = np.unique(query)
         scores = np.zeros(len(self.docs))
         for start, end in zip(self.first[query], self.first[query + 1], strict=True):
             scores[self.owner[start:end]] += self.weight[start:end]

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-import re
+import string
+from array import array
 from functools import cache
 from unicodedata import is_normalized
 
@@ -12,7 +13,8 @@ from tokenizers import Tokenizer
 
 from docplane.llm.text import Memo
 
-WORD = re.compile(r"([^\W\d_]+)([.,;:!?]*)")
+#: Marks that may follow a word. An apostrophe may begin a word's ending, so it is none.
+MARKS = string.punctuation.replace("'", "").encode()
 
 
 def default_vocabulary() -> str:
@@ -39,25 +41,27 @@ class WordTokens:
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.letters = _byte_letters()
-        self.chunks = Memo(self._chunk)
+        self.chunks = Memo(self._chunk, 1_000_000)
         self.marks = Memo(self._whole)
 
-    def _whole(self, chunk: str) -> bytes:
-        return np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
+    def _whole(self, chunk: bytes) -> bytes:
+        return array("I", self.tokenizer.encode(chunk.decode(), add_special_tokens=False).ids).tobytes()
 
-    def _chunk(self, raw: bytes) -> bytes:
-        chunk = raw.decode("utf-8")
-        found = WORD.fullmatch(chunk)
-        if not found or not found[1].isalpha() or found[1] != found[1].lower() or not is_normalized("NFC", chunk):
+    def _chunk(self, chunk: bytes) -> bytes:
+        word = chunk.rstrip(MARKS)
+        if word.isalpha():
+            letters = word.decode()
+        elif (text := word.decode()).isalpha() and text == text.lower() and is_normalized("NFC", chunk.decode()):
+            letters = "".join([self.letters[b] for b in word])
+        else:
             return self._whole(chunk)
-        word = found[1] if found[1].isascii() else "".join(self.letters[b] for b in found[1].encode())
-        ids = np.array([token.id for token in self.tokenizer.model.tokenize(word)], "<u4").tobytes()
-        return ids + self.marks[found[2]] if found[2] else ids
+        ids = array("I", [token.id for token in self.tokenizer.model.tokenize(letters)]).tobytes()
+        return ids if len(word) == len(chunk) else ids + self.marks[chunk[len(word) :]]
 
     def ids(self, text: str | None) -> np.ndarray:
         raw = (text or "").encode("utf-8", "replace")
         if b"<|" in raw:  # special tokens are matched before lower-casing
-            return np.frombuffer(self._whole(raw.decode()), "<u4")
+            return np.frombuffer(self._whole(raw), "<u4")
         return np.frombuffer(b"".join(map(self.chunks.__getitem__, raw.lower().split())), "<u4")
 
 
