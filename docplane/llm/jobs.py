@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docplane.llm import language, packing, quality, sharding
+from docplane.llm import language, near_duplicates, packing, quality, sharding
 from docplane.llm.text import held_out
 from docplane.sources.storage import read_table
 
@@ -42,3 +42,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of 4,096 tokens with similar documents side by side."""
     return packing.pack(read_table(spark, folder, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents whose word 5-grams are at least 0.8 alike."""
+    return near_duplicates.near_duplicates(read_table(spark, folder, "documents"))
