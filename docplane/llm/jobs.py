@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docplane.llm import language, near_duplicates, packing, quality, sharding
+from docplane.llm import decontamination, language, line_dedup, near_duplicates, packing, quality, sentence_dedup, sharding
 from docplane.llm.text import held_out
 from docplane.sources.storage import read_table
 
@@ -47,3 +47,19 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents whose word 5-grams are at least 0.8 alike."""
     return near_duplicates.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove the lines that many sources show on otherwise different documents."""
+    return line_dedup.remove_boilerplate(read_table(spark, folder, "documents"))
+
+
+def documents_without_repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove passages of several sentences that an earlier document, or place, has already."""
+    return sentence_dedup.remove_repeated_spans(read_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """List the benchmark items that each document holds, word for word or rephrased."""
+    docs = read_table(spark, folder, "documents")
+    return decontamination.find_leaks(docs, decontamination.fit_latent(docs, read_table(spark, folder, "benchmark")))
