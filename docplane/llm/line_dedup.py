@@ -47,9 +47,12 @@ def remove_boilerplate(docs: DataFrame, sites: int = 10, site: str = "source") -
     site counts for nothing, and rows with one id lose the same lines. Columns
     of ``docs`` named like the two counts are replaced.
     """
-    longest = F.array_max(F.transform(_split("text"), lambda x: F.struct(F.length(x).alias("length"), _hash(x).alias("line"))))["line"]
-    hashes = F.array_distinct(F.transform(F.filter(_split("text"), lambda x: F.trim(x) != ""), _hash))
-    lines = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", F.col(site).alias("site"), longest.alias("document"), F.explode(hashes).alias("line"))
+    known = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
+    described = F.transform(_split("text"), lambda x: F.struct(F.octet_length(x).alias("size"), _hash(x).alias("line")))
+    lines = known.select("doc_id", F.col(site).alias("site"), described.alias("lines"))
+    # a document's longest line stands for it
+    lines = lines.select("doc_id", "site", F.array_max("lines")["line"].alias("document"), F.explode(F.array_distinct("lines.line")).alias("line"))
+    lines = lines.where(F.col("line") != _hash(F.lit("")))
     lines = stored(lines, "lines")
     marked = lines.join(boilerplate(lines, sites), "line").groupBy("doc_id").agg(F.collect_set("line").alias("_marked"))
     out = docs.drop("n_lines", "n_removed")
