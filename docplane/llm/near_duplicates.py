@@ -78,12 +78,12 @@ def _with_partners(sketches: DataFrame) -> DataFrame:
 def _ordered(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """For each chosen set its size ``n`` and those n-grams that other sets have too, in the global order."""
     sets = docs.select("doc_id", "text").join(chosen, "doc_id").select("set_id", "text").mapInPandas(_listed, "set_id long, n long, items array<long>")
-    # a repeated row gives a set twice
-    sets = stored(sets.groupBy("set_id").agg(F.first("n").alias("n"), F.first("items").alias("items")), "sets")
-    items = sets.select("set_id", "n", F.explode("items").alias("item"))
-    spread = items.groupBy("item").agg(F.count("*").alias("spread")).where("spread > 1")
-    listed = items.join(spread, "item").groupBy("set_id").agg(F.first("n").alias("n"), F.sort_array(F.collect_list(F.struct("spread", "item"))).alias("items"))
-    return stored(listed, "ordered")
+    sets = stored(sets, "sets")
+    items = sets.select("set_id", F.explode("items").alias("item"))
+    spread = items.groupBy("item").agg(F.count("*").cast("int").alias("spread")).where("spread > 1")
+    # a repeated row gives a set twice: its n-grams then count twice in the order, but stand once in the set
+    listed = items.join(spread, "item").groupBy("set_id").agg(F.sort_array(F.collect_set(F.struct("spread", "item"))).alias("items"))
+    return stored(listed.join(sets.select("set_id", "n").distinct(), "set_id").select("set_id", "n", "items"), "ordered")
 
 
 def _links(pairs: DataFrame, ordered: DataFrame) -> DataFrame:
