@@ -15,9 +15,13 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docplane.sources.storage import stored
+
 #: Words in half a passage; passages overlap by half.
 HALF = 16
 
@@ -120,6 +124,7 @@ def fit_latent(docs: DataFrame, benchmark: DataFrame, sample: int = 2000, rank:
     vocabulary = {w: i for i, w in enumerate(sorted({w for x in items["words"] for w in x}))}
     size, n_docs = len(vocabulary), max(1, docs.count())
     part = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) * F.lit(n_docs) < F.lit(sample * (1 << 20))).select("text")
+    part = stored(part, "passages")
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = Counter()
@@ -150,13 +155,14 @@ def fit_latent(docs: DataFrame, benchmark: DataFrame, sample: int = 2000, rank:
             for batch in batches:
                 total += multiplied(_rows([words_of(x) for x in batch["text"]], vocabulary), basis)
             rows = np.flatnonzero(total.any(1))
-            yield pd.DataFrame({"word": rows, "place": [np.arange(total.shape[1])] * len(rows), "value": list(total[rows])})
+            yield pd.DataFrame({"word": rows, "row": list(total[rows])})
 
-        cells = part.mapInPandas(projected, "word long, place array<int>, value array<double>")
-        cells = cells.select("word", F.explode(F.arrays_zip("place", "value")).alias("x")).groupBy("word", "x.place").agg(F.sum("x.value").alias("value")).toPandas()
+        rows = part.mapInPandas(projected, "word long, row array<double>").select("word", array_to_vector("row").alias("row"))
+        rows = rows.groupBy("word").agg(vector_to_array(Summarizer.sum(F.col("row"))).alias("row")).toPandas()
         # every item weighs as much as all sampled passages, so that the space can tell the items apart
         total = multiplied(own, basis) * max(1, known.get(-1, 0))
-        np.add.at(total, (cells["word"].to_numpy(int), cells["place"].to_numpy(int)), cells["value"].to_numpy(float))
+        if len(rows):
+            total[rows["word"].to_numpy(int)] += np.stack(rows["row"])
         basis = np.linalg.qr(total)[0]
     loadings = (idf[:, None] * basis).astype(np.float32)
     parts = [passages(loadings[[vocabulary[w] for w in x]]) for x in items["words"]]
