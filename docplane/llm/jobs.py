@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docplane.llm import decontamination, language, line_dedup, near_duplicates, packing, quality, sentence_dedup, sharding
+from docplane.llm import decontamination, language, line_dedup, near_duplicates, packing, quality, search, sentence_dedup, sharding
 from docplane.llm.text import held_out
 from docplane.sources.storage import read_table
 
@@ -63,3 +63,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """List the benchmark items that each document holds, word for word or rephrased."""
     docs = read_table(spark, folder, "documents")
     return decontamination.find_leaks(docs, decontamination.fit_latent(docs, read_table(spark, folder, "benchmark")))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth document, the ten that BM25 ranks highest for its whole text."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return search.search(docs, docs.where("doc_id % 50 = 0").withColumnRenamed("doc_id", "query_id"))
