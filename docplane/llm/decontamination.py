@@ -155,7 +155,8 @@ def fit_latent(docs: DataFrame, benchmark: DataFrame, sample: int = 2000, rank:
             for batch in batches:
                 total += multiplied(_rows([words_of(x) for x in batch["text"]], vocabulary), basis)
             rows = np.flatnonzero(total.any(1))
-            yield pd.DataFrame({"word": rows, "row": list(total[rows])})
+            if len(rows):
+                yield pd.DataFrame({"word": rows, "row": list(total[rows])})
 
         rows = part.mapInPandas(projected, "word long, row array<double>").select("word", array_to_vector("row").alias("row"))
         rows = rows.groupBy("word").agg(vector_to_array(Summarizer.sum(F.col("row"))).alias("row")).toPandas()
@@ -164,8 +165,13 @@ def fit_latent(docs: DataFrame, benchmark: DataFrame, sample: int = 2000, rank:
         if len(rows):
             total[rows["word"].to_numpy(int)] += np.stack(rows["row"])
         basis = np.linalg.qr(total)[0]
-    loadings = (idf[:, None] * basis).astype(np.float32)
-    parts = [passages(loadings[[vocabulary[w] for w in x]]) for x in items["words"]]
+    # words that a fifth of all passages hold tell nothing apart
+    telling = np.flatnonzero(idf >= np.log(5)) if known.get(-1, 0) > 100 else np.arange(size)
+    loadings, idf = (idf[:, None] * basis).astype(np.float32)[telling], idf[telling]
+    numbers = {old: new for new, old in enumerate(telling.tolist())}
+    vocabulary = {w: numbers[i] for w, i in vocabulary.items() if i in numbers}
+    loadings, idf = np.vstack((loadings, np.zeros_like(loadings, shape=(1, loadings.shape[1])))), np.append(idf, 0)
+    parts = [passages(loadings[[vocabulary.get(w, -1) for w in x]]) for x in items["words"]]
     queries = np.concatenate(parts) if parts else np.zeros((0, loadings.shape[1]), np.float32)
     queries = queries / (np.linalg.norm(queries, axis=1, keepdims=True) + 1e-9)
     owners = np.repeat(np.arange(len(parts)), [len(x) for x in parts])
