@@ -169,7 +169,7 @@ def _token_sql(j: str, mode: str) -> str:
         f"WHEN {t} = 'true' THEN '{true_t}' WHEN {t} = 'false' THEN '{false_t}' WHEN {t} = 'null' THEN '{null_t}' "
         f"WHEN {t} RLIKE '[.eE]' THEN {S.python_double(f'try_cast({t} AS DOUBLE)')} ELSE {t} END"
     )
-    pattern = S.lit(r'("(?:[^"\\]|\\.)*"|[^,:\[\]{}]+|[,:\[\]{}])')
+    pattern = S.lit(r'("[^"\\]*+(?:\\.[^"\\]*+)*+"|[^,:\[\]{}]++|[,:\[\]{}])')
     return f"array_join(transform(regexp_extract_all({j}, {pattern}, 1), {t} -> {one}), '')"
 
 
@@ -295,20 +295,11 @@ def _node_children(n: str, sep: str) -> str:
 
 
 def nesting_depth(docs: DataFrame) -> int:
-    """Deepest container nesting over all documents, from one merged-schema aggregate."""
-    row = docs.agg(F.schema_of_variant_agg(F.col("v")).alias("s")).first()
-    text = row["s"] or ""
-    depth = best = 0
-    quoted = False
-    for ch in text:
-        if ch == "`":
-            quoted = not quoted
-        elif not quoted and ch == "<":
-            depth += 1
-            best = max(best, depth)
-        elif not quoted and ch == ">":
-            depth -= 1
-    return best
+    """Deepest container nesting of any single document, counted from the brackets outside its strings."""
+    brackets = "regexp_replace(regexp_replace(regexp_replace(text, '(?s)\\\\\\\\.', ''), '\"[^\"]*+\"', ''), '[^{}\\\\[\\\\]]++', '')"
+    step = "CASE WHEN b IN ('{', '[') THEN s.now + 1 WHEN b IN ('}', ']') THEN s.now - 1 ELSE s.now END"
+    depth = f"aggregate(split({brackets}, ''), named_struct('now', 0, 'most', 0), (s, b) -> named_struct('now', {step}, 'most', greatest(s.most, {step})), s -> s.most)"
+    return docs.agg(F.max(F.expr(depth))).first()[0] or 0
 
 
 def leaves(docs: DataFrame, max_depth: int | None = None, sep: str = "_") -> DataFrame:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docplane.operators import audit as A
 from docplane.operators import logs as L
 from docplane.operators.profile import null_report as null_report_of
-from docplane.sources.storage import read_table
+from docplane.sources.storage import read_table, stored
 
 TABLES = ["order_docs", "customer_docs", "product_docs", "raw_docs", "run_log_lines", "source_collections", "export_files"]
 
@@ -16,9 +18,9 @@ TABLES = ["order_docs", "customer_docs", "product_docs", "raw_docs", "run_log_li
 def verify_one(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Verification row of one table; an unreadable table gives ``ok`` false."""
     try:
-        df = read_table(spark, folder, name)
-        return A.verify_frame(df, name)
-    except Exception:  # unreadable: reported, not raised
+        row = A.verify_frame(read_table(spark, folder, name), name).collect()
+        return spark.createDataFrame(row, A.VERIFY_SCHEMA)
+    except Exception:  # unreadable, maybe in one damaged file only: reported, not raised
         return A.failed_verification(spark, name)
 
 
@@ -27,11 +29,13 @@ def verify_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def verify_all(spark: SparkSession, folder: str, tables: list[str] | None = None) -> DataFrame:
-    """One verification row per table (the summary is :func:`docplane.operators.audit.verification_summary`)."""
+    """One verification row per table; totals and success rate are logged and stored."""
     parts = [verify_one(spark, folder, t) for t in tables or TABLES]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
+    summary = stored(A.verification_summary(out), "verification-summary")
+    logging.getLogger(__name__).info("verification summary: %s", summary.first().asDict())
     return out
 
 

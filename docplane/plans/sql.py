@@ -47,7 +47,7 @@ FROM o FULL OUTER JOIN customer_docs c ON o.id = c._id
 
 SEMI_ANTI_SQL = """
 SELECT 'semi' AS kind, c._id AS id
-FROM customer_docs c LEFT SEMI JOIN order_docs o ON o.customerId = c._id
+FROM customer_docs c LEFT SEMI JOIN (SELECT DISTINCT customerId FROM order_docs) o ON o.customerId = c._id
 UNION ALL
 SELECT 'anti' AS kind, o._id AS id
 FROM (SELECT _id, customerId FROM order_docs WHERE customerId IS NOT NULL) o
@@ -77,7 +77,7 @@ WITH per AS (
 SELECT c._id AS customer_id, p.n AS n_orders
 FROM customer_docs c JOIN per p ON p.customerId = c._id
 WHERE p.n > (SELECT AVG(n) FROM per)
-  AND EXISTS (SELECT 1 FROM order_docs o WHERE o.customerId = c._id AND o.total > 500)
+  AND EXISTS (SELECT 1 FROM (SELECT DISTINCT customerId FROM order_docs WHERE total > 500) o WHERE o.customerId = c._id)
 """
 
 PREDICATES_SQL = """

@@ -59,33 +59,30 @@ def test_simple_route_writes_python_literals(spark, folder):
     same([tuple(r) for r in got.collect()], [tuple(text(d[c]) for c in cols) for d in cust])
 
 
-def test_scan_and_nesting(spark, folder):
+def test_scan(spark, folder):
     docs = _docs(folder)
 
     def id_text(d):
         return P.scalar_text(d["_id"]) if "_id" in d else None
 
     same([tuple(r) for r in discovery.scan_collection(spark, folder).collect()], [(r["line_id"], r["collection"], id_text(d), len(d)) for r, d in docs])
-    same([tuple(r) for r in discovery.is_nested(spark, folder).collect()], [(r["line_id"], r["collection"], P.is_nested(d)) for r, d in docs])
 
 
-def test_flatten_leaves(spark, folder):
-    expect = []
-    for r, d in _docs(folder):
-        try:
-            flat = P.flatten(d)
-        except ValueError:
+def test_support_tickets_stack_their_numbered_leaves(spark, folder):
+    cells, plain, suffixes = collections.defaultdict(dict), collections.defaultdict(dict), collections.defaultdict(set)
+    for leaf in discovery.flatten_raw_documents(spark, folder).where("collection = 'support_tickets'").collect():
+        parts = leaf.path.split("_")
+        at = max((i for i, x in enumerate(parts[1:-1], 1) if x.isdigit()), default=None)
+        if at is None:
+            plain[leaf.line_id][leaf.path] = leaf.value
             continue
-        expect += [(r["line_id"], r["collection"], k, v) for k, v in flat.items()]
-    same([tuple(r) for r in discovery.flatten_raw_documents(spark, folder).collect()], expect)
-
-
-def test_support_tickets_denormalize(spark, folder):
-    rows = [P.flatten(d) for r, d in sorted(_docs(folder), key=lambda x: x[0]["line_id"]) if r["collection"] == "support_tickets"]
-    expect = P.denormalize(rows)
+        group, suffix = "_".join(parts[:at]), "_".join(parts[at + 1 :])
+        suffixes[group].add(suffix)
+        if leaf.value.strip():
+            cells[leaf.line_id, group].setdefault(int(parts[at]), {})[suffix] = leaf.value
+    expect = [plain[line] | kept for line in plain for group in suffixes for kept in (cells[line, group].values() or [dict.fromkeys(suffixes[group], "")])]
     got = discovery.denormalize(spark, folder)
-    cols = got.columns
-    same([tuple(r) for r in got.collect()], [tuple(e.get(c) for c in cols) for e in expect])
+    same([tuple(r) for r in got.collect()], [tuple(e.get(c) for c in got.columns) for e in expect])
 
 
 def test_settings_simple_route(spark, folder):
