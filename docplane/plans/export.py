@@ -62,12 +62,12 @@ def write_export(spark: SparkSession, table: DataFrame, collection: str, folder:
 def _log_route(log: RunLog, route: Route) -> None:
     if route.sample_size:
         pct = 100.0 * route.nested_count / route.sample_size
-        log.info(f"Collection analysis: {route.nested_count}/{route.sample_size} docs have nested data ({pct:.1f}%)")
+        log.info(f"Sampled {route.sample_size} documents, {pct:.1f}% of them nested")
 
 
 def export_table(spark: SparkSession, collection: str, build, folder: str, log: RunLog) -> Exported:
     """Run one collection's export; a failure is logged and reported, never raised."""
-    log.info(f"Processing collection: {collection}")
+    log.info(f"Export of {collection} begins")
     log.stage_start(collection)
     try:
         table, route = build()
@@ -156,7 +156,7 @@ def export_many(spark: SparkSession, folder: str, names: list[str] | None = None
     out = export_dir(spark)
     if names is None:
         names = [r[0] for r in read_table(spark, folder, "source_collections").select("collection_name").collect()]
-    log.info(f"Found {len(names)} collections to process")
+    log.info(f"The catalog lists {len(names)} collections")
     docs_path, _ = stage_dump_lines(spark, read_table(spark, folder, "raw_docs"))
 
     def build_for(name: str):
