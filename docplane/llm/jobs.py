@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docplane.llm import decontamination, language, line_dedup, near_duplicates, packing, quality, search, sentence_dedup, sharding
+from docplane.llm import decontamination, language, line_dedup, near_duplicates, packing, quality, search, sentence_dedup, sharding, substring_dedup
 from docplane.llm.text import held_out
 from docplane.sources.storage import read_table
 
@@ -69,3 +69,9 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """For every fiftieth document, the ten that BM25 ranks highest for its whole text."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return search.search(docs, docs.where("doc_id % 50 = 0").withColumnRenamed("doc_id", "query_id"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove the 50-byte strings that an earlier document has, and give a digest of what stays."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return substring_dedup.remove_repeated_strings(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
