@@ -24,6 +24,8 @@ from docplane.llm.text import mixed
 SEED = 16
 #: Long texts are read in pieces of so many bytes; anchors do not depend on where pieces end.
 PIECE = 1 << 20
+#: Stretches that a task gathers before it hands them on.
+ROWS = 50_000
 
 
 def _anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -166,6 +168,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
             yield pd.DataFrame({"doc_id": np.repeat(batch["doc_id"].to_numpy(), [len(x) for x in found]), "anchor": np.concatenate([np.empty(0, np.int64), *found])})
 
     def cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = []
         for batch in batches:
             for doc_id, data, anchors in zip(batch["doc_id"], batch["_data"], batch["anchors"], strict=True):
                 if anchors is None:
@@ -173,8 +176,11 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
                 text_id = xxhash.xxh32_intdigest(data) - (1 << 31)
                 for hashes, starts, stops in stretches(data, length):
                     own = np.isin(hashes, anchors)
-                    spans = zip(starts[own].tolist(), stops[own].tolist(), strict=True)
-                    yield pd.DataFrame({"anchor": hashes[own], "doc_id": doc_id, "text_id": text_id, "start": starts[own], "bytes": [data[a:b] for a, b in spans]})
+                    rows += [(h, doc_id, text_id, a, data[a:b]) for h, a, b in zip(hashes[own].tolist(), starts[own].tolist(), stops[own].tolist(), strict=True)]
+                if len(rows) >= ROWS:
+                    yield pd.DataFrame(rows, columns=["anchor", "doc_id", "text_id", "start", "bytes"])
+                    rows = []
+        yield pd.DataFrame(rows, columns=["anchor", "doc_id", "text_id", "start", "bytes"])
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
