@@ -55,6 +55,21 @@ def stretches(data: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarray
         yield hashes[starts], at + starts, at + np.append(starts[1:], len(places)) + length - 1
 
 
+def _sort_directly(starts: np.ndarray, words: np.ndarray, depth: int) -> None:
+    """Sort ``starts`` by the ``depth`` bytes from there on, eight at a time and further only where they tie."""
+    tied, group = np.arange(len(starts)), np.zeros(len(starts), np.int64)
+    for offset in [*range(0, max(depth - 7, 1), 8), max(depth - 8, 0)]:
+        if not len(tied):
+            break
+        word = words[starts[tied] + offset].astype(np.uint64)
+        order = np.lexsort((word, group)) if offset else np.argsort(word)
+        starts[tied], word = starts[tied[order]], word[order]
+        new = np.concatenate(([True], (word[1:] != word[:-1]) | (group[1:] != group[:-1]), [True]))
+        group = np.cumsum(new[:-1])
+        more = ~(new[:-1] & new[1:])
+        tied, group = tied[more], group[more]
+
+
 def suffix_order(data: bytes, depth: int) -> np.ndarray:
     """All suffixes of ``data`` in the order of their first ``depth`` bytes, by two-stage sorting."""
     text, n = np.frombuffer(data, np.uint8), len(data)
@@ -64,8 +79,7 @@ def suffix_order(data: bytes, depth: int) -> np.ndarray:
     rises = np.append(text[change[:-1]] < text[change[:-1] + 1], False)
     smaller = np.repeat(rises, np.diff(change, prepend=-1))
     direct = np.flatnonzero(smaller)
-    offsets = [*range(0, max(depth - 7, 1), 8), max(depth - 8, 0)]
-    direct = direct[np.lexsort([words[direct + o].astype(np.uint64) for o in reversed(offsets)])]
+    _sort_directly(direct, words, depth)
     cuts = np.searchsorted(text[direct], np.arange(257))
 
     induced: list[list[np.ndarray]] = [[] for _ in range(256)]
@@ -132,7 +146,7 @@ def _covered(block: pd.DataFrame, length: int) -> pd.DataFrame:
     held = np.searchsorted(begins, places, "right") - 1
     new = np.flatnonzero((np.diff(places, prepend=-2) != 1) | (np.diff(held, prepend=-1) != 0))
     ends = np.append(new[1:], len(places)) - 1
-    parts = [pd.DataFrame({"code": held[new], "low": places[new] - begins[held[new]], "high": places[ends] - begins[held[new]] + length, "string": None})] if len(new) else []
+    parts = [pd.DataFrame({"code": held[new], "low": places[new] - begins[held[new]], "high": places[ends] - begins[held[new]] + length, "string": b""})] if len(new) else []
     # the anchors at either end of a block may go on in its neighbours
     anchor = block["anchor"].to_numpy()
     edge = np.zeros(len(texts), bool)
@@ -142,10 +156,10 @@ def _covered(block: pd.DataFrame, length: int) -> pd.DataFrame:
         at, own = order[undecided], holder[undecided]
         parts.append(pd.DataFrame({"code": own, "low": at - begins[own], "high": at - begins[own] + length, "string": [xxhash.xxh3_128_digest(data[x : x + length]) for x in at.tolist()]}))
     if not parts:
-        return whole.assign(string=None)
+        return whole.assign(string=b"")
     found = block.assign(code=code)[~later].merge(pd.concat(parts), on="code")
     found = found.assign(stop=found["start"] + found["high"], start=found["start"] + found["low"])
-    return pd.concat([whole.assign(string=None), found[[*columns, "string"]]])
+    return pd.concat([whole.assign(string=b""), found[[*columns, "string"]]])
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -212,8 +226,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     # both joins with the texts are outer ones, so that they can share one shuffle of them
     parts = texts.join(wanted, "doc_id", "left").mapInPandas(cut_out, f"anchor long, doc_id {kind}, text_id int, start long, bytes binary")
     found = parts.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(compared, f"doc_id {kind}, text_id int, start long, stop long, string binary")
-    same = Window.partitionBy("string", F.when(F.col("string").isNull(), F.col("doc_id")))
-    covered = found.withColumn("first", F.min("doc_id").over(same)).where("string IS NULL OR doc_id > first")
+    same = Window.partitionBy("string", F.when(F.octet_length("string") == 0, F.col("doc_id")))
+    covered = found.withColumn("first", F.min("doc_id").over(same)).where("octet_length(string) = 0 OR doc_id > first")
     covers = covered.groupBy("doc_id").agg(F.collect_set(F.struct("text_id", "start", "stop")).alias("_covers"))
     out = docs.join(covers, "doc_id", "left").withColumn("_cut", cut("_data", "_covers"))
     return out.select(*[c for c in docs.columns if c != "_data"], "_cut.kept", F.octet_length("_data").cast("long").alias("n_bytes"), "_cut.n_removed", "_cut.n_spans")
