@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from docplane.llm.text import mixed
 
 #: Bytes that an anchor's hash covers; compared strings must be at least as long.
-SEED = 16
+SEED = 24
 #: Long texts are read in pieces of so many bytes; anchors do not depend on where pieces end.
 PIECE = 1 << 20
 #: Stretches that a task gathers before it hands them on.
@@ -34,7 +34,7 @@ def _anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
     if count < 1:
         return np.empty(0, np.int64), np.empty(0, np.int64)
     low = np.frombuffer(data, np.uint8).astype(np.uint64)
-    for width in (1, 2, 4, 8):
+    for width in (1, 2, 4, 8, 8):
         low = mixed(low[:-width] * np.uint64(0xD6E8FEB86659FD93) + low[width:])
     # the lowest six bits hold how far ahead the lowest hash lies
     low &= ~np.uint64(63)
