@@ -5,7 +5,8 @@ bytes hash lowest, so equal strings meet wherever they stand. Consecutive string
 with one anchor travel together as a stretch of text, and only where two documents
 have the anchor. Stretches are sorted by suffix, block by block: suffixes smaller
 than their successors directly, the others by scanning the buckets of first bytes.
-Neighbours with a long enough common prefix are equal strings.
+Neighbours with a long enough common prefix are equal strings. Of equal texts only
+the first is compared.
 """
 
 from __future__ import annotations
@@ -121,15 +122,24 @@ def equal_strings(data: bytes, starts: np.ndarray, length: int) -> tuple[np.ndar
     return order, np.flatnonzero(new)
 
 
+def whole_text(data: bytes) -> np.ndarray:
+    """The anchor of a whole text; unlike those of strings it is negative."""
+    return np.array([-1 - (xxhash.xxh3_64_intdigest(data) >> 1)])
+
+
 def _covered(block: pd.DataFrame, length: int) -> pd.DataFrame:
     """What of a block's stretches smaller documents have; strings that other blocks may have too come with their digest."""
+    columns = ["doc_id", "text_id", "start", "stop"]
+    copies = block["anchor"] < 0
+    decided, block = block.loc[copies, columns].assign(string=b""), block[~copies]
+    if block.empty:
+        return decided
     ids, document = np.unique(block["doc_id"].to_numpy(), return_inverse=True)
     code, texts = pd.factorize(block["bytes"])
     first = np.full(len(texts), len(ids))
     np.minimum.at(first, code, document)
     later = document > first[code]
-    columns = ["doc_id", "text_id", "start", "stop"]
-    whole = block[later].assign(stop=lambda x: x["start"] + x["bytes"].str.len())[columns]
+    decided = pd.concat([decided, block.loc[later, columns].assign(string=b"")])
 
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     begins = np.cumsum(sizes) - sizes
@@ -156,10 +166,10 @@ def _covered(block: pd.DataFrame, length: int) -> pd.DataFrame:
         at, own = order[undecided], holder[undecided]
         parts.append(pd.DataFrame({"code": own, "low": at - begins[own], "high": at - begins[own] + length, "string": [xxhash.xxh3_128_digest(data[x : x + length]) for x in at.tolist()]}))
     if not parts:
-        return whole.assign(string=b"")
+        return decided
     found = block.assign(code=code)[~later].merge(pd.concat(parts), on="code")
     found = found.assign(stop=found["start"] + found["high"], start=found["start"] + found["low"])
-    return pd.concat([whole.assign(string=b""), found[[*columns, "string"]]])
+    return pd.concat([decided, found[[*columns, "string"]]])
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -178,7 +188,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
 
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [np.unique(np.concatenate([np.empty(0, np.int64), *[x[0] for x in stretches(data, length)]])) for data in batch["_data"]]
+            found = [np.unique(np.concatenate([whole_text(data), *[x[0] for x in stretches(data, length)]])) for data in batch["_data"]]
             yield pd.DataFrame({"doc_id": np.repeat(batch["doc_id"].to_numpy(), [len(x) for x in found]), "anchor": np.concatenate([np.empty(0, np.int64), *found])})
 
     def cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -188,13 +198,16 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
                 if anchors is None:
                     continue
                 text_id = xxhash.xxh32_intdigest(data) - (1 << 31)
-                for hashes, starts, stops in stretches(data, length):
-                    own = np.isin(hashes, anchors)
-                    rows += [(h, doc_id, text_id, a, data[a:b]) for h, a, b in zip(hashes[own].tolist(), starts[own].tolist(), stops[own].tolist(), strict=True)]
+                found = [(np.isin(x[0], anchors), *x) for x in stretches(data, length)]
+                if found and whole_text(data)[0] in anchors and all(x[0].all() for x in found):
+                    rows.append((-1 - len(rows), doc_id, text_id, 0, len(data), b""))
+                    continue
+                for own, hashes, starts, stops in found:
+                    rows += [(h, doc_id, text_id, a, b, data[a:b]) for h, a, b in zip(hashes[own].tolist(), starts[own].tolist(), stops[own].tolist(), strict=True)]
                 if len(rows) >= ROWS:
-                    yield pd.DataFrame(rows, columns=["anchor", "doc_id", "text_id", "start", "bytes"])
+                    yield pd.DataFrame(rows, columns=["anchor", "doc_id", "text_id", "start", "stop", "bytes"])
                     rows = []
-        yield pd.DataFrame(rows, columns=["anchor", "doc_id", "text_id", "start", "bytes"])
+        yield pd.DataFrame(rows, columns=["anchor", "doc_id", "text_id", "start", "stop", "bytes"])
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -221,10 +234,12 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     texts = docs.select("doc_id", "_data")
     everywhere = Window.partitionBy("anchor")
     anchors = texts.where("doc_id IS NOT NULL").mapInPandas(listed, f"doc_id {kind}, anchor long")
-    shared = anchors.withColumn("shared", F.min("doc_id").over(everywhere) < F.max("doc_id").over(everywhere)).where("shared")
+    bounds = anchors.withColumns({"first": F.min("doc_id").over(everywhere), "last": F.max("doc_id").over(everywhere)})
+    # the first of several equal texts stands for all of them
+    shared = bounds.where("first < last AND (anchor >= 0 OR doc_id > first)")
     wanted = shared.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
     # both joins with the texts are outer ones, so that they can share one shuffle of them
-    parts = texts.join(wanted, "doc_id", "left").mapInPandas(cut_out, f"anchor long, doc_id {kind}, text_id int, start long, bytes binary")
+    parts = texts.join(wanted, "doc_id", "left").mapInPandas(cut_out, f"anchor long, doc_id {kind}, text_id int, start long, stop long, bytes binary")
     found = parts.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(compared, f"doc_id {kind}, text_id int, start long, stop long, string binary")
     same = Window.partitionBy("string", F.when(F.octet_length("string") == 0, F.col("doc_id")))
     covered = found.withColumn("first", F.min("doc_id").over(same)).where("octet_length(string) = 0 OR doc_id > first")
