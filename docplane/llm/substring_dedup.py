@@ -26,7 +26,7 @@ SEED = 24
 #: Long texts are read in pieces of so many bytes; anchors do not depend on where pieces end.
 PIECE = 1 << 20
 #: Stretches that a task gathers before it hands them on.
-ROWS = 50_000
+ROWS = 300_000
 
 
 def _anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -127,6 +127,20 @@ def whole_text(data: bytes) -> np.ndarray:
     return np.array([-1 - (xxhash.xxh3_64_intdigest(data) >> 1)])
 
 
+def _settled(rows: list[tuple]) -> pd.DataFrame:
+    """Stretches to compare. Those that a smaller document among ``rows`` has lose their text, and neighbours become one."""
+    found = pd.DataFrame(rows, columns=["anchor", "doc_id", "text_id", "start", "stop", "bytes"])
+    known = (found["anchor"] < 0) | (found["doc_id"] > found.groupby("bytes")["doc_id"].transform("min"))
+    if not known.any():
+        return found
+    gone = found[known]
+    before = gone.shift()
+    joined = (gone["doc_id"] == before["doc_id"]) & (gone["text_id"] == before["text_id"]) & (gone["start"] >= before["start"]) & (gone["start"] <= before["stop"])
+    first = np.flatnonzero(~joined)
+    stops = gone["stop"].to_numpy()[np.append(first[1:], len(gone)) - 1]
+    return pd.concat([found[~known], gone.iloc[first].assign(anchor=-1 - np.arange(len(first)), stop=stops, bytes=b"")])
+
+
 def _covered(block: pd.DataFrame, length: int) -> pd.DataFrame:
     """What of a block's stretches smaller documents have; strings that other blocks may have too come with their digest."""
     columns = ["doc_id", "text_id", "start", "stop"]
@@ -205,9 +219,10 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
                 for own, hashes, starts, stops in found:
                     rows += [(h, doc_id, text_id, a, b, data[a:b]) for h, a, b in zip(hashes[own].tolist(), starts[own].tolist(), stops[own].tolist(), strict=True)]
                 if len(rows) >= ROWS:
-                    yield pd.DataFrame(rows, columns=["anchor", "doc_id", "text_id", "start", "stop", "bytes"])
+                    yield _settled(rows)
                     rows = []
-        yield pd.DataFrame(rows, columns=["anchor", "doc_id", "text_id", "start", "stop", "bytes"])
+        if rows:
+            yield _settled(rows)
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
