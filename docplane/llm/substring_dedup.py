@@ -2,11 +2,11 @@
 
 A string of the compared length is known by an anchor, the place inside it whose
 bytes hash lowest, so equal strings meet wherever they stand. Consecutive strings
-with one anchor travel together as a stretch of text, and only where two documents
-have the anchor. Stretches are sorted by suffix, block by block: suffixes smaller
-than their successors directly, the others by scanning the buckets of first bytes.
-Neighbours with a long enough common prefix are equal strings. Of equal texts only
-the first is compared.
+with one anchor form a stretch of text. Of equal stretches only the first travels,
+and only where other documents have its anchor in unlike ones. Stretches are sorted
+by suffix, block by block: suffixes smaller than their successors directly, the
+others by scanning the buckets of first bytes. Neighbours with a long enough common
+prefix are equal strings.
 """
 
 from __future__ import annotations
@@ -122,23 +122,9 @@ def equal_strings(data: bytes, starts: np.ndarray, length: int) -> tuple[np.ndar
     return order, np.flatnonzero(new)
 
 
-def whole_text(data: bytes) -> np.ndarray:
-    """The anchor of a whole text; unlike those of strings it is negative."""
-    return np.array([-1 - (xxhash.xxh3_64_intdigest(data) >> 1)])
-
-
-def _settled(rows: list[tuple]) -> pd.DataFrame:
-    """Stretches to compare. Those that a smaller document among ``rows`` has lose their text, and neighbours become one."""
-    found = pd.DataFrame(rows, columns=["anchor", "doc_id", "text_id", "start", "stop", "bytes"])
-    known = (found["anchor"] < 0) | (found["doc_id"] > found.groupby("bytes")["doc_id"].transform("min"))
-    if not known.any():
-        return found
-    gone = found[known]
-    before = gone.shift()
-    joined = (gone["doc_id"] == before["doc_id"]) & (gone["text_id"] == before["text_id"]) & (gone["start"] >= before["start"]) & (gone["start"] <= before["stop"])
-    first = np.flatnonzero(~joined)
-    stops = gone["stop"].to_numpy()[np.append(first[1:], len(gone)) - 1]
-    return pd.concat([found[~known], gone.iloc[first].assign(anchor=-1 - np.arange(len(first)), stop=stops, bytes=b"")])
+def digests(data: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A digest of each stretch's text."""
+    return np.array([xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(starts.tolist(), stops.tolist(), strict=True)], np.uint64).view(np.int64)
 
 
 def _covered(block: pd.DataFrame, length: int) -> pd.DataFrame:
@@ -202,27 +188,35 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
 
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [np.unique(np.concatenate([whole_text(data), *[x[0] for x in stretches(data, length)]])) for data in batch["_data"]]
-            yield pd.DataFrame({"doc_id": np.repeat(batch["doc_id"].to_numpy(), [len(x) for x in found]), "anchor": np.concatenate([np.empty(0, np.int64), *found])})
+            ids, rows = [], [np.empty((2, 0), np.int64)]
+            for at, data in enumerate(batch["_data"]):
+                for hashes, starts, stops in stretches(data, length):
+                    found, first = np.unique(digests(data, starts, stops), return_index=True)
+                    ids.append(np.full(len(found), at))
+                    rows.append(np.stack([hashes[first], found]))
+            anchor, digest = np.concatenate(rows, axis=1)
+            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[np.concatenate(ids)] if ids else batch["doc_id"].to_numpy()[:0], "anchor": anchor, "digest": digest})
 
     def cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = ["anchor", "doc_id", "text_id", "start", "stop", "bytes"]
         rows = []
         for batch in batches:
-            for doc_id, data, anchors in zip(batch["doc_id"], batch["_data"], batch["anchors"], strict=True):
-                if anchors is None:
+            for doc_id, data, known, unlike in zip(batch["doc_id"], batch["_data"], batch["known"], batch["unlike"], strict=True):
+                if known is None:
                     continue
                 text_id = xxhash.xxh32_intdigest(data) - (1 << 31)
-                found = [(np.isin(x[0], anchors), *x) for x in stretches(data, length)]
-                if found and whole_text(data)[0] in anchors and all(x[0].all() for x in found):
-                    rows.append((-1 - len(rows), doc_id, text_id, 0, len(data), b""))
-                    continue
-                for own, hashes, starts, stops in found:
+                for hashes, starts, stops in stretches(data, length):
+                    found = digests(data, starts, stops)
+                    # neighbours overlap, so a run of known stretches is one
+                    edges = np.flatnonzero(np.diff(np.isin(found, known), prepend=False, append=False))
+                    rows += [(-1 - len(rows), doc_id, text_id, a, b, b"") for a, b in zip(starts[edges[::2]].tolist(), stops[edges[1::2] - 1].tolist(), strict=True)]
+                    own = np.isin(found, unlike)
                     rows += [(h, doc_id, text_id, a, b, data[a:b]) for h, a, b in zip(hashes[own].tolist(), starts[own].tolist(), stops[own].tolist(), strict=True)]
                 if len(rows) >= ROWS:
-                    yield _settled(rows)
+                    yield pd.DataFrame(rows, columns=columns)
                     rows = []
         if rows:
-            yield _settled(rows)
+            yield pd.DataFrame(rows, columns=columns)
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -247,12 +241,13 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     new = ("kept", "n_bytes", "n_removed", "n_spans")
     docs = docs.select(*[c for c in docs.columns if c not in new], F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("_data"))
     texts = docs.select("doc_id", "_data")
-    everywhere = Window.partitionBy("anchor")
-    anchors = texts.where("doc_id IS NOT NULL").mapInPandas(listed, f"doc_id {kind}, anchor long")
-    bounds = anchors.withColumns({"first": F.min("doc_id").over(everywhere), "last": F.max("doc_id").over(everywhere)})
-    # the first of several equal texts stands for all of them
-    shared = bounds.where("first < last AND (anchor >= 0 OR doc_id > first)")
-    wanted = shared.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    anchors = texts.where("doc_id IS NOT NULL").mapInPandas(listed, f"doc_id {kind}, anchor long, digest long")
+    alike, everywhere = Window.partitionBy("anchor", "digest"), Window.partitionBy("anchor")
+    # the first document with a stretch stands for all that have it, and its text is compared only with unlike ones
+    first = anchors.withColumn("known", F.col("doc_id") > F.min("doc_id").over(alike))
+    differ = [F.min(c).over(everywhere) < F.max(c).over(everywhere) for c in ("doc_id", "digest")]
+    shared = first.withColumn("unlike", ~F.col("known") & differ[0] & differ[1]).where("known OR unlike")
+    wanted = shared.groupBy("doc_id").agg(*[F.collect_set(F.when(F.col(c), F.col("digest"))).alias(c) for c in ("known", "unlike")])
     # both joins with the texts are outer ones, so that they can share one shuffle of them
     parts = texts.join(wanted, "doc_id", "left").mapInPandas(cut_out, f"anchor long, doc_id {kind}, text_id int, start long, stop long, bytes binary")
     found = parts.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(compared, f"doc_id {kind}, text_id int, start long, stop long, string binary")
