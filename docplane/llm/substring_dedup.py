@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from docplane.llm.text import mixed
 
 #: Bytes that an anchor's hash covers; compared strings must be at least as long.
-SEED = 24
+SEED = 20
 #: Long texts are read in pieces of so many bytes; anchors do not depend on where pieces end.
 PIECE = 1 << 20
 #: Stretches that a task gathers before it hands them on.
@@ -35,7 +35,7 @@ def _anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
     if count < 1:
         return np.empty(0, np.int64), np.empty(0, np.int64)
     low = np.frombuffer(data, np.uint8).astype(np.uint64)
-    for width in (1, 2, 4, 8, 8):
+    for width in (1, 2, 4, 8, 4):
         low = mixed(low[:-width] * np.uint64(0xD6E8FEB86659FD93) + low[width:])
     # the lowest six bits hold how far ahead the lowest hash lies
     low &= ~np.uint64(63)
@@ -195,7 +195,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
                     ids.append(np.full(len(found), at))
                     rows.append(np.stack([hashes[first], found]))
             anchor, digest = np.concatenate(rows, axis=1)
-            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[np.concatenate(ids)] if ids else batch["doc_id"].to_numpy()[:0], "anchor": anchor, "digest": digest})
+            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[np.concatenate(ids)] if ids else batch["doc_id"].to_numpy()[:0], "digest": digest, "anchor": anchor})
 
     def cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns = ["anchor", "doc_id", "text_id", "start", "stop", "bytes"]
@@ -241,7 +241,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     new = ("kept", "n_bytes", "n_removed", "n_spans")
     docs = docs.select(*[c for c in docs.columns if c not in new], F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("_data"))
     texts = docs.select("doc_id", "_data")
-    anchors = texts.where("doc_id IS NOT NULL").mapInPandas(listed, f"doc_id {kind}, anchor long, digest long")
+    # anchors end in zero bytes; next to the row that follows they compress
+    anchors = texts.where("doc_id IS NOT NULL").mapInPandas(listed, f"doc_id {kind}, digest long, anchor long")
     alike, everywhere = Window.partitionBy("anchor", "digest"), Window.partitionBy("anchor")
     # the first document with a stretch stands for all that have it, and its text is compared only with unlike ones
     first = anchors.withColumn("known", F.col("doc_id") > F.min("doc_id").over(alike))
