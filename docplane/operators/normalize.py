@@ -12,6 +12,7 @@ length of each object array (which decides which groups exist).
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from docplane.functions import text as S
 from docplane.sources.storage import shared_dir
-from docplane.operators.denormalize import StackGroup, groups_from_columns, name_groups, stack
+from docplane.operators.denormalize import StackGroup, blank_sql, groups_from_columns, name_groups, stack
 from docplane.operators.flatten import dedupe_names, export_simple, group_sizes, is_nested_typed, plan_flatten
 
 
@@ -82,8 +83,6 @@ def kept_elements(df: DataFrame, group: str, sep: str = "_") -> Column:
     An element is kept when some rendered field is non-NULL and not blank, the
     same rule the stacking applies; nothing is exploded.
     """
-    from docplane.operators.denormalize import blank_sql
-
     plan = plan_flatten(df.schema, sep)
     g = next(g for g in plan.groups if g.name == group)
     e = S.fresh("e")
@@ -128,9 +127,6 @@ def normalize_typed(df: DataFrame, route: Route | None = None, order_by: str | N
 
 # ------------------------------------------------------------ raw documents
 
-MAX_PATHS = 20000
-
-
 class CollectionError(Exception):
     """A collection that cannot be exported (the others still can)."""
 
@@ -153,20 +149,14 @@ def path_catalog(flat: DataFrame, order_by: str = "line_id") -> list[str]:
     paths = flat.select(F.col(order_by).alias("o"), F.inline("leaves")).groupBy("path").agg(
         F.min(F.struct(F.col("o"), F.col("ord"))).alias("first")
     )
-    rows = paths.orderBy("first").limit(MAX_PATHS + 1).collect()
-    if len(rows) > MAX_PATHS:
-        raise CollectionError(f"more than {MAX_PATHS} distinct paths; keys look like data")
-    return [r["path"] for r in rows]
+    return [r["path"] for r in paths.orderBy("first").collect()]
 
 
 def top_level_keys(docs: DataFrame, order_by: str = "line_id") -> list[str]:
     """Union of top-level keys in order of first appearance in the document text."""
     keys = docs.select(F.col(order_by).alias("o"), F.posexplode(F.json_object_keys(F.col("text"))).alias("pos", "key"))
     first = keys.groupBy("key").agg(F.min(F.struct("o", "pos")).alias("first"))
-    rows = first.orderBy("first").limit(MAX_PATHS + 1).collect()
-    if len(rows) > MAX_PATHS:
-        raise CollectionError(f"more than {MAX_PATHS} distinct keys")
-    return [r["key"] for r in rows]
+    return [r["key"] for r in first.orderBy("first").collect()]
 
 
 def simple_documents(docs: DataFrame, order_by: str = "line_id", keys: list[str] | None = None) -> DataFrame:
@@ -185,15 +175,81 @@ def simple_documents(docs: DataFrame, order_by: str = "line_id", keys: list[str]
     return staged.select(*[F.expr(f"try_element_at(__r, {S.lit(key)})").alias(key) for key in keys])
 
 
-def denormalize_documents(flat: DataFrame, paths: list[str], lineage: bool = False) -> DataFrame:
-    """Nested route for dump documents: leaves looked up per path, groups stacked into rows."""
-    values = F.map_from_entries(F.transform(F.col("leaves"), lambda x: F.struct(x.getField("path"), x.getField("value"))))
-    staged = flat.select(values.alias("__m"))
-    lookup = {p: F.col("__m").getItem(p) for p in paths}
-    numbered = sorted(_numbered_names(paths), key=paths.index)
-    parents = [(p, lookup[p]) for p in paths if p not in set(numbered)]
-    groups = groups_from_columns(lookup, numbered)
-    return stack(staged, parents, groups, lineage=lineage)
+#: A numbered path: group, index without leading zeros, suffix.
+NUMBERED_PATH = r"(?d)^(.+)_0*([0-9]+)_(.+)$"
+PART = "struct<key struct<group string, digits int, index string>, suffix string, ord array<int>, value string>"
+
+
+def split_leaves(flat: DataFrame, order_by: str = "line_id") -> DataFrame:
+    """``order_by`` and ``parts``: the leaves with their path split into ``key`` (group and index) and ``suffix``.
+
+    A path without a number has an empty group and is its own suffix. Keys sort by
+    group and then by index as a number of any size.
+    """
+    x, pattern = S.fresh("x"), S.lit(NUMBERED_PATH)
+    group, index, suffix = (f"regexp_extract({x}.path, {pattern}, {i})" for i in (1, 2, 3))
+    key = f"named_struct('group', {group}, 'digits', length({index}), 'index', {index})"
+    part = f"named_struct('key', {key}, 'suffix', coalesce(nullif({suffix}, ''), {x}.path), 'ord', {x}.ord, 'value', {x}.value)"
+    return flat.select(F.col(order_by), F.expr(f"transform(leaves, {x} -> {part})").cast(f"array<{PART}>").alias("parts"))
+
+
+def name_catalog(split: DataFrame, order_by: str = "line_id") -> tuple[list[str], dict[str, list[str]]]:
+    """Parent columns, and the suffixes of each group, in order of appearance. Only names reach the driver, no positions."""
+    leaf = split.select(F.col(order_by).alias("o"), F.inline("parts"))
+    names = leaf.groupBy(F.col("key.group").alias("group"), "suffix").agg(
+        F.min(F.struct("o", "ord")).alias("first"), F.min(F.struct("key.digits", "key.index", "o", "ord")).alias("place")
+    )
+    rows = names.collect()
+    parents = [r["suffix"] for r in sorted(rows, key=lambda r: r["first"]) if not r["group"]]
+    starts: dict[str, tuple] = {}
+    for r in rows:
+        starts[r["group"]] = min(r["first"], starts.get(r["group"], r["first"]))
+    groups: dict[str, list[str]] = {}
+    for r in sorted(rows, key=lambda r: (starts[r["group"]], r["group"], r["place"])):
+        if r["group"]:
+            groups.setdefault(r["group"], []).append(r["suffix"])
+    return parents, groups
+
+
+def denormalize_documents(flat: DataFrame, order_by: str = "line_id") -> DataFrame:
+    """Nested route for dump documents: numbered leaves become rows inside their document.
+
+    A document's leaves are sorted by group and index, and each run of one index is
+    a row. An entry of blanks for every group of the collection sorts before them and
+    stays only where the group has no other row. Names become columns, positions do
+    not, so the plan does not grow with the length of arrays.
+    """
+    split = split_leaves(flat, order_by)
+    parents, groups = name_catalog(split, order_by)
+    x = S.fresh("x")
+    own = f"map_from_entries(transform(filter(parts, {x} -> {x}.key.group = ''), {x} -> struct({x}.suffix, {x}.value)))"
+    if not groups:
+        return split.select(F.expr(own).alias("__parent")).select(*[F.col("__parent")[n].alias(n) for n in parents])
+    blanks = [{"key": {"group": g, "digits": 0, "index": ""}, "suffix": n, "ord": [], "value": ""} for g, names in groups.items() for n in names]
+    holders = f"from_json({S.lit(json.dumps(blanks))}, 'array<{PART}>')"
+
+    def rows(parts: str) -> str:
+        i, j, k, y = (S.fresh(c) for c in "ijky")
+        starts = f"filter(sequence(0, size({parts}) - 1), {i} -> {i} = 0 OR get({parts}, {i} - 1).key != get({parts}, {i}).key)"
+
+        def cut(begins: str) -> str:
+            end = f"coalesce(get({begins}, {k} + 1), size({parts})) - 1"
+            # of leaves with one suffix the last stays
+            last = f"filter(sequence({i}, {end}), {j} -> {j} = {end} OR get({parts}, {j} + 1).suffix != get({parts}, {j}).suffix)"
+            values = f"map_from_entries(transform({last}, {j} -> struct(get({parts}, {j}).suffix, get({parts}, {j}).value)))"
+            return f"transform({begins}, ({i}, {k}) -> named_struct('key', get({parts}, {i}).key, 'value', {values}))"
+
+        kept = lambda found: f"filter({found}, ({y}, {k}) -> {y}.key.digits > 0 OR coalesce(get({found}, {k} + 1).key.group != {y}.key.group, true))"
+        return S.let(S.let(starts, cut), kept)
+
+    filled = f"filter(parts, {x} -> {x}.key.group != '' AND NOT {blank_sql(f'{x}.value')})"
+    # both are built before the document is repeated over its rows
+    whole = split.select(F.expr(own).alias("__parent"), F.expr(S.let(f"sort_array(concat({holders}, {filled}))", rows)).alias("__rows"))
+    stacked = whole.select("__parent", F.explode("__rows").alias("__row"))
+    suffixes = list(dict.fromkeys(n for names in groups.values() for n in names))
+    value = {n: F.col("__row.value")[n] for n in suffixes}
+    columns = [(F.coalesce(value[n], F.col("__parent")[n]) if n in value else F.col("__parent")[n]).alias(n) for n in parents]
+    return stacked.select(*columns, *[value[n].alias(n) for n in suffixes if n not in parents])
 
 
 def flattened(docs: DataFrame, order_by: str = "line_id") -> DataFrame:
@@ -227,5 +283,4 @@ def normalize_documents(docs: DataFrame, route: Route | None = None, order_by: s
         raise CollectionError(f"{bad['mixed']} documents hold an object array mixed with other values")
     if bad["deep"]:
         raise CollectionError(f"{bad['deep']} documents nest deeper than the flattening limit")
-    paths = path_catalog(flat, order_by)
-    return denormalize_documents(flat, paths), route
+    return denormalize_documents(flat, order_by), route

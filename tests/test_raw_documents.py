@@ -40,6 +40,33 @@ def test_nested_flags(spark, folder):
     assert {r.line_id: r.nested for r in discovery.is_nested(spark, folder).collect()} == {i: nested for i, (_, nested, _) in enumerate(CASES)}
 
 
+def test_array_elements_become_rows_however_many_there_are(spark, tmp_path):
+    docs = [
+        {"id": 1, "text": "t", "m": [{"text": f"x{i}", "n": i} for i in range(50_000)]},
+        {"id": 2, "text": "u", "m": [{"text": " "}], "line_01_a": "p", "line_1_a": "q", "line_10_a": "r", "line_9_b": "s"},
+        {"id": 3},
+    ]
+    rows = [(i, "c", json.dumps(doc)) for i, doc in enumerate(docs)]
+    spark.createDataFrame(rows, "line_id long, collection string, doc string").write.parquet(f"{tmp_path}/raw_docs.parquet")
+    table = discovery.denormalize(spark, str(tmp_path), "c")
+    assert table.columns == ["id", "text", "n", "a", "b"]
+    found = [tuple(r) for r in table.collect()]
+    assert sorted((r for r in found if r[0] == "1" and r[2]), key=lambda r: int(r[2])) == [("1", f"x{i}", str(i), None, None) for i in range(50_000)]
+    rest = [r for r in found if not (r[0] == "1" and r[2])]
+    assert sorted(rest, key=str) == sorted(
+        [
+            ("1", "t", None, "", ""),
+            ("2", "", "", None, None),
+            ("2", "u", None, "q", None),
+            ("2", "u", None, None, "s"),
+            ("2", "u", None, "r", None),
+            ("3", "", "", None, None),
+            ("3", None, None, "", ""),
+        ],
+        key=str,
+    )
+
+
 def test_a_damaged_file_fails_only_its_own_table(spark, tmp_path):
     for name in ("whole", "damaged"):
         spark.range(2000).selectExpr("id", "uuid() AS text").coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
