@@ -100,9 +100,15 @@ def staged_documents(spark: SparkSession, docs_path: str, collection: str) -> Da
     return staged.withColumn("v", F.parse_json(F.col("text")))
 
 
-def dump_documents(spark: SparkSession, folder: str, collection: str) -> DataFrame:
-    """Parsed document lines of one collection, straight from ``raw_docs``."""
+def dump_documents(spark: SparkSession, folder: str, collection: str, log: RunLog) -> DataFrame:
+    """Parsed document lines of one collection, straight from ``raw_docs``.
+
+    Its other lines go to a quarantine table, whose path the run log names.
+    """
     raw = read_table(spark, folder, "raw_docs").filter(F.col("collection") == collection)
+    path = f"{run_dir(spark, 'quarantine')}/lines"
+    D.quarantine(raw).select("line_id", "collection", "source_file", F.col("doc").alias("line"), "reason").write.parquet(path)
+    log.info(f"Lines of {collection} that are not documents: {path}")
     return D.documents(raw)
 
 
@@ -125,7 +131,7 @@ def normalize_settings_dump(spark: SparkSession, folder: str) -> DataFrame:
     """Export ``app_settings`` from its dump lines through the simple route."""
     log = RunLog()
     out = export_dir(spark)
-    docs = dump_documents(spark, folder, "app_settings")
+    docs = dump_documents(spark, folder, "app_settings", log)
 
     def build():
         route = route_documents(docs)
@@ -142,7 +148,7 @@ def normalize_raw_collection(spark: SparkSession, folder: str, collection: str =
     """Export one dump collection (routing, flattening and denormalization decided by its data)."""
     log = RunLog()
     out = export_dir(spark)
-    docs = dump_documents(spark, folder, collection)
+    docs = dump_documents(spark, folder, collection, log)
     result = export_table(spark, collection, lambda: normalize_documents(docs), out, log)
     log.store(spark, f"{shared_dir(spark)}/docplane-logs")
     if not result.ok:

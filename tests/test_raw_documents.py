@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from docplane.plans import audit, discovery
+from docplane.plans import audit, discovery, export
 
 LONG = 'say "hi" \\ ' * 9000
 
@@ -67,6 +67,16 @@ def test_array_elements_become_rows_however_many_there_are(spark, tmp_path):
     )
 
 
+def test_lines_that_are_no_documents_are_kept_and_logged(spark, tmp_path, caplog):
+    rows = [(1, "app_settings", '{"a": 1}'), (2, "app_settings", '{"a": '), (3, "app_settings", "[1]"), (4, "other", "")]
+    table = spark.createDataFrame(rows, "line_id long, collection string, doc string")
+    table.selectExpr("*", "'f' AS source_file").write.parquet(f"{tmp_path}/raw_docs.parquet")
+    with caplog.at_level("INFO"):
+        assert [tuple(r) for r in export.normalize_settings_dump(spark, str(tmp_path)).collect()] == [("1",)]
+    path = next(m for m in caplog.messages if "not documents" in m).split(": ", 1)[1]
+    assert {(r.line_id, r.line) for r in spark.read.parquet(path).collect()} == {(2, '{"a": '), (3, "[1]")}
+
+
 def test_a_damaged_file_fails_only_its_own_table(spark, tmp_path):
     for name in ("whole", "damaged"):
         spark.range(2000).selectExpr("id", "uuid() AS text").coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
