@@ -265,18 +265,23 @@ def stamp(df: DataFrame, when: Column) -> DataFrame:
     return df.withColumn("generated_at", when)
 
 
-def save_catalog(spark: SparkSession, folder: str, structure: DataFrame, edges: DataFrame, per_table: DataFrame, totals: DataFrame) -> None:
-    """Store the column catalog, edges and summary counts, all stamped with one generation time."""
+def save_catalog(spark: SparkSession, folder: str, structure: DataFrame, edges: DataFrame, candidates: DataFrame) -> None:
+    """Store the column catalog, roles, edges and summary counts, all stamped with one generation time.
+
+    The counts come from the stored edges, so relationships are looked for once.
+    """
     import datetime as _dt
 
     now = _dt.datetime.now()
     when = F.lit(now).cast("timestamp")
     stamp(structure, when).write.mode("overwrite").parquet(f"{folder}/columns")
     stamp(edges, when).write.mode("overwrite").parquet(f"{folder}/edges")
+    stamp(roles(candidates), when).write.mode("overwrite").parquet(f"{folder}/roles")
+    per_table, totals = summary_counts(candidates, spark.read.parquet(f"{folder}/edges"))
     stamp(per_table, when).write.mode("overwrite").parquet(f"{folder}/tables")
     stamp(totals, when).write.mode("overwrite").parquet(f"{folder}/summary")
 
 
 def load_catalog(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Reload a stored catalog without rerunning discovery."""
-    return {name: spark.read.parquet(f"{folder}/{name}") for name in ("columns", "edges", "tables", "summary")}
+    return {name: spark.read.parquet(f"{folder}/{name}") for name in ("columns", "roles", "edges", "tables", "summary")}

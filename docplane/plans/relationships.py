@@ -46,11 +46,11 @@ def detect_relationships(spark: SparkSession, folder: str) -> DataFrame:
     return K.detect_relationships(_tables(spark, folder))
 
 
-def relationship_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Role of each column; the per-table and graph counts are computed alongside."""
-    tables = _tables(spark, folder)
-    cands = K.key_candidates(tables)
-    return K.roles(cands)
+def relationship_summary(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Role of each column; ``store`` also gets the counts per table, and of tables and edges."""
+    store = store or run_dir(spark, "catalog")
+    generate_catalog(spark, _tables(spark, folder), store)
+    return K.load_catalog(spark, store)["roles"].drop("generated_at")
 
 
 def generate_catalog(spark: SparkSession, tables: list[tuple[str, DataFrame]], folder: str) -> DataFrame:
@@ -58,8 +58,7 @@ def generate_catalog(spark: SparkSession, tables: list[tuple[str, DataFrame]], f
     cands = K.key_candidates(tables).cache()
     structure = K.table_structure(tables, cands)
     edges = K.detect_relationships(tables, cands)
-    per_table, totals = K.summary_counts(cands, edges)
-    K.save_catalog(spark, folder, structure, edges, per_table, totals)
+    K.save_catalog(spark, folder, structure, edges, cands)
     cands.unpersist()
     return K.load_catalog(spark, folder)["edges"].drop("generated_at")
 

@@ -1,12 +1,14 @@
 """Log analytics, export status and key discovery on small inputs built here."""
 
 import hashlib
+from collections import Counter
 
 import pytest
 
 from docplane.operators import audit as A
 from docplane.operators import keys as K
 from docplane.operators import logs as L
+from docplane.plans import relationships
 from docplane.streaming import jobs as streaming
 
 # a made-up run log
@@ -98,3 +100,14 @@ def test_relationship_edges(spark):
     roles = {(r.table_name, r.column_name): r.role for r in K.roles(K.key_candidates(tables)).collect()}
     assert roles[("ord", "_id")] == "Primary Key, Reference Field"
     assert roles[("ord", "buyer")] == "Foreign Key" and roles[("nat", "name")] == "Regular Field"
+
+
+def test_the_relationship_job_stores_its_counts(spark, small, scratch_dir):
+    roles = relationships.relationship_summary(spark, small, scratch_dir).collect()
+    stored = K.load_catalog(spark, scratch_dir)
+    edges = [r.relationship_type for r in stored["edges"].collect()]
+    summary = stored["summary"].first()
+    assert (summary.edges, summary.foreign_key_edges, summary.common_field_edges) == (len(edges), edges.count("foreign_key"), edges.count("common_field"))
+    primary = Counter(r.table_name for r in roles if "Primary Key" in r.role)
+    assert {r.table_name: (r.columns, r.primary_keys) for r in stored["tables"].collect()} == {t: (n, primary[t]) for t, n in Counter(r.table_name for r in roles).items()}
+    assert summary.tables == stored["tables"].count()
