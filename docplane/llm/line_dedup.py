@@ -1,8 +1,8 @@
 """Removal of boilerplate: lines that many sites show on otherwise different documents.
 
 Every line hash gets a HyperLogLog sketch of the sites it appears on; sketches
-merge as partial aggregates do. Where the estimate lies near the threshold, the
-sites are counted exactly.
+merge as partial aggregates do. Where the estimate reaches the threshold, or
+nearly, the sites are counted exactly, and copies of one document only once.
 """
 
 from __future__ import annotations
@@ -20,6 +20,12 @@ def _hash(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def _draw(line: Column) -> Column:
+    """A number fixed by the line; the longer a line, the likelier it has the smallest of a document."""
+    uniform = (F.pmod(F.xxhash64(line, F.lit(1)), F.lit(1 << 40)) + 1) / F.lit(float(1 << 40))
+    return -F.log(uniform) / F.octet_length(line)
+
+
 def _split(text: str) -> Column:
     return F.split(F.coalesce(F.col(text), F.lit("")), "\n")
 
@@ -27,16 +33,15 @@ def _split(text: str) -> Column:
 def boilerplate(lines: DataFrame, sites: int) -> DataFrame:
     """The hashes (line) of ``lines`` (line, site, document) that at least ``sites`` sites show.
 
-    ``document`` is alike for copies of one document. A line that comes mostly
-    with one document is that document's content, which was copied, and is none.
+    ``document`` is alike for copies of one document. They count once, at one of
+    their sites: a line that many sites copied with its document is content.
     """
     spread = lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", 10)).alias("sites")).where(F.col("sites") >= sites * (1 - MARGIN))
-    spread = stored(spread, "spread")
-    near = spread.where(F.col("sites") < sites * (1 + MARGIN)).select("line")
-    exact = lines.join(near, "line").select("line", "site").distinct().groupBy("line").agg(F.count("site").alias("n")).where(F.col("n") >= sites)
-    wide = spread.where(F.col("sites") >= sites * (1 + MARGIN)).select("line").union(exact.select("line"))
-    different = F.approx_count_distinct("document") * 2 >= F.count("*")
-    return lines.join(wide, "line").groupBy("line").agg(different.alias("different")).where("different").select("line")
+    spread = stored(spread.select("line"), "spread")
+    # the site is drawn by hash, so that one that copies from all others does not stand for them
+    drawn = F.min(F.struct(F.xxhash64("site", "document").alias("draw"), "site"))["site"]
+    once = lines.where("site IS NOT NULL").join(spread, "line").groupBy("line", "document").agg(drawn.alias("site"))
+    return once.select("line", "site").distinct().groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") >= sites).select("line")
 
 
 def remove_boilerplate(docs: DataFrame, sites: int = 10, site: str = "source") -> DataFrame:
@@ -48,11 +53,16 @@ def remove_boilerplate(docs: DataFrame, sites: int = 10, site: str = "source") -
     of ``docs`` named like the two counts are replaced.
     """
     known = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
-    described = F.transform(_split("text"), lambda x: F.struct(F.octet_length(x).alias("size"), _hash(x).alias("line")))
-    lines = known.select("doc_id", F.col(site).alias("site"), described.alias("lines"))
-    # a document's longest line stands for it
-    lines = lines.select("doc_id", "site", F.array_max("lines")["line"].alias("document"), F.explode(F.array_distinct("lines.line")).alias("line"))
-    lines = lines.where(F.col("line") != _hash(F.lit("")))
+    described = F.transform(F.filter(F.transform(_split("text"), F.trim), lambda x: x != ""), lambda x: F.struct(_draw(x).alias("draw"), _hash(x).alias("line")))
+
+    def with_document(lines: Column) -> Column:
+        """Each line and another that stands for the document: copies draw the same one, different documents mostly their own."""
+        first, second = lines[0]["line"], F.get(lines, F.lit(1))["line"]
+        return F.transform(lines, lambda x: F.struct(x["line"].alias("line"), F.when(x["line"] != first, first).otherwise(second).alias("document")))
+
+    # as the only element of an array, the sorted lines are computed once
+    described = F.flatten(F.transform(F.array(F.array_sort(F.array_distinct(described))), with_document))
+    lines = known.select("doc_id", F.col(site).alias("site"), F.explode(described).alias("x")).select("doc_id", "site", "x.*")
     lines = stored(lines, "lines")
     marked = lines.join(boilerplate(lines, sites), "line").groupBy("doc_id").agg(F.collect_set("line").alias("_marked"))
     out = docs.drop("n_lines", "n_removed")

@@ -59,6 +59,16 @@ def test_boilerplate_goes_and_copied_content_stays(documents):
     assert rows[24].text is None and rows[25].text == "" and rows[0].n_removed == 1
 
 
+def test_a_large_group_of_copies_does_not_shield_a_notice(documents):
+    rng = random.Random(7)
+    notices = ["All rights kept by the owners of this page and of every page linked from it.", "Printed on request."]
+    own = ["\n".join(" ".join(_words(rng, 3)) for _ in range(3)) for _ in range(60)]
+    copied = "\n".join(" ".join(_words(rng, 12)) for _ in range(3))
+    texts = ["\n".join([notices[1], x, notices[0]]) for x in [*own, *[copied] * 200]]
+    rows = line_dedup.remove_boilerplate(documents(texts, source=[f"s{i % 20}" for i in range(260)]), sites=10).collect()
+    assert [r.text for r in sorted(rows, key=lambda r: r.doc_id)] == own + [copied] * 200
+
+
 def test_repeated_spans_go_except_the_first(documents):
     rng = random.Random(3)
     passage = " ".join(" ".join(_words(rng, 9)) + "." for _ in range(6))
