@@ -3,18 +3,19 @@
 Passages are compared in a latent space: a randomised singular value
 decomposition of the TF-IDF matrix of passages. Passages whose cosine with a
 part of an item is high are candidates; the longest common subsequence of words
-and the item's answer then decide.
+and the item's answer then decide. A space of fixed rank tells only so many items
+apart, so a large benchmark is cut into blocks with a space each.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -65,22 +66,18 @@ def _rows(texts: list[list[bytes]], vocabulary: dict[bytes, int]) -> list[np.nda
 
 
 @dataclass
-class LatentIndex:
-    """Word loadings in the latent space, and the items' passages there."""
+class LatentBlock:
+    """Word loadings in the latent space of some items, and their passages there; ``places`` has each word's row, or -1."""
 
-    ids: list
-    texts: list[tuple[tuple[dict[bytes, int], int], ...]]
-    vocabulary: dict[bytes, int]
+    places: np.ndarray
     loadings: np.ndarray
     norms: np.ndarray
     queries: np.ndarray
     owners: np.ndarray
-    closest: float
-    alike: float
 
-    def candidates(self, words: list[bytes]) -> list[tuple[int, int]]:
-        """(item, passage) pairs of a document whose cosine is high enough."""
-        numbers = np.fromiter(map(self.vocabulary.get, words, repeat(-1)), np.int64, len(words))
+    def candidates(self, words: np.ndarray, closest: float) -> list[tuple[int, int]]:
+        """(item, passage) pairs of a document, given as word numbers, whose cosine is high enough."""
+        numbers = self.places[words]
         known = np.flatnonzero(numbers >= 0)
         if not len(known):
             return []
@@ -90,11 +87,28 @@ class LatentIndex:
         sums[half, -1] = np.add.reduceat(self.norms[numbers[known]], begins)
         both = sums[:-1] + sums[1:]
         # no cosine is larger than the part of a passage that lies in the latent space
-        norms = self.closest**2 * both[:, -1] + 1e-9
+        norms = closest**2 * both[:, -1] + 1e-9
         within = np.flatnonzero(np.einsum("ij,ij->i", both[:, :-1], both[:, :-1]) >= norms)
         at, query = np.nonzero(both[within, :-1] @ self.queries.T >= np.sqrt(norms[within])[:, None])
         return sorted({(int(self.owners[q]), int(within[a])) for a, q in zip(at, query, strict=True)})
 
+
+@dataclass
+class LatentIndex:
+    """The benchmark's words and items, and its latent spaces."""
+
+    ids: list
+    texts: list[tuple[tuple[dict[bytes, int], int], ...]]
+    vocabulary: dict[bytes, int]
+    blocks: list[LatentBlock]
+    closest: float
+    alike: float
+
+    def candidates(self, words: list[bytes]) -> list[tuple[int, int]]:
+        """(item, passage) pairs of a document whose cosine is high enough."""
+        numbers = np.fromiter(map(self.vocabulary.get, words, repeat(-1)), np.int64, len(words))
+        return [x for block in self.blocks for x in block.candidates(numbers, self.closest)]
+
     def matches(self, text: str | None) -> list[tuple]:
         """(item_id, similarity) of the items that the text holds."""
         words, best = words_of(text), {}
@@ -107,10 +121,46 @@ class LatentIndex:
         return [(self.ids[i], s) for i, s in best.items()]
 
 
-def fit_latent(docs: DataFrame, benchmark: DataFrame, sample: int = 2000, rank: int = 256, closest: float = 0.3, alike: float = 0.6, seed: int = 0) -> LatentIndex:
-    """Learn the latent space from the benchmark and about ``sample`` documents.
+def passage_counts(docs: DataFrame, vocabulary: dict[bytes, int]) -> tuple[int, np.ndarray]:
+    """The number of different passages in all documents, and for each word how many of them hold it."""
+    size = len(vocabulary)
+    kind = np.uint16 if size < 1 << 16 else np.uint32
+
+    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            hashes, held = [], []
+            for words in filter(None, map(words_of, batch["text"])):
+                numbers = np.fromiter(map(vocabulary.get, words, repeat(-1)), np.int64, len(words))
+                known = np.flatnonzero(numbers >= 0)
+                starts = np.arange(0, max(1, len(words) - HALF), HALF)
+                own, width = numbers[known].astype(kind).tobytes(), np.dtype(kind).itemsize
+                ends = np.searchsorted(known, starts + 2 * HALF) * width
+                held += [own[a:b] for a, b in zip((np.searchsorted(known, starts) * width).tolist(), ends.tolist(), strict=True)]
+                hashes += [xxhash.xxh3_64_intdigest(b" ".join(words[i : i + 2 * HALF])) for i in starts.tolist()]
+            yield pd.DataFrame({"passage": np.array(hashes, np.uint64).view(np.int64), "words": held})
 
-    The decomposition is computed from random projections: Spark multiplies the
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = np.zeros(size + 1, np.int64)
+        for batch in batches:
+            rows = [np.frombuffer(x, kind) for x in batch["words"]]
+            if rows and size:
+                pairs = np.repeat(np.arange(len(rows)), list(map(len, rows))) * size + np.concatenate(rows)
+                seen[:-1] += np.bincount(np.unique(pairs) % size, minlength=size)
+            seen[-1] += len(rows)
+        yield pd.DataFrame({"word": np.flatnonzero(seen), "n": seen[seen > 0]})
+
+    different = docs.select("text").mapInPandas(listed, "passage long, words binary").distinct()
+    counts = np.zeros(size + 1)
+    for word, n in different.mapInPandas(counted, "word long, n long").groupBy("word").agg(F.sum("n")).collect():
+        counts[word] = n
+    return int(counts[-1]), counts[:-1]
+
+
+def fit_latent(docs: DataFrame, benchmark: DataFrame, sample: int = 2000, rank: int = 256, closest: float = 0.3, alike: float = 0.6, seed: int = 0, block: int = 200) -> LatentIndex:
+    """Learn a latent space for each ``block`` items from these and about ``sample`` documents.
+
+    Word frequencies come from the same documents, equal passages counted once. The
+    decompositions are computed from random projections: Spark multiplies the
     sampled passages' TF-IDF matrix with them, part by part, and only sums of a
     fixed size come back. ``benchmark`` (item_id, text and, if there is one, an
     ``answer``) is a stated set of queries and is held in memory; without an
@@ -125,58 +175,57 @@ def fit_latent(docs: DataFrame, benchmark: DataFrame, sample: int = 2000, rank:
     size, n_docs = len(vocabulary), max(1, docs.count())
     part = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) * F.lit(n_docs) < F.lit(sample * (1 << 20))).select("text")
     part = stored(part, "passages")
-
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = Counter()
-        for batch in batches:
-            for row in _rows([words_of(x) for x in batch["text"]], vocabulary):
-                seen.update(np.unique(row).tolist())
-                seen[-1] += 1
-        yield pd.DataFrame({"word": list(seen), "n": list(seen.values())}, dtype="int64")
-
-    known = dict(part.mapInPandas(counted, "word long, n long").groupBy("word").agg(F.sum("n")).collect())
-    spread = np.array([known.get(i, 0) for i in range(size)], float)
-    idf = np.log((known.get(-1, 0) + 2) / (spread + 1))
-    own = _rows(items["words"].tolist(), vocabulary)
-
-    def multiplied(rows: list[np.ndarray], basis: np.ndarray) -> np.ndarray:
-        """Transposed matrix times matrix times ``basis``, for the passages in ``rows``."""
-        out = np.zeros_like(basis)
+    n_passages, spread = passage_counts(part, vocabulary)
+    idf = np.log((n_passages + 2) / (spread + 1))
+
+    texts = [items["words"].tolist()[i : i + block] for i in range(0, len(items), block)]
+    own = [_rows(x, vocabulary) for x in texts]
+    held = [np.unique(np.concatenate(x)) for x in own]
+    places = [np.full(size + 1, -1) for _ in held]
+    for place, words in zip(places, held, strict=True):
+        place[words] = np.arange(len(words))
+
+    def multiplied(rows: list[np.ndarray], number: int, basis: np.ndarray) -> np.ndarray:
+        """Transposed matrix times matrix times ``basis``, for the passages in ``rows`` and the words of a block."""
+        out, weights = np.zeros_like(basis), idf[held[number]]
         for row in rows:
-            weighted = idf[row][:, None]
+            row = places[number][row]
+            row = row[row >= 0]
+            weighted = weights[row][:, None]
             np.add.at(out, row, weighted * (weighted * basis[row]).sum(0))
         return out
 
-    basis = np.linalg.qr(np.random.default_rng(seed).normal(size=(size, min(rank, size))))[0] if size else np.zeros((0, 1))
+    random = np.random.default_rng(seed)
+    bases = [np.linalg.qr(random.normal(size=(len(x), min(rank, len(x)))))[0] for x in held]
     for _ in range(2 if size else 0):
 
-        def projected(batches: Iterator[pd.DataFrame], basis: np.ndarray = basis) -> Iterator[pd.DataFrame]:
-            total = np.zeros_like(basis)
+        def projected(batches: Iterator[pd.DataFrame], bases: list[np.ndarray] = bases) -> Iterator[pd.DataFrame]:
+            totals = [np.zeros_like(x) for x in bases]
             for batch in batches:
-                total += multiplied(_rows([words_of(x) for x in batch["text"]], vocabulary), basis)
-            rows = np.flatnonzero(total.any(1))
-            if len(rows):
-                yield pd.DataFrame({"word": rows, "row": list(total[rows])})
-
-        rows = part.mapInPandas(projected, "word long, row array<double>").select("word", array_to_vector("row").alias("row"))
-        rows = rows.groupBy("word").agg(vector_to_array(Summarizer.sum(F.col("row"))).alias("row")).toPandas()
-        # every item weighs as much as all sampled passages, so that the space can tell the items apart
-        total = multiplied(own, basis) * max(1, known.get(-1, 0))
-        if len(rows):
-            total[rows["word"].to_numpy(int)] += np.stack(rows["row"])
-        basis = np.linalg.qr(total)[0]
-    # words that a fifth of all passages hold tell nothing apart
-    telling = np.flatnonzero(idf >= np.log(5)) if known.get(-1, 0) > 100 else np.arange(size)
-    loadings, idf = (idf[:, None] * basis).astype(np.float32)[telling], idf[telling]
-    numbers = {old: new for new, old in enumerate(telling.tolist())}
-    vocabulary = {w: numbers[i] for w, i in vocabulary.items() if i in numbers}
-    loadings, idf = np.vstack((loadings, np.zeros_like(loadings, shape=(1, loadings.shape[1])))), np.append(idf, 0)
-    parts = [passages(loadings[[vocabulary.get(w, -1) for w in x]]) for x in items["words"]]
-    queries = np.concatenate(parts) if parts else np.zeros((0, loadings.shape[1]), np.float32)
-    queries = queries / (np.linalg.norm(queries, axis=1, keepdims=True) + 1e-9)
-    owners = np.repeat(np.arange(len(parts)), [len(x) for x in parts])
-    texts = [tuple((places_of(x), len(x)) for x in both) for both in zip(items["words"], items["answer_words"], strict=True)]
-    return LatentIndex(items["item_id"].tolist(), texts, vocabulary, loadings, (idf**2).astype(np.float32), queries, owners, closest, alike)
+                rows = _rows([words_of(x) for x in batch["text"]], vocabulary)
+                for i, basis in enumerate(bases):
+                    totals[i] += multiplied(rows, i, basis)
+            for i, total in enumerate(totals):
+                if len(rows := np.flatnonzero(total.any(1))):
+                    yield pd.DataFrame({"block": i, "word": rows, "row": list(total[rows])})
+
+        rows = part.mapInPandas(projected, "block long, word long, row array<double>").select("block", "word", array_to_vector("row").alias("row"))
+        rows = rows.groupBy("block", "word").agg(vector_to_array(Summarizer.sum(F.col("row"))).alias("row")).toPandas()
+        # every item weighs about as much as all sampled passages, so that the space can tell the items apart
+        totals = [multiplied(x, i, bases[i]) * max(1, n_passages) for i, x in enumerate(own)]
+        for i, found in rows.groupby("block"):
+            totals[i][found["word"].to_numpy(int)] += np.stack(found["row"])
+        bases = [np.linalg.qr(x)[0] for x in totals]
+    blocks = []
+    for i, (words, basis) in enumerate(zip(held, bases, strict=True)):
+        loadings = (idf[words][:, None] * basis).astype(np.float32)
+        parts = [passages(loadings[places[i][[vocabulary[w] for w in x]]]) for x in texts[i]]
+        queries = np.concatenate(parts)
+        queries = queries / (np.linalg.norm(queries, axis=1, keepdims=True) + 1e-9)
+        owners = i * block + np.repeat(np.arange(len(parts)), [len(x) for x in parts])
+        blocks.append(LatentBlock(places[i], loadings, (idf[words] ** 2).astype(np.float32), queries, owners))
+    described = [tuple((places_of(x), len(x)) for x in both) for both in zip(items["words"], items["answer_words"], strict=True)]
+    return LatentIndex(items["item_id"].tolist(), described, vocabulary, blocks, closest, alike)
 
 
 def find_leaks(docs: DataFrame, index: LatentIndex) -> DataFrame:

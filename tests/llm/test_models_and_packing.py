@@ -83,5 +83,16 @@ def test_leaks_are_found_also_when_rephrased(spark, documents):
     assert sorted(r.doc_id for r in decontamination.without_leaks(documents(texts), index).collect()) == [2, 3, 4]
 
 
+def test_copies_of_a_large_benchmark_are_found(spark, documents):
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(3000)]
+    text = lambda n: [words[min(2999, int(rng.paretovariate(0.4)))] for _ in range(n)]
+    items = [text(40) for _ in range(3000)]
+    texts = [" ".join(text(50) + items[i] + text(50)) for i in range(0, 3000, 10)]
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    found = decontamination.find_leaks(documents(texts), decontamination.fit_latent(documents(texts), benchmark)).collect()
+    assert {(i, 10 * i) for i in range(300)} <= {(r.doc_id, r.item_id) for r in found}
+
+
 def test_vocabulary_comes_from_the_environment():
     assert os.path.exists(default_vocabulary())
