@@ -159,7 +159,7 @@ def passage_counts(docs: DataFrame, vocabulary: dict[bytes, int]) -> tuple[int,
 def fit_latent(docs: DataFrame, benchmark: DataFrame, sample: int = 2000, rank: int = 256, closest: float = 0.3, alike: float = 0.6, seed: int = 0, block: int = 200) -> LatentIndex:
     """Learn a latent space for each ``block`` items from these and about ``sample`` documents.
 
-    Word frequencies come from the same documents, equal passages counted once. The
+    Word frequencies come from all documents, equal passages counted once. The
     decompositions are computed from random projections: Spark multiplies the
     sampled passages' TF-IDF matrix with them, part by part, and only sums of a
     fixed size come back. ``benchmark`` (item_id, text and, if there is one, an
@@ -173,10 +173,11 @@ def fit_latent(docs: DataFrame, benchmark: DataFrame, sample: int = 2000, rank:
     items["answer_words"] = [words_of(a) or w[-max(4, len(w) // 4) :] for a, w in zip(answers, items["words"], strict=True)]
     vocabulary = {w: i for i, w in enumerate(sorted({w for x in items["words"] for w in x}))}
     size, n_docs = len(vocabulary), max(1, docs.count())
+    n_passages, spread = passage_counts(docs, vocabulary)
+    # never near zero: an item may consist of words that most passages hold
+    idf = np.log(1 + (n_passages + 1) / (spread + 1))
     part = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) * F.lit(n_docs) < F.lit(sample * (1 << 20))).select("text")
     part = stored(part, "passages")
-    n_passages, spread = passage_counts(part, vocabulary)
-    idf = np.log((n_passages + 2) / (spread + 1))
 
     texts = [items["words"].tolist()[i : i + block] for i in range(0, len(items), block)]
     own = [_rows(x, vocabulary) for x in texts]
@@ -212,7 +213,7 @@ def fit_latent(docs: DataFrame, benchmark: DataFrame, sample: int = 2000, rank:
         rows = part.mapInPandas(projected, "block long, word long, row array<double>").select("block", "word", array_to_vector("row").alias("row"))
         rows = rows.groupBy("block", "word").agg(vector_to_array(Summarizer.sum(F.col("row"))).alias("row")).toPandas()
         # every item weighs about as much as all sampled passages, so that the space can tell the items apart
-        totals = [multiplied(x, i, bases[i]) * max(1, n_passages) for i, x in enumerate(own)]
+        totals = [multiplied(x, i, bases[i]) * max(1, n_passages * min(1, sample / n_docs)) for i, x in enumerate(own)]
         for i, found in rows.groupby("block"):
             totals[i][found["word"].to_numpy(int)] += np.stack(found["row"])
         bases = [np.linalg.qr(x)[0] for x in totals]

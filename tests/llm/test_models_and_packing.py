@@ -94,5 +94,14 @@ def test_copies_of_a_large_benchmark_are_found(spark, documents):
     assert {(i, 10 * i) for i in range(300)} <= {(r.doc_id, r.item_id) for r in found}
 
 
+def test_a_leak_in_most_passages_is_found(spark, documents):
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choices("abcdefgh", k=5))
+    item = " ".join(word() for _ in range(30))
+    texts = [item] * 300 + [" ".join(word() for _ in range(60)) for _ in range(50)]
+    index = decontamination.fit_latent(documents(texts), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert sorted(r.doc_id for r in decontamination.find_leaks(documents(texts), index).collect()) == list(range(300))
+
+
 def test_vocabulary_comes_from_the_environment():
     assert os.path.exists(default_vocabulary())
