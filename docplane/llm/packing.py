@@ -2,7 +2,7 @@
 
 The documents are dealt into shards of bounded size, each with its own inverted
 index. A sequence starts with a seed document; the index returns the unused
-documents that match its rarest tokens best (BM25), and these fill the sequence
+documents that match its whole text best (BM25), and these fill the sequence
 in that order. The one that no longer fits is cut, and its rest is the seed of
 the next sequence. So only a shard's end can be short, and that is cut into
 sequences whose lengths are powers of two, which need no padding.
@@ -41,23 +41,30 @@ class ShardIndex:
         tokens, self.owner = keys >> kind(shift), (keys & kind((1 << shift) - 1)).astype(np.int64)
         self.first = np.searchsorted(tokens, np.arange(int(tokens[-1]) + 2, dtype=kind))
         spread = np.diff(self.first)
-        self.idf = np.log(1 + (len(docs) - spread + 0.5) / (spread + 0.5))
-        self.weight = self.idf[tokens] * counts * (k1 + 1) / (counts + k1 * (1 - b + b * lengths[self.owner] / lengths.mean()))
-
-    def neighbours(self, doc: int, terms: int) -> np.ndarray:
-        """Documents that share any of the rarest tokens of ``doc`` (at ``terms`` places), best match first."""
-        query = self.docs[doc]
-        if len(query) > terms:
-            query = query[np.argpartition(self.idf[query], -terms)[-terms:]]
-        query = np.unique(query)
-        scores = np.zeros(len(self.docs))
-        for start, end in zip(self.first[query], self.first[query + 1], strict=True):
+        idf = np.log(1 + (len(docs) - spread + 0.5) / (spread + 0.5))
+        self.weight = idf[tokens] * counts * (k1 + 1) / (counts + k1 * (1 - b + b * lengths[self.owner] / lengths.mean()))
+
+        # tokens of many documents have a row with a weight for each document, which is faster to add up
+        frequent = np.flatnonzero(spread * 8 > len(docs))
+        self.row = np.full(len(spread), -1)
+        self.row[frequent] = np.arange(len(frequent))
+        self.rows = np.zeros((len(frequent), len(docs)), np.float32)
+        for row, start, end in zip(self.rows, self.first[frequent], self.first[frequent + 1], strict=True):
+            row[self.owner[start:end]] = self.weight[start:end]
+
+    def neighbours(self, doc: int, unused: np.ndarray) -> np.ndarray:
+        """The ``unused`` documents that share any token of ``doc``, best match for its whole text first."""
+        query = np.unique(self.docs[doc])
+        rows = self.row[query]
+        scores = self.rows[rows[rows >= 0]].sum(0)
+        query = query[rows < 0]
+        for start, end in zip(self.first[query].tolist(), self.first[query + 1].tolist(), strict=True):
             scores[self.owner[start:end]] += self.weight[start:end]
-        found = np.flatnonzero(scores)
+        found = np.flatnonzero((scores > 0) & unused)
         return found[np.argsort(-scores[found], kind="stable")]
 
 
-def neighbour_order(docs: list[np.ndarray], window: int, terms: int) -> list[int]:
+def neighbour_order(docs: list[np.ndarray], window: int) -> list[int]:
     """The order in which documents fill windows: each seed, then its unused neighbours."""
     index = ShardIndex(docs)
     unused, order, free = np.ones(len(docs), bool), [], 0
@@ -77,8 +84,7 @@ def neighbour_order(docs: list[np.ndarray], window: int, terms: int) -> list[int
             free %= window
             if not free:
                 break
-            near = index.neighbours(order[-1], terms)
-            for other in near[unused[near]]:
+            for other in index.neighbours(order[-1], unused):
                 take(int(other))
                 if free <= 0:
                     break
@@ -102,7 +108,7 @@ def cut_into_windows(lengths: np.ndarray, window: int) -> tuple[np.ndarray, ...]
     return doc, starts - begins[doc], sizes, sequence, starts - sequences[sequence]
 
 
-def pack(docs: DataFrame, vocabulary: str | None = None, window: int = 4096, end: int = 2, shard_tokens: int = 4_000_000, terms: int = 32) -> DataFrame:
+def pack(docs: DataFrame, vocabulary: str | None = None, window: int = 4096, end: int = 2, shard_tokens: int = 4_000_000) -> DataFrame:
     """Pieces of all documents (doc_id, text), packed into sequences of ``window`` tokens.
 
     Each document is its token ids and then ``end``; a null text has no ids of
@@ -119,7 +125,7 @@ def pack(docs: DataFrame, vocabulary: str | None = None, window: int = 4096, end
 
         def shard() -> pd.DataFrame:
             nonlocal number
-            order = neighbour_order(own, window, terms)
+            order = neighbour_order(own, window)
             doc, start, length, sequence, offset = cut_into_windows(np.array([len(own[i]) for i in order]), window)
             doc = np.array(order)[doc]
             crc = [zlib.crc32(own[d][s : s + n].tobytes()) for d, s, n in zip(doc, start, length, strict=True)]

@@ -48,6 +48,13 @@ def test_packing_places_every_token_once(documents):
             assert own[start].tolist() == [0, *np.cumsum(own["length"])[:-1]] and own["length"].sum() == total[k]
 
 
+def test_the_whole_text_finds_the_next_document():
+    rare, shared = [900] * 40, list(range(100, 160))
+    others = [[*range(200 + 20 * i, 220 + 20 * i), *shared[i : i + 2]] for i in range(20)]
+    docs = [np.array(x, np.uint32) for x in [rare + shared, [900, *range(700, 710)], *others, shared]]
+    assert packing.neighbour_order(docs, 4096)[:2] == [0, len(docs) - 1]
+
+
 def test_a_new_shard_only_takes_rows(spark):
     rows = sharding.assign_shards(spark.range(4000).withColumnRenamed("id", "doc_id"), [1, 1, 2]).collect()
     assert all(r.grown_shard in (r.shard, 3) for r in rows)
