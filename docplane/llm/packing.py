@@ -1,7 +1,9 @@
 """Packing documents into training sequences, similar documents side by side.
 
-The documents are dealt into shards of bounded size, each with its own inverted
-index. A sequence starts with a seed document; the index returns the unused
+The documents are sorted by MinHashes of their tokens, rare ones first, and this
+order is cut into shards of bounded size, each with its own inverted index. So
+similar documents of the whole table mostly share a shard, and a large group of
+them is split. A sequence starts with a seed document; the index returns the unused
 documents that match its whole text best (BM25), and these fill the sequence
 in that order. The one that no longer fits is cut, and its rest is the seed of
 the next sequence. So only a shard's end can be short, and that is cut into
@@ -17,9 +19,11 @@ import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docplane.llm.tokens import default_vocabulary, word_tokens
+from docplane.sources.storage import stored
 
 PIECES = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
@@ -108,19 +112,72 @@ def cut_into_windows(lengths: np.ndarray, window: int) -> tuple[np.ndarray, ...]
     return doc, starts - begins[doc], sizes, sequence, starts - sequences[sequence]
 
 
+def token_counts(docs: DataFrame) -> tuple[np.ndarray, int]:
+    """For each token the number of documents (ids) that hold it, and the number of all tokens."""
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen, total = np.zeros(0, np.int64), 0
+        for batch in batches:
+            for raw in batch["ids"]:
+                ids = np.unique(np.frombuffer(raw, "<u4"))
+                if ids[-1] >= len(seen):
+                    seen = np.append(seen, np.zeros(int(ids[-1]) + 1, np.int64))
+                seen[ids] += 1
+                total += len(raw) // 4
+        held = np.flatnonzero(seen)
+        yield pd.DataFrame({"token": np.append(held, -1), "n": np.append(seen[held], total)})
+
+    found = dict(docs.select("ids").mapInPandas(counted, "token long, n long").groupBy("token").agg(F.sum("n")).collect())
+    total = found.pop(-1, 0)
+    spread = np.zeros(max(found, default=0) + 1)
+    spread[list(found)] = list(found.values())
+    return spread, total
+
+
+def draws(spread: np.ndarray, hashes: int = 4) -> np.ndarray:
+    """For each hash and token a number; a document's MinHash is its token with the smallest.
+
+    Rare tokens mostly have smaller ones. Tokens of a single document join nothing and come last.
+    """
+    rarity = np.log((spread.max() + 1) / np.maximum(spread, 1)) ** 2
+    numbers = np.random.default_rng(0).exponential(size=(len(spread), hashes)).T / (rarity + 1e-9)
+    return np.where(spread > 1, numbers, np.inf)
+
+
 def pack(docs: DataFrame, vocabulary: str | None = None, window: int = 4096, end: int = 2, shard_tokens: int = 4_000_000) -> DataFrame:
     """Pieces of all documents (doc_id, text), packed into sequences of ``window`` tokens.
 
     Each document is its token ids and then ``end``; a null text has no ids of
     its own. Every id lies in exactly one piece: ``length`` ids from ``start`` on
     lie in sequence ``sequence_id`` from ``offset`` on. Repeated documents are
-    packed as often as they come. A partition's documents form shards of about
-    ``shard_tokens`` in the order they are read, so no shuffle is needed.
+    packed as often as they come. Shards have about ``shard_tokens`` at most.
     """
     path = vocabulary or default_vocabulary()
 
+    @F.pandas_udf("binary")
+    def tokenized(texts: pd.Series) -> pd.Series:
+        tokens = word_tokens(path)
+        return pd.Series([np.append(tokens.ids(x), np.uint32(end)).astype("<u4").tobytes() for x in texts], dtype=object)
+
+    tokens = stored(docs.select("doc_id", tokenized("text").alias("ids")), "tokens")
+    spread, total = token_counts(tokens)
+    numbers = draws(spread)
+
+    @F.pandas_udf("binary")
+    def min_hashes(texts: pd.Series) -> pd.Series:
+        out = []
+        for raw in texts:
+            ids = np.frombuffer(raw, "<u4")
+            out.append(ids[numbers[:, ids].argmin(1)].astype(">u4").tobytes())
+        return pd.Series(out, dtype=object)
+
+    # equal MinHashes are told apart by a hash, so that a large group spreads over several partitions
+    keyed = tokens.select("doc_id", "ids", min_hashes("ids").alias("like"), F.xxhash64("doc_id", "ids").alias("tie"))
+    # a quarter more partitions than full shards: most partitions then are one shard
+    dealt = keyed.repartitionByRange(max(1, -(-total * 5 // (4 * shard_tokens))), "like", "tie").sortWithinPartitions("like", "tie")
+
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens, number = word_tokens(path), TaskContext.get().partitionId() << 33
+        number = TaskContext.get().partitionId() << 33
         ids, own, size = [], [], 0
 
         def shard() -> pd.DataFrame:
@@ -134,9 +191,9 @@ def pack(docs: DataFrame, vocabulary: str | None = None, window: int = 4096, end
             return out
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"], strict=True):
+            for doc_id, raw in zip(batch["doc_id"].astype(object), batch["ids"], strict=True):
                 ids.append(None if pd.isna(doc_id) else doc_id)
-                own.append(np.append(tokens.ids(text), np.uint32(end)).astype("<u4"))
+                own.append(np.frombuffer(raw, "<u4"))
                 size += len(own[-1])
                 if size >= shard_tokens:
                     yield shard()
@@ -145,4 +202,4 @@ def pack(docs: DataFrame, vocabulary: str | None = None, window: int = 4096, end
             yield shard()
 
     schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType), *T.StructType.fromDDL(PIECES)])
-    return docs.select("doc_id", "text").mapInPandas(packed, schema)
+    return dealt.select("doc_id", "ids").mapInPandas(packed, schema)

@@ -55,6 +55,16 @@ def test_the_whole_text_finds_the_next_document():
     assert packing.neighbour_order(docs, 4096)[:2] == [0, len(docs) - 1]
 
 
+def test_similar_documents_from_all_partitions_share_a_shard(documents):
+    rng = random.Random(10)
+    topics = [["".join(rng.choices("abcdefgh", k=6)) for _ in range(60)] for _ in range(60)]
+    texts = [" ".join(rng.sample(topics[i % 60], 50)) for i in range(240)]
+    rows = packing.pack(documents(texts).repartition(4), window=512, shard_tokens=8000).toPandas()
+    shared = rows.groupby("sequence_id")["doc_id"].agg(lambda x: len(set(x)) - len({i % 60 for i in x}))
+    # three of each topic's four documents can follow one of their own
+    assert shared.sum() > 60
+
+
 def test_a_new_shard_only_takes_rows(spark):
     rows = sharding.assign_shards(spark.range(4000).withColumnRenamed("id", "doc_id"), [1, 1, 2]).collect()
     assert all(r.grown_shard in (r.shard, 3) for r in rows)
