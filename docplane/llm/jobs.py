@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docplane.llm import decontamination, language, line_dedup, near_duplicates, packing, quality, search, sentence_dedup, sharding, substring_dedup
+from docplane.llm import decontamination, language, line_dedup, near_duplicates, packing, quality, search, sentence_dedup, sharding, substring_dedup, token_alignment
 from docplane.llm.text import held_out
 from docplane.sources.storage import read_table
 
@@ -75,3 +75,9 @@ def documents_without_repeated_strings(spark: SparkSession, folder: str) -> Data
     """Remove the 50-byte strings that an earlier document has, and give a digest of what stays."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return substring_dedup.remove_repeated_strings(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Align the tokens of a byte-level and a sentence-piece vocabulary over all documents, with a digest of the groups."""
+    aligned = token_alignment.align_tokens(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return aligned.select("doc_id", *token_alignment.FIGURES, F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"))
