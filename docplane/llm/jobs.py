@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docplane.llm import decontamination, language, line_dedup, near_duplicates, packing, quality, search, sentence_dedup, sharding, substring_dedup, token_alignment
+from docplane.llm import decontamination, language, line_dedup, near_duplicates, packing, quality, quality_rules, search, sentence_dedup, sharding, substring_dedup, token_alignment
 from docplane.llm.text import held_out
 from docplane.sources.storage import read_table
 
@@ -81,3 +81,8 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Align the tokens of a byte-level and a sentence-piece vocabulary over all documents, with a digest of the groups."""
     aligned = token_alignment.align_tokens(read_table(spark, folder, "documents").select("doc_id", "text"))
     return aligned.select("doc_id", *token_alignment.FIGURES, F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"))
+
+
+def rule_checked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Count words, symbols and repetition in every document, and say which ones the quality rules keep."""
+    return quality_rules.apply_rules(read_table(spark, folder, "documents").select("doc_id", "text"), counts=quality_rules.COUNTS).drop("text")
