@@ -20,12 +20,14 @@ from __future__ import annotations
 
 import os
 import re
+import string
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,8 +40,8 @@ from docplane.sources.storage import stored
 
 #: Spaces at which a text must not be cut: both tokenizers can join white space around them.
 JOINED = re.compile(r"\s \s|  | \Z")
-#: Longer chunks are rarely seen again and not remembered.
-LONGEST_CHUNK = 64
+#: Marks that may follow a word. An apostrophe may begin a word's ending, so it is none.
+MARKS = string.punctuation.replace("'", "")
 FIGURES = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
 
@@ -56,7 +58,13 @@ class TwoTokenizers:
         self.bytes_a = [special.get(i) or bytes(byte[c] for c in entries.get(i, "")) for i in range(max(entries) + 1)]
         self.bytes_b = [self._piece(x) for x in map(self.b.id_to_piece, range(self.b.get_piece_size()))]
         self.sizes_a, self.sizes_b = (np.array([*map(len, x)]) for x in (self.bytes_a, self.bytes_b))
-        self.chunks = Memo(self._chunk)
+        self.kind = np.dtype("u2" if max(len(self.bytes_a), len(self.bytes_b)) <= 1 << 16 else "u4")
+        self.model = self.a.model
+        self.letters = byte_letters()
+        self.marks = Memo(lambda marks: self.a.encode(marks, add_special_tokens=False).ids)
+        # two tables of bytes rather than one of pairs, which Python's garbage collector would look through
+        self.known_a: dict[str, bytes | None] = {}
+        self.known_b: dict[str, bytes | None] = {}
         #: Each id as text, with the mark that follows it: within a group, or at the end of its part.
         self.words = [f"{i}{mark}" for sizes, marks in ((self.sizes_a, ",|"), (self.sizes_b, ",;")) for i in range(len(sizes)) for mark in marks]
 
@@ -65,22 +73,31 @@ class TwoTokenizers:
         byte = re.fullmatch("<0x([0-9A-F]{2})>", piece)
         return bytes.fromhex(byte[1]) if byte else piece.replace("▁", " ").encode()
 
-    def _chunk(self, chunk: str) -> tuple[bytes, bytes] | None:
-        """Both ids as 32-bit numbers; none where the tokens don't give the text back."""
-        whole = f" {chunk}".encode("utf-8", "replace")
-        a = self.a.encode(whole.decode(), add_special_tokens=False).ids
-        b = self.b.encode(whole.decode()[1:])
-        if b"".join([self.bytes_a[i] for i in a]) != whole or b"".join([self.bytes_b[i] for i in b]) != whole:
-            return None
-        return np.array(a, "<u4").tobytes(), np.array(b, "<u4").tobytes()
-
-    def ids(self, text: str | None) -> tuple[bytes, bytes]:
-        """Both ids of a text; none for a text without tokens or with tokens that don't give it back."""
-        if not text:
-            return b"", b""
-        chunks = [text] if JOINED.search(f" {text}") else text.split(" ")
-        found = [self.chunks[x] if len(x) <= LONGEST_CHUNK else self._chunk(x) for x in chunks]
-        return (b"", b"") if None in found else tuple(map(b"".join, zip(*found, strict=True)))
+    def _ids_a(self, chunk: str) -> list[int]:
+        """Ids of a space and ``chunk``. Words of letters, by far the most frequent, skip the tokenizer's splitter."""
+        word = chunk.rstrip(MARKS)
+        if not word.isalpha():
+            return self.a.encode(f" {chunk}", add_special_tokens=False).ids
+        ids = [x.id for x in self.model.tokenize("".join([self.letters[x] for x in f" {word}".encode()]))]
+        return ids if len(word) == len(chunk) else ids + self.marks[chunk[len(word) :]]
+
+    def _learn(self, chunks: list[str]) -> None:
+        """Remember both ids of each chunk; none where the tokens don't give it back."""
+        code = self.kind.char
+        for chunk, b in zip(chunks, self.b.encode(chunks, num_threads=1), strict=True):
+            a, whole = self._ids_a(chunk), f" {chunk}".encode()
+            same = b"".join([self.bytes_a[i] for i in a]) == whole == b"".join([self.bytes_b[i] for i in b])
+            self.known_a[chunk], self.known_b[chunk] = (array(code, a).tobytes(), array(code, b).tobytes()) if same else (None, None)
+
+    def ids(self, texts: list[str | None], limit: int = 400_000) -> tuple[list[bytes], list[bytes]]:
+        """Both ids of each text; none for a text without tokens or with tokens that don't give it back."""
+        cut = [[] if not x else [x] if JOINED.search(f" {x}") else x.split(" ") for x in texts]
+        if len(self.known_a) > limit:
+            self.known_a.clear()
+            self.known_b.clear()
+        self._learn([*set().union(*cut).difference(self.known_a)])
+        found = [[[known[x] for x in chunks] for chunks in cut] for known in (self.known_a, self.known_b)]
+        return tuple([b"" if None in x else b"".join(x) for x in side] for side in found)
 
 
 @cache
@@ -121,8 +138,9 @@ class Aligned:
     """The links and groups of some documents laid end to end."""
 
     def __init__(self, tokenizers: TwoTokenizers, a: list[bytes], b: list[bytes]) -> None:
-        self.a, self.b = (np.frombuffer(b"".join(x), "<u4").astype(np.int64) for x in (a, b))
-        self.until_a, self.until_b = (np.cumsum([0, *(len(x) // 4 for x in y)]) for y in (a, b))
+        kind = tokenizers.kind
+        self.a, self.b = (np.frombuffer(b"".join(x), kind).astype(np.int64) for x in (a, b))
+        self.until_a, self.until_b = (np.cumsum([0, *(len(x) // kind.itemsize for x in y)]) for y in (a, b))
         self.ends_a, self.ends_b = np.cumsum(tokenizers.sizes_a[self.a]), np.cumsum(tokenizers.sizes_b[self.b])
         self.tokenizers = tokenizers
 
@@ -142,13 +160,13 @@ class Aligned:
         return ["".join([words[x] for x in codes[i:j].tolist()])[:-1] for i, j in zip(until, until[1:], strict=False)]
 
 
-def in_parts(batches: Iterator[pa.RecordBatch], tokens: int = 1_000_000) -> Iterator[pa.RecordBatch]:
-    """Batches cut so that each has about ``tokens`` A tokens at most, or one document."""
+def in_parts(batches: Iterator[pa.RecordBatch], column: str, size: int = 3_000_000) -> Iterator[pa.RecordBatch]:
+    """Batches cut so that ``column`` has about ``size`` bytes in each, or one row."""
     for batch in batches:
-        until = np.cumsum([len(x) // 4 for x in batch["a"].to_pylist()])
+        until = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy().astype(np.int64))
         begin = 0
         while begin < batch.num_rows:
-            end = max(begin + 1, int(np.searchsorted(until, (until[begin - 1] if begin else 0) + tokens, "right")))
+            end = max(begin + 1, int(np.searchsorted(until, (until[begin - 1] if begin else 0) + size, "right")))
             yield batch.slice(begin, end - begin)
             begin = end
 
@@ -185,12 +203,13 @@ def align_tokens(docs: DataFrame, byte_file: str | None = None, piece_file: str
     spark, folder = docs.sparkSession, os.environ.get("TOKENIZER_DIR", "")
     files = byte_file or os.path.join(folder, "byte_bpe_50k.json"), piece_file or os.path.join(folder, "piece_bpe_32k.model")
 
-    @F.pandas_udf("a binary, b binary")
-    def tokenized(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([two_tokenizers(*files).ids(x) for x in texts], columns=["a", "b"])
+    def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in in_parts(batches, "text"):
+            a, b = two_tokenizers(*files).ids(part["text"].to_pylist())
+            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(a, pa.binary()), pa.array(b, pa.binary())], ["doc_id", "a", "b"])
 
     def aligned_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Aligned]]:
-        for part in in_parts(batches):
+        for part in in_parts(batches, "a"):
             yield part, Aligned(two_tokenizers(*files), part["a"].to_pylist(), part["b"].to_pylist())
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,7 +218,8 @@ def align_tokens(docs: DataFrame, byte_file: str | None = None, piece_file: str
                 yield pa.RecordBatch.from_arrays([*map(pa.array, np.unique(pairs, return_counts=True))], ["pair", "n"])
 
     zero = F.lit(0).cast("long")
-    tokens = stored(docs.select("doc_id", tokenized("text").alias("t")).select("doc_id", "t.a", "t.b", zero.alias("n_best"), zero.alias("count_sum")), "token-ids")
+    ids = docs.select("doc_id", "text").mapInArrow(tokenized, T.StructType([docs.schema["doc_id"], *T.StructType.fromDDL("a binary, b binary")]))
+    tokens = stored(ids.withColumns({"n_best": zero, "count_sum": zero}), "token-ids")
     counts = tokens.select("a", "b").mapInArrow(counted, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
     one_b = Window.partitionBy(F.col("pair") % len(two_tokenizers(*files).sizes_b))
     counts = stored(counts.select("pair", "n", (F.col("n") == F.max("n").over(one_b)).alias("best")), "pair-counts")
