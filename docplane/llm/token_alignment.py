@@ -89,7 +89,7 @@ class TwoTokenizers:
             same = b"".join([self.bytes_a[i] for i in a]) == whole == b"".join([self.bytes_b[i] for i in b])
             self.known_a[chunk], self.known_b[chunk] = (array(code, a).tobytes(), array(code, b).tobytes()) if same else (None, None)
 
-    def ids(self, texts: list[str | None], limit: int = 400_000) -> tuple[list[bytes], list[bytes]]:
+    def ids(self, texts: list[str | None], limit: int = 250_000) -> tuple[list[bytes], list[bytes]]:
         """Both ids of each text; none for a text without tokens or with tokens that don't give it back."""
         cut = [[] if not x else [x] if JOINED.search(f" {x}") else x.split(" ") for x in texts]
         if len(self.known_a) > limit:
@@ -160,7 +160,7 @@ class Aligned:
         return ["".join([words[x] for x in codes[i:j].tolist()])[:-1] for i, j in zip(until, until[1:], strict=False)]
 
 
-def in_parts(batches: Iterator[pa.RecordBatch], column: str, size: int = 3_000_000) -> Iterator[pa.RecordBatch]:
+def in_parts(batches: Iterator[pa.RecordBatch], column: str, size: int = 1_000_000) -> Iterator[pa.RecordBatch]:
     """Batches cut so that ``column`` has about ``size`` bytes in each, or one row."""
     for batch in batches:
         until = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy().astype(np.int64))
