@@ -29,7 +29,11 @@ def trimmed(c: Column) -> Column:
 
 
 def parse_lines(raw: DataFrame, text_col: str = "doc") -> DataFrame:
-    """Add ``text`` (trimmed line), ``v`` (parsed Variant or NULL) and ``is_doc``."""
+    """Add ``text`` (trimmed line), ``v`` (parsed Variant or NULL) and ``is_doc``.
+
+    Of a repeated key the last one counts, which Spark leaves to a session setting.
+    """
+    raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = trimmed(F.col(text_col))
     v = F.try_parse_json(text)
     return raw.withColumn("text", text).withColumn("v", v).withColumn(
@@ -118,6 +122,11 @@ def _node_sql(v: str, body) -> str:
 _INTS = "('BIGINT', 'INT', 'SMALLINT', 'TINYINT')"
 
 
+def _long_integer(v: str, kind: str) -> str:
+    """An integer of more than 64 bits, which a Variant keeps as a decimal; smaller ones such as ``1.0`` had a fraction."""
+    return f"({kind} LIKE 'DECIMAL(%,0)' AND try_variant_get({v}, '$', 'bigint') IS NULL)"
+
+
 def _scalar_sql(q: str, mode: str) -> str:
     """Render a bound scalar node; ``mode`` is ``text``, ``json`` or ``python``."""
     p, wk = f"{q}.p", f"{q}.wk"
@@ -127,11 +136,12 @@ def _scalar_sql(q: str, mode: str) -> str:
     as_double = f"variant_get({v}, '$', 'double')"
     as_bool = f"variant_get({v}, '$', 'boolean')"
     wrapped = _wrapper_sql(f"{p}.m", wk)
+    whole = f"({kind} IN {_INTS} OR {_long_integer(v, kind)})"
     if mode == "text":
         return (
             f"CASE WHEN {wk} IS NOT NULL THEN {wrapped} WHEN {kind} = 'VOID' THEN 'None' "
             f"WHEN {kind} = 'BOOLEAN' THEN (CASE WHEN {as_bool} THEN 'True' ELSE 'False' END) "
-            f"WHEN {kind} IN {_INTS} THEN {as_str} WHEN {num} THEN {S.python_double(as_double)} ELSE {as_str} END"
+            f"WHEN {whole} THEN {as_str} WHEN {num} THEN {S.python_double(as_double)} ELSE {as_str} END"
         )
     if mode == "json":
         # str(datetime) inside JSON text has a space where ISO text has a T
@@ -139,12 +149,12 @@ def _scalar_sql(q: str, mode: str) -> str:
         return (
             f"CASE WHEN {wk} = '$date' THEN {S.json_string(spaced)} WHEN {wk} IS NOT NULL THEN {S.json_string(wrapped)} "
             f"WHEN {kind} = 'VOID' THEN 'null' WHEN {kind} = 'BOOLEAN' THEN (CASE WHEN {as_bool} THEN 'true' ELSE 'false' END) "
-            f"WHEN {kind} IN {_INTS} THEN {as_str} WHEN {num} THEN {S.json_double(as_double)} ELSE {S.json_string(as_str)} END"
+            f"WHEN {whole} THEN {as_str} WHEN {num} THEN {S.json_double(as_double)} ELSE {S.json_string(as_str)} END"
         )
     return (
         f"CASE WHEN {wk} IS NOT NULL THEN {S.python_string(wrapped)} WHEN {kind} = 'VOID' THEN 'None' "
         f"WHEN {kind} = 'BOOLEAN' THEN (CASE WHEN {as_bool} THEN 'True' ELSE 'False' END) "
-        f"WHEN {kind} IN {_INTS} THEN {as_str} WHEN {num} THEN {S.python_double(as_double)} ELSE {S.python_string(as_str)} END"
+        f"WHEN {whole} THEN {as_str} WHEN {num} THEN {S.python_double(as_double)} ELSE {S.python_string(as_str)} END"
     )
 
 
@@ -176,15 +186,19 @@ def _token_sql(j: str, mode: str) -> str:
 def container_sql(v: str, mode: str) -> str:
     """JSON (``mode='json'``) or Python-literal (``'python'``) text of any Variant value.
 
-    Elements of the outer container are rendered with their own types; values
-    nested deeper are re-rendered from ``to_json`` token by token (their keys
-    then come in sorted order and whole-valued decimals print as integers).
+    Elements of the outer container and of containers in it are rendered with their
+    own types; values nested deeper are re-rendered from ``to_json`` token by token
+    (whole-valued decimals then print as integers). Keys come in sorted order.
     """
     return _node_sql(v, lambda q: _bound_container_sql(q, mode))
 
 
-def _elements_sql(q: str, mode: str) -> str:
-    """Comma-joined elements of a bound array or object node (without brackets)."""
+def _elements_sql(q: str, mode: str, levels: int = 2) -> str:
+    """Comma-joined elements of a bound array or object node (without brackets).
+
+    Containers in it are rendered with their own types for ``levels`` - 1 levels more,
+    and token by token below.
+    """
     key_fn = S.json_string if mode == "json" else S.python_string
     p = f"{q}.p"
     x, kv, e = S.fresh("x"), S.fresh("kv"), S.fresh("e")
@@ -195,16 +209,17 @@ def _elements_sql(q: str, mode: str) -> str:
     )
     inner = _node_sql(
         f"{e}.v",
-        lambda r: f"CASE WHEN {r}.p.kind IN ('ARRAY', 'OBJECT') AND {r}.wk IS NULL THEN {_token_sql(f'to_json({r}.p.v)', mode)} "
-        f"ELSE {_scalar_sql(r, mode)} END",
+        lambda r: _bound_container_sql(r, mode, levels - 1)
+        if levels > 1
+        else f"CASE WHEN {r}.p.kind IN ('ARRAY', 'OBJECT') AND {r}.wk IS NULL THEN {_token_sql(f'to_json({r}.p.v)', mode)} ELSE {_scalar_sql(r, mode)} END",
     )
     item = f"concat(CASE WHEN {e}.k IS NULL THEN '' ELSE concat({key_fn(f'{e}.k')}, ': ') END, {inner})"
     return f"array_join(transform({entries}, {e} -> {item}), ', ')"
 
 
-def _bound_container_sql(q: str, mode: str) -> str:
+def _bound_container_sql(q: str, mode: str, levels: int = 2) -> str:
     """Render a bound node: arrays and objects element by element, scalars directly."""
-    body = _elements_sql(q, mode)
+    body = _elements_sql(q, mode, levels)
     return (
         f"CASE WHEN {q}.p.kind = 'ARRAY' THEN concat('[', {body}, ']') "
         f"WHEN {q}.p.kind = 'OBJECT' AND {q}.wk IS NULL THEN concat('{{', {body}, '}}') "
@@ -281,15 +296,20 @@ def _node_expands(n: str) -> str:
     return f"({_node_is_object(n)} OR coalesce({sql_is_object(f'try_element_at({n}.a, 1)')}, false))"
 
 
-def _node_children(n: str, sep: str) -> str:
+def _general(key: str) -> str:
+    return f"CASE WHEN {key} RLIKE '^[0-9]+\\\\z' THEN '[]' ELSE {key} END"
+
+
+def _node_children(n: str, sep: str, general: bool) -> str:
     kv, i, x, j = S.fresh("kv"), S.fresh("i"), S.fresh("x"), S.fresh("j")
+    key, position = (_general(f"{kv}.key"), "'[]'") if general else (f"{kv}.key", f"CAST({j} AS STRING)")
     from_obj = (
         f"transform(map_entries({n}.m), ({kv}, {i}) -> "
-        f"{_node(f'concat({n}.path, {S.lit(sep)}, {kv}.key)', f'{kv}.value', f'concat({n}.ord, array({i}))', 'false')})"
+        f"{_node(f'concat({n}.path, {S.lit(sep)}, {key})', f'{kv}.value', f'concat({n}.ord, array({i}))', 'false')})"
     )
     from_arr = (
         f"transform({n}.a, ({x}, {j}) -> "
-        f"{_node(f'concat({n}.path, {S.lit(sep)}, CAST({j} AS STRING))', x, f'concat({n}.ord, array({j}))', 'true')})"
+        f"{_node(f'concat({n}.path, {S.lit(sep)}, {position})', x, f'concat({n}.ord, array({j}))', 'true')})"
     )
     return f"CASE WHEN {_node_is_object(n)} THEN {from_obj} ELSE {from_arr} END"
 
@@ -302,39 +322,63 @@ def nesting_depth(docs: DataFrame) -> int:
     return docs.agg(F.max(F.expr(depth))).first()[0] or 0
 
 
-def leaves(docs: DataFrame, max_depth: int | None = None, sep: str = "_") -> DataFrame:
-    """Add ``leaves`` (path/value/ord per leaf), ``mixed`` and ``too_deep`` to parsed documents.
+def opened(docs: DataFrame, max_depth: int | None = None, sep: str = "_", general: bool = False) -> DataFrame:
+    """Add ``nodes``, what is left of parsed documents when all objects and object arrays are open, ``mixed`` and ``too_deep``.
 
-    Each step opens every object and object array one level; scalars, wrappers
-    and other arrays stay as leaves. A document with a mixed object array is
-    flagged ``mixed``; one still holding containers after ``max_depth`` steps is
-    flagged ``too_deep``. Both give no leaves. Without ``max_depth`` the number
-    of steps comes from the deepest nesting in the data (one aggregate).
+    Each step opens one level. With ``general`` array positions and keys of digits
+    are written ``[]`` in paths. Without ``max_depth`` the number of steps comes from
+    the deepest nesting in the data (one aggregate).
     """
     if max_depth is None:
         max_depth = max(nesting_depth(docs), 1)
     kv = S.fresh("kv")
+    key = _general(f"{kv}.key") if general else f"{kv}.key"
     top = (
         f"transform(map_entries({sql_map('v')}), {kv} -> "
-        f"{_node(f'{kv}.key', f'{kv}.value', f'array(CAST(array_position(__keys, {kv}.key) AS INT))', 'false')})"
+        f"{_node(key, f'{kv}.value', f'array(CAST(array_position(__keys, {kv}.key) AS INT))', 'false')})"
     )
     out = docs.withColumn("__keys", F.json_object_keys(F.col("text"))).withColumn("__n0", F.expr(top)).withColumn("__bad", F.lit(False))
     for d in range(max_depth):
         cur, nxt, n = f"__n{d}", f"__n{d + 1}", S.fresh("n")
-        step = f"flatten(transform({cur}, {n} -> CASE WHEN {_node_expands(n)} THEN {_node_children(n, sep)} ELSE array({n}) END))"
+        step = f"flatten(transform({cur}, {n} -> CASE WHEN {_node_expands(n)} THEN {_node_children(n, sep, general)} ELSE array({n}) END))"
         m = S.fresh("n")
         out = out.withColumn(nxt, F.expr(step)).withColumn(
             "__bad", F.expr(f"__bad OR exists({nxt}, {m} -> {m}.fa AND NOT {_node_is_object(m)})")
         ).drop(cur)
     last, n = f"__n{max_depth}", S.fresh("n")
     out = out.withColumn("mixed", F.col("__bad")).withColumn("too_deep", F.expr(f"exists({last}, {n} -> {_node_expands(n)})"))
+    return out.withColumnRenamed(last, "nodes").drop("__bad", "__keys")
+
+
+def leaves(docs: DataFrame, max_depth: int | None = None, sep: str = "_") -> DataFrame:
+    """Add ``leaves`` (path/value/ord per leaf), ``mixed`` and ``too_deep`` to parsed documents.
+
+    Scalars, wrappers and arrays that don't begin with an object are leaves. A document
+    with a mixed object array is flagged ``mixed``; one still holding containers after
+    ``max_depth`` steps is flagged ``too_deep``. Both give no leaves.
+    """
     r = S.fresh("r")
     rendered = (
-        f"transform({last}, {r} -> named_struct('path', {r}.path, 'ord', {r}.ord, "
+        f"transform(nodes, {r} -> named_struct('path', {r}.path, 'ord', {r}.ord, "
         f"'value', {leaf_text_sql(f'{r}.v')}))"
     )
-    out = out.withColumn("leaves", F.when(F.col("mixed") | F.col("too_deep"), F.lit(None)).otherwise(F.expr(_last_wins_sql(rendered))))
-    return out.drop(last, "__bad", "__keys")
+    none = F.col("mixed") | F.col("too_deep")
+    return opened(docs, max_depth, sep).withColumn("leaves", F.when(none, F.lit(None)).otherwise(F.expr(_last_wins_sql(rendered)))).drop("nodes")
+
+
+def leaf_types(docs: DataFrame) -> DataFrame:
+    """Add ``leaves``, the distinct (path, type) of parsed documents.
+
+    Array positions and keys of digits are written ``[]``. Types are string, integer,
+    double (a number with a fraction or exponent), boolean, null, array, objectid, date
+    and decimal. What isn't an object in an array that begins with one is a leaf too.
+    """
+    r = S.fresh("r")
+    wrapper = f"CASE {sql_wrapper_key(f'{r}.m')} WHEN '$oid' THEN 'objectid' WHEN '$date' THEN 'date' WHEN '$numberDecimal' THEN 'decimal' END"
+    kind = f"schema_of_variant({r}.v)"
+    scalar = f"CASE WHEN {kind} = 'VOID' THEN 'null' WHEN {kind} IN ('BOOLEAN', 'STRING') THEN lower({kind}) WHEN {kind} IN {_INTS} OR {_long_integer(f'{r}.v', kind)} THEN 'integer' ELSE 'double' END"
+    one = f"named_struct('path', {r}.path, 'type', coalesce({wrapper}, CASE WHEN {r}.a IS NOT NULL THEN 'array' ELSE {scalar} END))"
+    return opened(docs, general=True).withColumn("leaves", F.expr(f"array_distinct(transform(nodes, {r} -> {one}))")).drop("nodes")
 
 
 def _last_wins_sql(arr: str) -> str:
@@ -351,6 +395,7 @@ def _last_wins_sql(arr: str) -> str:
 
 
 def doc_id_text(v: Column) -> Column:
-    """Rendered top-level ``_id``: ``$oid`` hex, integer digits, a string itself; NULL when absent."""
+    """Rendered top-level ``_id``: ``$oid`` hex, integer digits, a string itself; NULL when absent or null."""
     idv = "try_variant_get(v, '$._id', 'variant')"
-    return F.when(v.isNull(), F.lit(None)).otherwise(F.expr(f"CASE WHEN {idv} IS NULL THEN CAST(NULL AS STRING) ELSE {scalar_text_sql(idv)} END"))
+    text = f"CASE WHEN {idv} IS NULL OR is_variant_null({idv}) THEN CAST(NULL AS STRING) ELSE {scalar_text_sql(idv)} END"
+    return F.when(v.isNull(), F.lit(None)).otherwise(F.expr(text))

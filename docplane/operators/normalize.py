@@ -211,9 +211,22 @@ def name_catalog(split: DataFrame, order_by: str = "line_id") -> tuple[list[str]
     return parents, groups
 
 
-def denormalize_documents(flat: DataFrame, order_by: str = "line_id") -> DataFrame:
+def denormalize_documents(flat: DataFrame, order_by: str = "line_id", lineage: bool = False) -> DataFrame:
     """Nested route for dump documents: numbered leaves become rows inside their document.
 
+    With ``lineage`` each row also names its document (``order_by``), its group
+    (``element_group``) and the element in it (``element_index``, NULL for blanks).
+    """
+    stacked, parents, suffixes = stacked_documents(flat, order_by)
+    own = [order_by, F.col("row.key.group").alias("element_group"), F.expr("CASE WHEN row.key.digits > 0 THEN CAST(row.key.index AS BIGINT) END").alias("element_index")]
+    value = {n: F.col("row.value")[n] for n in suffixes}
+    columns = [(F.coalesce(value[n], F.col("parent")[n]) if n in value else F.col("parent")[n]).alias(n) for n in parents]
+    return stacked.select(*(own if lineage else []), *columns, *[value[n].alias(n) for n in suffixes if n not in parents])
+
+
+def stacked_documents(flat: DataFrame, order_by: str = "line_id") -> tuple[DataFrame, list[str], list[str]]:
+    """The rows of the nested route as ``parent`` and ``row.value``, maps from name to text, and the names in both.
+
     A document's leaves are sorted by group and index, and each run of one index is
     a row. An entry of blanks for every group of the collection sorts before them and
     stays only where the group has no other row. Names become columns, positions do
@@ -224,7 +237,8 @@ def denormalize_documents(flat: DataFrame, order_by: str = "line_id") -> DataFra
     x = S.fresh("x")
     own = f"map_from_entries(transform(filter(parts, {x} -> {x}.key.group = ''), {x} -> struct({x}.suffix, {x}.value)))"
     if not groups:
-        return split.select(F.expr(own).alias("__parent")).select(*[F.col("__parent")[n].alias(n) for n in parents])
+        key = "named_struct('group', CAST(NULL AS STRING), 'digits', 0, 'index', '')"
+        return split.select(order_by, F.expr(own).alias("parent"), F.expr(f"named_struct('key', {key}, 'value', CAST(map() AS MAP<STRING, STRING>))").alias("row")), parents, []
     blanks = [{"key": {"group": g, "digits": 0, "index": ""}, "suffix": n, "ord": [], "value": ""} for g, names in groups.items() for n in names]
     holders = f"from_json({S.lit(json.dumps(blanks))}, 'array<{PART}>')"
 
@@ -244,12 +258,8 @@ def denormalize_documents(flat: DataFrame, order_by: str = "line_id") -> DataFra
 
     filled = f"filter(parts, {x} -> {x}.key.group != '' AND NOT {blank_sql(f'{x}.value')})"
     # both are built before the document is repeated over its rows
-    whole = split.select(F.expr(own).alias("__parent"), F.expr(S.let(f"sort_array(concat({holders}, {filled}))", rows)).alias("__rows"))
-    stacked = whole.select("__parent", F.explode("__rows").alias("__row"))
-    suffixes = list(dict.fromkeys(n for names in groups.values() for n in names))
-    value = {n: F.col("__row.value")[n] for n in suffixes}
-    columns = [(F.coalesce(value[n], F.col("__parent")[n]) if n in value else F.col("__parent")[n]).alias(n) for n in parents]
-    return stacked.select(*columns, *[value[n].alias(n) for n in suffixes if n not in parents])
+    whole = split.select(order_by, F.expr(own).alias("parent"), F.expr(S.let(f"sort_array(concat({holders}, {filled}))", rows)).alias("rows"))
+    return whole.select(order_by, "parent", F.explode("rows").alias("row")), parents, list(dict.fromkeys(n for names in groups.values() for n in names))
 
 
 def flattened(docs: DataFrame, order_by: str = "line_id") -> DataFrame:

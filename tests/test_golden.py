@@ -31,6 +31,11 @@ def test_objects_flatten_with_underscores(spark):
     assert rows(t, ["_id", "a_b", "a_c_d"]) == [("1", "1", "True")]
 
 
+def test_of_a_repeated_key_the_last_counts(spark):
+    t = nested(spark, '{"_id": 1, "a": 1, "b": {"c": 1, "c": 2}, "a": 3}')
+    assert rows(t, ["_id", "a", "b_c"]) == [("1", "3", "2")]
+
+
 def test_object_array_becomes_rows(spark):
     t = nested(spark, {"_id": 1, "items": [{"sku": "x"}, {"sku": "y"}]})
     assert rows(t, ["_id", "sku"]) == [("1", "x"), ("1", "y")]

@@ -16,6 +16,7 @@ CASES = [
     ({"a": {"$oid": "ab"}, "t": "{[{["}, False, {"a": "ab", "t": "{[{["}),
     ({"a": [1, {"b": 2}]}, True, {"a": '[1, {"b": 2}]'}),
     ({"a": [{"b": 2}, 1]}, True, {}),
+    ({"n": 12345678901234567890, "w": [[1.0], {"x": 2.0}], "one": 1.0}, True, {"n": "12345678901234567890", "w": '[[1.0], {"x": 2.0}]', "one": "1.0"}),
     ({"a": [1, {"b": LONG}]}, True, {"a": json.dumps([1, {"b": LONG}])}),
 ]
 
