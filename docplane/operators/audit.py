@@ -131,10 +131,6 @@ VERIFY_SCHEMA = (
 )
 
 
-def failed_verification(spark, table_name: str) -> DataFrame:
-    return spark.createDataFrame([(table_name, False, None, None, None, None, None)], VERIFY_SCHEMA)
-
-
 def verification_summary(results: DataFrame) -> DataFrame:
     """Total tables, successes, failures and success rate of a verification run."""
     return results.agg(

@@ -3,25 +3,60 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from docplane.operators import audit as A
 from docplane.operators import logs as L
 from docplane.operators.profile import null_report as null_report_of
-from docplane.sources.storage import read_table, stored
+from docplane.plans.export import export_many
+from docplane.sources.storage import read_table, run_dir, stored, table_path
+from docplane.sources.tables import find_tables, register_tables, view_name
 
 TABLES = ["order_docs", "customer_docs", "product_docs", "raw_docs", "run_log_lines", "source_collections", "export_files"]
 
 
-def verify_one(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def verify_path(spark: SparkSession, path: str, name: str) -> Row:
     """Verification row of one table; an unreadable table gives ``ok`` false."""
     try:
-        row = A.verify_frame(read_table(spark, folder, name), name).collect()
-        return spark.createDataFrame(row, A.VERIFY_SCHEMA)
+        return A.verify_frame(spark.read.parquet(path), name).first()
     except Exception:  # unreadable, maybe in one damaged file only: reported, not raised
-        return A.failed_verification(spark, name)
+        return Row(table_name=name, ok=False, row_count=None, column_count=None, non_string_columns=None, numbered_columns=None, total_nulls=None)
+
+
+def verify_one(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.createDataFrame([verify_path(spark, table_path(folder, name), name)], A.VERIFY_SCHEMA)
+
+
+def verify_folder(spark: SparkSession, folder: str, parallel: int = 4) -> DataFrame:
+    """Find the tables that lie in ``folder``, verify each and register the readable ones as views.
+
+    One row per table, a few tables at a time. The summary (tables, successes, failures
+    and success rate) is logged and stored.
+    """
+    paths = find_tables(spark, folder)
+    names = [n.removesuffix(".parquet") for n in paths]
+    with ThreadPoolExecutor(max(1, parallel)) as pool:
+        rows = list(pool.map(lambda path, name: verify_path(spark, path, name), paths.values(), names))
+    register_tables(spark, {n: path for (n, path), row in zip(paths.items(), rows, strict=True) if row["ok"]})
+    results = [(row["table_name"], view_name(row["table_name"]), *tuple(row)[1:]) for row in rows]
+    out = spark.createDataFrame(results, A.VERIFY_SCHEMA.replace("ok boolean", "view_name string, ok boolean"))
+    log_summary(out)
+    return out
+
+
+def export_and_verify(spark: SparkSession, folder: str) -> DataFrame:
+    """Export every catalog collection into a new folder, then verify and register the tables found there."""
+    exports = run_dir(spark, "verified-exports")
+    export_many(spark, folder, out=exports)
+    return verify_folder(spark, exports)
+
+
+def log_summary(results: DataFrame) -> None:
+    summary = stored(A.verification_summary(results), "verification-summary")
+    logging.getLogger(__name__).info("verification summary: %s", summary.first().asDict())
 
 
 def verify_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,8 +69,7 @@ def verify_all(spark: SparkSession, folder: str, tables: list[str] | None = None
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    summary = stored(A.verification_summary(out), "verification-summary")
-    logging.getLogger(__name__).info("verification summary: %s", summary.first().asDict())
+    log_summary(out)
     return out
 
 

@@ -156,10 +156,10 @@ def normalize_raw_collection(spark: SparkSession, folder: str, collection: str =
     return spark.read.parquet(result.path)
 
 
-def export_many(spark: SparkSession, folder: str, names: list[str] | None = None, parallel: int = 4) -> list[Exported]:
-    """Export every catalog collection (or the named ones), a few Spark jobs at a time."""
+def export_many(spark: SparkSession, folder: str, names: list[str] | None = None, parallel: int = 4, out: str | None = None) -> list[Exported]:
+    """Export every catalog collection (or the named ones) into ``out``, a few Spark jobs at a time."""
     log = RunLog()
-    out = export_dir(spark)
+    out = out or export_dir(spark)
     if names is None:
         names = [r[0] for r in read_table(spark, folder, "source_collections").select("collection_name").collect()]
     log.info(f"The catalog lists {len(names)} collections")

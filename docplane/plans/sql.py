@@ -163,7 +163,8 @@ def _run(spark: SparkSession, folder: str, query: str) -> DataFrame:
 
 
 def register_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return register(spark, folder)
+    """A view for each of the folder's collections and logs whose data can all be read."""
+    return S.register_tables(spark, {f"{n}.parquet": table_path(folder, n) for n in TABLES}, check=True)
 
 
 def sql_query(spark: SparkSession, folder: str, query: str = "SELECT collection, COUNT(*) AS n FROM raw_docs GROUP BY collection") -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,30 +17,44 @@ def view_name(file_name: str) -> str:
     return re.sub(r"[- ]", "_", base)
 
 
-@dataclass
-class Registered:
-    file_name: str
-    view_name: str
-    ok: bool
-    error: str | None
+def find_tables(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The tables that lie in ``folder``, on any file system: file name to path, in the order of the names.
 
+    A table is a file or a folder whose name ends in ``.parquet``.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [x.getPath().getName() for x in files.listStatus(path)]
+    return {n: f"{folder.rstrip('/')}/{n}" for n in sorted(names) if n.endswith(".parquet")}
+
+
+def read_fully(df: DataFrame) -> None:
+    """Read every value of a table and keep none; raises if one can't be read."""
+    df.write.format("noop").mode("overwrite").save()
 
-def register_tables(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+
+def register_tables(spark: SparkSession, paths: dict[str, str], check: bool = False, parallel: int = 4) -> DataFrame:
     """Expose each table file as a temporary view named after it.
 
-    ``paths`` maps a file name (``orders.parquet``) to its location. A file
-    that cannot be read is reported with its error and gets no view. Only the
-    schema is read here; the data stays where it is until a query runs.
+    ``paths`` maps a file name (``orders.parquet``) to its location. A file that
+    cannot be read is reported with its error and gets no view. Only the schema is
+    read, unless ``check`` asks to read all data first, a few tables at a time.
     """
-    results = []
-    for file_name, path in paths.items():
+
+    def registered(file_name: str) -> tuple[str, str, bool, str | None]:
         name = view_name(file_name)
         try:
-            spark.read.parquet(path).createOrReplaceTempView(f"`{name}`")
-            results.append((file_name, name, True, None))
+            table = spark.read.parquet(paths[file_name])
+            if check:
+                read_fully(table)
+            table.createOrReplaceTempView(f"`{name}`")
         except Exception as exc:  # an unreadable file is reported, not fatal
-            results.append((file_name, name, False, str(exc).splitlines()[0][:500]))
-    return spark.createDataFrame(results, "file_name string, view_name string, ok boolean, error string")
+            return file_name, name, False, (str(exc) or type(exc).__name__).splitlines()[0][:500]
+        return file_name, name, True, None
+
+    with ThreadPoolExecutor(max(1, parallel)) as pool:
+        rows = list(pool.map(registered, paths))
+    return spark.createDataFrame(rows, "file_name string, view_name string, ok boolean, error string")
 
 
 def run_sql(spark: SparkSession, query: str) -> DataFrame:
