@@ -42,6 +42,44 @@ class GroupSpec:
     def array(self) -> Column:
         return F.expr(self.array_sql)
 
+    @property
+    def inner(self) -> list[InnerGroup]:
+        return inner_groups(self.element)
+
+
+@dataclass
+class InnerGroup:
+    """Arrays of structs inside the elements of another array, at any depth.
+
+    ``names`` and ``steps`` have one entry for each array on the way: its path in the
+    element around it, and what maps the SQL of that element to the SQL of the array.
+    """
+
+    names: list[str]
+    steps: list[object]
+    suffixes: list[tuple[str, object]]
+
+    def array_at(self, outer: str, place: str) -> str:
+        """The array that lies in the elements numbered ``place`` (an array of positions)."""
+        for i, step in enumerate(self.steps):
+            outer = step(f"get({outer}, get({place}, {i}))")
+        return outer
+
+    def places(self, outer: str, filled: bool = True) -> str:
+        """The places of all such arrays in a document that are filled, or else those that are empty."""
+
+        def level(array: str, steps: list, place: str) -> str:
+            x, i = S.fresh("x"), S.fresh("i")
+            inner, here = steps[0](x), f"concat({place}, array({i}))"
+            test = f"size({inner}) {'>' if filled else '='} 0"
+            found = level(inner, steps[1:], here) if steps[1:] else f"CASE WHEN {test} THEN array({here}) ELSE array() END"
+            return f"flatten(transform(coalesce({array}, array()), ({x}, {i}) -> {found}))"
+
+        return level(outer, self.steps, "CAST(array() AS ARRAY<INT>)")
+
+    def name_at(self, outer: str, place: list[int], sep: str = "_") -> str:
+        return sep.join([outer, *(str(x) for pair in zip(place, self.names, strict=True) for x in pair)])
+
 
 @dataclass
 class FlatPlan:
@@ -68,7 +106,7 @@ def element_leaves(dt: T.StructType, prefix: str = "", sep: str = "_") -> list[t
             for sub, fn in element_leaves(fdt, "", sep):
                 out.append((_join(name, sub, sep), (lambda e, _fn=fn, _q=q: _fn(f"{e}.{_q}"))))
         elif _is_struct_array(fdt):
-            raise NotImplementedError(f"arrays of objects nested in array elements ({name})")
+            continue  # its elements are an inner group
         elif isinstance(fdt, (T.ArrayType, T.MapType)):
             out.append((name, (lambda e, _q=q, _dt=fdt: S.text_or_null(f"{e}.{_q}", _dt, True))))
         else:
@@ -76,6 +114,30 @@ def element_leaves(dt: T.StructType, prefix: str = "", sep: str = "_") -> list[t
     return out
 
 
+def inner_groups(element: T.StructType, sep: str = "_") -> list[InnerGroup]:
+    """The arrays of structs in an array's elements, and those in their elements."""
+
+    def walk(dt: T.StructType, prefix: str, path) -> list[InnerGroup]:
+        out = []
+        for f in dt.fields:
+            name, at = _join(prefix, f.name, sep), lambda e, _q=S.quote(f.name): f"{path(e)}.{_q}"
+            if isinstance(f.dataType, T.StructType):
+                out += walk(f.dataType, name, at)
+            elif _is_struct_array(f.dataType):
+                own = f.dataType.elementType
+                out.append(InnerGroup([name], [at], element_leaves(own, "", sep)))
+                out += [InnerGroup([name, *g.names], [at, *g.steps], g.suffixes) for g in inner_groups(own, sep)]
+        return out
+
+    return walk(element, "", lambda e: e)
+
+
+def observed_places(df: DataFrame, group: GroupSpec, inner: InnerGroup, filled: bool = True) -> list[list[int]]:
+    """The places at which some document has such an array, in order."""
+    found = df.select(F.explode(F.expr(inner.places(group.array_sql, filled))).alias("place")).distinct().collect()
+    return sorted(list(r["place"]) for r in found)
+
+
 def plan_flatten(schema: T.StructType, sep: str = "_", prefix: str = "") -> FlatPlan:
     """Walk a document schema into parent leaf columns and struct-array groups."""
     parents: list[tuple[str, Column]] = []
@@ -140,6 +202,7 @@ def flatten_wide(df: DataFrame, sizes: dict[str, int] | None = None, sep: str =
         sizes = group_sizes(df, plan)
     cols: list[tuple[str, Column]] = []
     group_by_name = {g.name: g for g in plan.groups}
+    inner_columns = {g.name: _inner_columns(df, g, sep) for g in plan.groups}
     for name, col in plan.parents:
         cols.append((name, col))
         g = group_by_name.get(name)
@@ -148,10 +211,25 @@ def flatten_wide(df: DataFrame, sizes: dict[str, int] | None = None, sep: str =
                 elem = f"try_element_at({g.array_sql}, {i + 1})"
                 for suffix, fn in g.suffixes:
                     cols.append((f"{g.name}{sep}{i}{sep}{suffix}", F.expr(fn(elem))))
+            cols += inner_columns[g.name]
     cols = dedupe_names(cols)
     return df.select(*[c.alias(n) for n, c in cols])
 
 
+def _inner_columns(df: DataFrame, group: GroupSpec, sep: str) -> list[tuple[str, Column]]:
+    """Numbered columns for arrays inside the group's elements, as far as some document fills them."""
+    cols = []
+    for inner in group.inner:
+        for place in observed_places(df, group, inner, filled=False):
+            name = inner.name_at(group.name, place, sep)
+            cols.append((name, F.expr(f"CASE WHEN size({inner.array_at(group.array_sql, f'array({', '.join(map(str, place))})')}) = 0 THEN '[]' END")))
+        for place in observed_places(df, group, inner):
+            name, array = inner.name_at(group.name, place, sep), inner.array_at(group.array_sql, f"array({', '.join(map(str, place))})")
+            longest = df.agg(F.max(F.expr(f"size({array})"))).first()[0]
+            cols += [(f"{name}{sep}{i}{sep}{suffix}", F.expr(fn(f"get({array}, {i})"))) for i in range(longest) for suffix, fn in inner.suffixes]
+    return cols
+
+
 def flatten_objects(df: DataFrame, sep: str = "_", prefix: str = "", keep_arrays: bool = False) -> DataFrame:
     """Struct fields become ``parent_child`` text columns; arrays are left out unless asked."""
     plan = plan_flatten(df.schema, sep, prefix)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from docplane.functions import text as S
 from docplane.sources.storage import shared_dir
 from docplane.operators.denormalize import StackGroup, blank_sql, groups_from_columns, name_groups, stack
-from docplane.operators.flatten import dedupe_names, export_simple, group_sizes, is_nested_typed, plan_flatten
+from docplane.operators.flatten import GroupSpec, InnerGroup, dedupe_names, export_simple, group_sizes, is_nested_typed, observed_places, plan_flatten
 
 
 @dataclass
@@ -64,11 +64,15 @@ def denormalize_typed(df: DataFrame, sizes: dict[str, int] | None = None, sep: s
     for g in plan.groups:
         if sizes.get(g.name, 0) <= 0:
             continue
-        suffix_fns = dedupe_fns(g.suffixes)
-        e = S.fresh("e")
-        fields = ", ".join(f"{S.lit(s)}, {fn(e)}" for s, fn in suffix_fns)
-        elems = F.expr(f"transform({g.array_sql}, {e} -> named_struct({fields}))")
-        groups.append(StackGroup(g.name, [s for s, _ in suffix_fns], elems))
+        # an empty array in an element is one of the element's own values
+        empty = [
+            (inner.names[0], lambda e, _at=inner.steps[0]: f"CASE WHEN size({_at(e)}) = 0 THEN '[]' END")
+            for inner in g.inner
+            if len(inner.names) == 1 and observed_places(df, g, inner, filled=False)
+        ]
+        suffix_fns = dedupe_fns(g.suffixes + empty)
+        groups.append(StackGroup(g.name, [s for s, _ in suffix_fns], F.expr(_rendered(g.array_sql, suffix_fns))))
+        groups += [_inner_group(df, g, inner, sep) for inner in g.inner if observed_places(df, g, inner)]
     numbered = [n for n, _ in parents if n in _numbered_names([p for p, _ in parents])]
     if numbered:
         cols = dict(parents)
@@ -77,6 +81,23 @@ def denormalize_typed(df: DataFrame, sizes: dict[str, int] | None = None, sep: s
     return stack(df, parents, groups, lineage=lineage)
 
 
+def _rendered(array: str, suffix_fns) -> str:
+    e = S.fresh("e")
+    return f"transform({array}, {e} -> named_struct({', '.join(f'{S.lit(s)}, {fn(e)}' for s, fn in suffix_fns)}))"
+
+
+def _inner_group(df: DataFrame, group: GroupSpec, inner: InnerGroup, sep: str) -> StackGroup:
+    """One group for each place at which some document has elements, as one expression over the places."""
+    places, deeper = observed_places(df, group, inner), [x for x in group.inner if x.names[:-1] == inner.names]
+    empty = [
+        (x.names[-1], lambda e, _at=x.steps[-1]: f"CASE WHEN size({_at(e)}) = 0 THEN '[]' END") for x in deeper if observed_places(df, group, x, filled=False)
+    ]
+    suffix_fns, p = dedupe_fns(inner.suffixes + empty), S.fresh("p")
+    array = _rendered(inner.array_at(group.array_sql, p), suffix_fns)
+    each = f"transform(from_json({S.lit(json.dumps(places))}, 'array<array<int>>'), {p} -> {array})"
+    return StackGroup(group.name, [s for s, _ in suffix_fns], F.expr(each), [inner.name_at(group.name, x, sep) for x in places])
+
+
 def kept_elements(df: DataFrame, group: str, sep: str = "_") -> Column:
     """Number of elements of object array ``group`` that the nested route keeps, per document.
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from docplane.operators import documents as D
+from docplane.operators.column_types import infer_types, typed
 from docplane.operators.flatten import encode_scalar_arrays as encode_arrays
 from docplane.operators.flatten import export_simple as simple_route
 from docplane.operators.flatten import flatten_objects as flatten_struct_fields
@@ -117,16 +118,28 @@ def dump_documents(spark: SparkSession, folder: str, collection: str, log: RunLo
 
 def normalize_collection(spark: SparkSession, folder: str) -> DataFrame:
     """Export the orders collection through the nested route and return the written table."""
+    return export_documents(spark, read_table(spark, folder, TYPED["orders"]), "orders")
+
+
+def export_documents(spark: SparkSession, docs: DataFrame, collection: str) -> DataFrame:
+    """Export typed documents as the flat table ``collection``, replacing an earlier one, and return it."""
     log = RunLog()
     out = export_dir(spark)
-    docs = read_table(spark, folder, TYPED["orders"])
-    result = export_table(spark, "orders", lambda: normalize_typed(docs, order_by="_id"), out, log)
+    result = export_table(spark, collection, lambda: normalize_typed(docs, order_by="_id"), out, log)
     log.store(spark, f"{shared_dir(spark)}/docplane-logs")
     if not result.ok:
         raise CollectionError(result.error)
     return spark.read.parquet(result.path)
 
 
+def typed_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export orders, infer each column's type from all its values and write the typed table; returns the types."""
+    table = normalize_collection(spark, folder)
+    types = infer_types(table).collect()
+    write_export(spark, typed(table, {r["column"]: r["type"] for r in types}), "orders_typed", export_dir(spark))
+    return spark.createDataFrame(types, "column string, type string, filled bigint, blank bigint")
+
+
 def normalize_settings_dump(spark: SparkSession, folder: str) -> DataFrame:
     """Export ``app_settings`` from its dump lines through the simple route."""
     log = RunLog()
@@ -263,6 +276,7 @@ __all__ = [
     "normalize_collection",
     "normalize_settings_dump",
     "normalize_raw_collection",
+    "typed_export",
     "normalize_many",
     "run_summary",
     "write_collection",

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docplane.operators import integrity
 from docplane.operators import keys as K
-from docplane.sources.storage import read_table, run_dir
+from docplane.sources.storage import read_table, run_dir, stored
 
 ORDER = ["order_docs", "customer_docs", "product_docs"]
 
@@ -38,6 +39,15 @@ def foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     return K.foreign_keys(_tables(spark, folder))
 
 
+def reference_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    """Matched references and orphans of each reference field and target; the orphan values are stored."""
+    tables = _tables(spark, folder)
+    fields = K.key_candidates(tables).where("is_candidate AND column_name <> '_id'").select("table_name", "column_name").collect()
+    found = integrity.reference_integrity(tables, [tuple(r) for r in fields])
+    stored(found.orphans, "orphan-values")
+    return found.report
+
+
 def common_fields(spark: SparkSession, folder: str) -> DataFrame:
     return K.common_fields(_tables(spark, folder))
 

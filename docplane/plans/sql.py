@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from docplane.operators import documents as D
 from docplane.operators import logs as L
+from docplane.operators.flatten import export_simple
 from docplane.operators.history import ordered_history
 from docplane.sources import tables as S
 from docplane.sources.storage import read_table, run_dir, table_path
@@ -296,17 +297,18 @@ def sql_json_arrays(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def csv_lines(df: DataFrame) -> DataFrame:
-    """Each row as the CSV line the writer produces (same quoting options)."""
-    opts = {"quote": '"', "escape": '"', "emptyValue": "", "nullValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    return df.select(F.to_csv(F.struct(*[F.col(f"`{c}`") for c in df.columns]), opts).alias("line"))
-
-
 def export_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Customers' id, name, email and tier written as CSV; returns the data lines."""
     result = _run(spark, folder, "SELECT _id, name, email, tier FROM customer_docs")
     S.write_csv(result, f"{run_dir(spark, 'export')}/customers.csv")
-    return csv_lines(result)
+    return S.csv_records(result)
+
+
+def export_nested_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole orders written as CSV, objects and arrays as Python literals; returns the records."""
+    result = export_simple(_run(spark, folder, "SELECT * FROM order_docs"))
+    S.write_csv(result, f"{run_dir(spark, 'export')}/orders.csv")
+    return S.csv_records(result)
 
 
 def export_parquet(spark: SparkSession, folder: str) -> DataFrame:

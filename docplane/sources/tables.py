@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docplane.sources.storage import stored_size_bytes
@@ -71,6 +71,17 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def csv_records(df: DataFrame) -> DataFrame:
+    """The CSV record of each row of text columns, without its line end, as :func:`write_csv` writes it."""
+
+    def field(name: str) -> Column:
+        c = F.col(f"`{name}`")
+        quoted = F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.coalesce(F.when(c.rlike('[,"\r\n]'), quoted).otherwise(c), F.lit(""))
+
+    return df.select(F.concat_ws(",", *map(field, df.columns)).alias("line"))
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a result as CSV with a header, quoted as spreadsheets expect.
 
@@ -88,6 +99,8 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("ignoreTrailingWhiteSpace", False)
         .option("lineSep", "\n")
         .option("encoding", "UTF-8")
+        # the writer quotes what would read as a comment, by default fields that begin with #
+        .option("comment", "\x01")
         .csv(path)
     )
 

@@ -23,7 +23,7 @@ def test_csv_quotes_like_a_spreadsheet(spark, scratch_dir):
     for r in rows:
         w.writerow(["" if v is None else v for v in r])
     assert text == buf.getvalue()
-    lines = [r.line for r in sql.csv_lines(df).collect()]
+    lines = [r.line for r in S.csv_records(df).collect()]
     expect = []
     for r in rows:
         one = io.StringIO()
