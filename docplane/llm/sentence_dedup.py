@@ -21,9 +21,15 @@ from docplane.sources.storage import stored
 SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?]+|\n|$)\s*")
 
 
+CLAUSE = re.compile(r"[^,;:]*(?:[,;:]+\s*|$)")
+#: Sentences with so many spaces are cut into clauses, as a passage may begin or end inside them.
+LONG_SENTENCE = 20
+
+
 def sentences(text: str | None) -> list[str]:
-    """The sentences of a text with the white space after them; together they are the text."""
-    return [x for x in SENTENCE.findall(text or "") if x]
+    """The sentences of a text, long ones in clauses, with the white space after them; together they are the text."""
+    found = SENTENCE.findall(text or "")
+    return [x for sentence in found for x in ([sentence] if sentence.count(" ") < LONG_SENTENCE else CLAUSE.findall(sentence)) if x]
 
 
 def spans(text: str | None, least: int, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -40,7 +46,7 @@ def spans(text: str | None, least: int, words: int) -> tuple[np.ndarray, np.ndar
     return np.array(hashes, np.uint64).view(np.int64), own[starts], own[ends - 1] - own[starts] + 1
 
 
-def remove_repeated_spans(docs: DataFrame, least: int = 3, words: int = 20) -> DataFrame:
+def remove_repeated_spans(docs: DataFrame, least: int = 2, words: int = 25) -> DataFrame:
     """``docs`` (doc_id, text) without repeated passages, with ``n_sentences`` and ``n_removed``.
 
     A span's first place is the smallest doc_id and there the first sentence.
@@ -59,6 +65,7 @@ def remove_repeated_spans(docs: DataFrame, least: int = 3, words: int = 20) -> D
     arrays = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text").mapInPandas(listed, f"doc_id {kind}, span array<long>, start array<int>, size array<int>")
     rows = stored(arrays.select("doc_id", F.explode(F.arrays_zip("span", "start", "size")).alias("x")).select("doc_id", "x.*"), "spans")
     first = rows.groupBy("span").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1").select("span", "first")
+    first = stored(first, "first-spans")  # apart from the join, so that Spark can split a span that very many documents hold
     again = rows.join(first, "span").where(F.struct("doc_id", "start") != F.col("first"))
     covered = again.groupBy("doc_id").agg(F.collect_set(F.struct("start", "size")).alias("_covered"))
 

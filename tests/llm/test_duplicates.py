@@ -1,6 +1,7 @@
 """Near duplicates, boilerplate lines and repeated sentence spans against plain rules. All texts are made up for the tests."""
 
 import random
+import re
 
 from docplane.llm import line_dedup, near_duplicates, sentence_dedup
 from docplane.llm.graph import components
@@ -82,3 +83,35 @@ def test_repeated_spans_go_except_the_first(documents):
 def test_sentences_join_to_the_text():
     for text in ("", "a", "A b. C!? d\n\n e", "...", "\n", " x . y"):
         assert "".join(sentence_dedup.sentences(text)) == text
+
+
+def test_repeated_spans_equal_a_search_of_all_pairs(documents):
+    rng = random.Random(5)
+    said = [" ".join(rng.choices("abcdefgh", k=rng.choice([3, 8, 13]))) + "." for _ in range(12)]
+    texts = [" ".join(rng.choices(said, k=rng.randint(0, 12))) for _ in range(40)] + [None, "", "word " * 30_000, said[0]]
+
+    def spans(own):
+        for a in range(len(own)):
+            for b in range(a + 2, len(own) + 1):
+                if sum(len(x.split()) for x in own[a:b]) >= 25:
+                    yield a, b
+                    break
+
+    split = [[x for x in re.split(r"(?<=\.) ", text or "") if x] for text in texts]
+    expected = []
+    for i, own in enumerate(split):
+        gone = set()
+        for a, b in spans(own):
+            earlier = ((j, c) for j in range(i + 1) for c, d in spans(split[j]) if split[j][c:d] == own[a:b])
+            if min(earlier) != (i, a):
+                gone.update(range(a, b))
+        expected.append([x for k, x in enumerate(own) if k not in gone])
+    rows = {r.doc_id: r for r in sentence_dedup.remove_repeated_spans(documents(texts)).collect()}
+    assert [(rows[i].text or "").split() for i in range(len(texts))] == [" ".join(x).split() for x in expected]
+    assert sum(r.n_removed for r in rows.values()) > 20
+
+
+def test_long_sentences_are_cut_into_clauses():
+    text = "one, " * 12 + "two " * 12 + "; three. Short, one. "
+    assert "".join(sentence_dedup.sentences(text)) == text
+    assert len(sentence_dedup.sentences(text)) == 15
