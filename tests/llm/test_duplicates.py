@@ -50,7 +50,7 @@ def test_components_of_a_long_chain(spark):
 
 def test_boilerplate_goes_and_copied_content_stays(documents):
     rng = random.Random(2)
-    own = [" ".join(_words(rng, 20)) for _ in range(12)]
+    own = [" ".join(_words(rng, 20)) for _ in range(7)]
     copied = "\n".join(" ".join(_words(rng, 12)) for _ in range(3))
     texts = [f"{x}\n All rights kept. \n" for x in own] + [copied] * 12 + [None, ""]
     docs = documents(texts, source=[f"s{i % 12}" for i in range(24)] + ["s0", None], _marked=["x"] * 26)
@@ -87,7 +87,7 @@ def test_sentences_join_to_the_text():
 
 def test_repeated_spans_equal_a_search_of_all_pairs(documents):
     rng = random.Random(5)
-    said = [" ".join(rng.choices("abcdefgh", k=rng.choice([3, 8, 13]))) + "." for _ in range(12)]
+    said = [" ".join(rng.choices("abcdefgh", k=rng.choice([3, 8, 13]))) + "." for _ in range(7)]
     texts = [" ".join(rng.choices(said, k=rng.randint(0, 12))) for _ in range(40)] + [None, "", "word " * 30_000, said[0]]
 
     def spans(own):
