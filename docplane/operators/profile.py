@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from docplane.sources.storage import stored
+
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
@@ -90,46 +92,56 @@ def type_histogram(df: DataFrame) -> DataFrame:
     return types.groupBy("type").agg(F.count(F.lit(1)).alias("n_columns"))
 
 
+QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+
+
+def exact_quantiles(values: DataFrame, quantiles: dict[str, float]) -> DataFrame:
+    """Per ``column`` of (column, value) the asked quantiles, interpolated between closest ranks.
+
+    Equal values are counted first and then laid out in order over all tasks. The sizes
+    of the tasks' parts, a few numbers each, tell at which rank each part begins, so no task
+    ever holds a whole column.
+    """
+    counts = values.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+    laid = stored(counts.repartitionByRange("column", "value").withColumn("part", F.spark_partition_id()), "value-counts")
+    earlier = Window.partitionBy("column").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = laid.groupBy("column", "part").agg(F.sum("n").alias("size"))
+    parts = parts.withColumn("before", F.coalesce(F.sum("size").over(earlier), F.lit(0))).withColumn("total", F.sum("size").over(Window.partitionBy("column")))
+    within = F.sum("n").over(Window.partitionBy("column", "part").orderBy("value"))
+    placed = laid.withColumn("within", within).join(parts, ["column", "part"]).withColumn("until", F.col("before") + F.col("within"))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((rank < F.col("until")) & (rank >= F.col("until") - F.col("n")), F.col("value")))
+
+    ends, results = [], []
+    for name, q in quantiles.items():
+        place = q * (F.col("total") - 1)
+        ends += [at(F.floor(place)).alias(f"{name}_low"), at(F.ceil(place)).alias(f"{name}_high")]
+        low, high = F.col(f"{name}_low"), F.col(f"{name}_high")
+        share = place - F.floor(place)
+        results.append(F.when(low == high, low).otherwise((1 - share) * low + share * high).alias(name))
+    return placed.groupBy("column", "total").agg(*ends).select("column", *results)
+
+
 def numeric_summary(df: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max of numeric columns.
 
-    Quartiles use exact ``percentile`` (linear interpolation between closest
-    ranks, as pandas does). NULL and NaN are left out.
+    Quartiles are exact and interpolate linearly between closest ranks. NULL and NaN
+    are left out.
     """
     num = [f for f in df.schema.fields if isinstance(f.dataType, NUMERIC)]
     spark = df.sparkSession
     schema = "column string, count bigint, mean double, std double, min double, q25 double, q50 double, q75 double, max double"
     if not num:
         return spark.createDataFrame([], schema)
-    aggs = []
-    for i, f in enumerate(num):
-        v = present(f.name, f.dataType).cast("double")
-        aggs += [
-            F.count(v).alias(f"c{i}"),
-            F.avg(v).alias(f"m{i}"),
-            F.stddev_samp(v).alias(f"s{i}"),
-            F.min(v).alias(f"lo{i}"),
-            F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}"),
-            F.max(v).alias(f"hi{i}"),
-        ]
-    wide = df.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(f.name).alias("column"),
-                F.col(f"c{i}").cast("long").alias("count"),
-                F.col(f"m{i}").alias("mean"),
-                F.when(F.col(f"c{i}") >= 2, F.col(f"s{i}")).alias("std"),
-                F.col(f"lo{i}").alias("min"),
-                F.try_element_at(F.col(f"q{i}"), F.lit(1)).alias("q25"),
-                F.try_element_at(F.col(f"q{i}"), F.lit(2)).alias("q50"),
-                F.try_element_at(F.col(f"q{i}"), F.lit(3)).alias("q75"),
-                F.col(f"hi{i}").alias("max"),
-            )
-            for i, f in enumerate(num)
-        ]
+    cells = F.array(*[F.struct(F.lit(f.name).alias("column"), present(f.name, f.dataType).cast("double").alias("value")) for f in num])
+    values = df.select(F.inline(cells))
+    sums = values.groupBy("column").agg(
+        F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max")
     )
-    return wide.select(F.inline(rows))
+    names = spark.createDataFrame([(f.name,) for f in num], "column string")
+    out = names.join(sums, "column", "left").join(exact_quantiles(values.where("value IS NOT NULL"), QUARTILES), "column", "left")
+    return out.select("column", F.coalesce("count", F.lit(0)).cast("long").alias("count"), "mean", F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min", *QUARTILES, "max")
 
 
 def unpivot_text(df: DataFrame, columns: list[str], value_fn=None) -> DataFrame:
