@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docplane.operators import formats
 from docplane.operators import profile as P
 from docplane.plans.export import normalize_collection
 from docplane.sources.storage import read_table
@@ -129,3 +130,9 @@ def profile_normalized_orders(spark: SparkSession, folder: str) -> DataFrame:
         ]
     )
     return wide.select(F.inline(rows))
+
+
+def value_formats(spark: SparkSession, folder: str) -> DataFrame:
+    """The formats of every text field of the typed collections, with counts and an example."""
+    parts = [formats.value_formats(read_table(spark, folder, t), t) for t in ("order_docs", "customer_docs", "product_docs")]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
