@@ -46,7 +46,7 @@ def features(text: str | None) -> np.ndarray:
             marks.sum(),
         ],
         np.sqrt(marks),
-    ))
+    ))
 
 
 def fit_preferences(better: np.ndarray, worse: np.ndarray, penalty: float = 1e-2, steps: int = 25) -> np.ndarray:
