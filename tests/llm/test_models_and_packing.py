@@ -78,7 +78,7 @@ def test_search_equals_scoring_everything(documents):
     rng = random.Random(5)
     texts = [" ".join(f"w{int(rng.paretovariate(0.7)) % 200}" for _ in range(rng.randint(0, 60))) for _ in range(300)] + [None]
     docs = documents(texts)
-    found = search.search(docs, docs.where("doc_id % 50 = 0").withColumnRenamed("doc_id", "query_id"), k=5, shard_docs=90).collect()
+    found = search.search(docs, docs.where("doc_id % 50 = 0").withColumnRenamed("doc_id", "query_id"), k=5, shard_words=3000, query_words=100).collect()
     counts = [Counter((x or "").split()) for x in texts]
     spread, mean = Counter(w for c in counts for w in c), sum(sum(c.values()) for c in counts) / len(texts)
     for q in range(0, 301, 50):
@@ -87,6 +87,14 @@ def test_search_equals_scoring_everything(documents):
         assert [r.score for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == q] == pytest.approx(best)
 
 
+def test_ties_null_ids_and_empty_tables_in_search(spark, documents):
+    docs = documents([(2**60 + 1, "red stone"), (None, "red stone"), (5, "red stone"), (5, "red stone"), (6, ""), (7, None), (8, "blue")])
+    asked = spark.createDataFrame([(2**60 + 3, "RED"), (1, None), (2, "green")], "query_id long, text string")
+    found = search.search(docs, asked, k=3).collect()
+    assert [(r.query_id, r["rank"], r.doc_id) for r in found] == [(2**60 + 3, 1, 5), (2**60 + 3, 2, 5), (2**60 + 3, 3, 2**60 + 1)]
+    assert search.search(docs.limit(0), asked).count() == search.search(docs, asked.limit(0)).count() == 0
+
+
 def test_leaks_are_found_also_when_rephrased(spark, documents):
     rng = random.Random(6)
     word = lambda: "".join(rng.choices("abcdefgh", k=5))
