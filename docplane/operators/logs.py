@@ -22,6 +22,8 @@ LINE_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3
 START_PATTERN = r"^Starting Stage1 for collection: (.*)$"
 DONE_PATTERN = r"^Completed Stage1 for collection: (.*) - ([0-9][0-9,]*) records processed - ([0-9]+(?:\.[0-9]+)?) MB$"
 ERROR_PATTERN = r"^Error in Stage1 for collection: (.*?): (.*)$"
+FOUND_PATTERN = r"^Found ([0-9]+) collections to process$"
+REPORTED_PATTERN = r"^Stage1 processing complete: ([0-9]+)/[0-9]+ collections successful$"
 
 
 def strip_text(c: Column) -> Column:
@@ -82,15 +84,19 @@ def monitor(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_events(lines: DataFrame) -> DataFrame:
-    """Stage events of parsable lines: ``(collection, kind, ts, line_no, records, mb, error)``."""
+def parse_messages(lines: DataFrame, *more: str) -> DataFrame:
+    """Parsable lines: ``(collection, kind, ts, line_no, records, mb, error, msg)`` and the columns ``more``.
+
+    ``kind`` is start, done or error, and NULL for messages about no collection.
+    """
     text = strip_text(F.col("line"))
     msg = F.regexp_extract(text, LINE_PATTERN, 4)
     ts_text = F.regexp_extract(text, LINE_PATTERN, 1)
     parsed = lines.select(
         F.col("line_no"),
+        *more,
         text.rlike(LINE_PATTERN).alias("ok"),
-        F.try_to_timestamp(ts_text, F.lit("yyyy-MM-dd HH:mm:ss,SSS")).cast("timestamp_ntz").alias("ts"),
+        F.translate(ts_text, ",", ".").try_cast("timestamp_ntz").alias("ts"),
         msg.alias("msg"),
     ).filter(F.col("ok"))
     m = F.col("msg")
@@ -108,8 +114,13 @@ def parse_events(lines: DataFrame) -> DataFrame:
     mb = F.when(kind == "done", F.regexp_extract(m, DONE_PATTERN, 3).cast("double"))
     err = F.when(kind == "error", F.regexp_extract(m, ERROR_PATTERN, 2))
     return parsed.select(
-        collection.alias("collection"), kind.alias("kind"), "ts", "line_no", records.alias("records"), mb.alias("mb"), err.alias("error")
-    ).filter(F.col("kind").isNotNull())
+        collection.alias("collection"), kind.alias("kind"), "ts", "line_no", records.alias("records"), mb.alias("mb"), err.alias("error"), "msg", *more
+    )
+
+
+def parse_events(lines: DataFrame) -> DataFrame:
+    """Stage events of parsable lines: ``(collection, kind, ts, line_no, records, mb, error)``."""
+    return parse_messages(lines).filter(F.col("kind").isNotNull()).drop("msg")
 
 
 def run_metrics(lines: DataFrame) -> DataFrame:
@@ -143,6 +154,32 @@ def run_metrics(lines: DataFrame) -> DataFrame:
     )
 
 
+def run_history(lines: DataFrame, block: int = 1 << 20) -> DataFrame:
+    """One row per export run: when it began and ended, what it exported, what failed and whether it finished.
+
+    In each log file a run begins with ``Found N collections to process`` and holds
+    all lines before the next such message; lines before the first belong to no run.
+    Each line takes the last beginning before it (see :func:`carry_last`), and a
+    run's lines are reduced within each task before they are moved.
+    """
+    msg, kind = F.col("msg"), F.col("kind")
+    planned = F.regexp_extract(msg, FOUND_PATTERN, 1)
+    begin = F.when(msg.rlike(FOUND_PATTERN), F.struct(F.col("line_no").alias("run_line_no"), F.col("ts").alias("started_at"), planned.try_cast("long").alias("planned")))
+    carried = carry_last(parse_messages(lines, "log_file").withColumn("begin", begin), "log_file", "line_no", "begin", block)
+    own = carried.withColumn("run", F.coalesce("begin", "prev")).filter(F.col("run").isNotNull())
+    reported = F.when(msg.rlike(REPORTED_PATTERN), F.regexp_extract(msg, REPORTED_PATTERN, 1).try_cast("long"))
+    runs = own.groupBy("run", "log_file").agg(
+        F.max("ts").alias("ended_at"),
+        *[F.count_if(kind == k).alias(name) for k, name in (("start", "started"), ("done", "completed"), ("error", "failed"))],
+        F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
+        F.array_sort(F.collect_set(F.when(kind == "error", F.col("collection")))).alias("failed_collections"),
+        F.max_by(reported, F.when(reported.isNotNull(), F.col("line_no"))).alias("reported"),
+    )
+    took = F.col("ended_at") - F.col("run.started_at")
+    seconds = sum(F.extract(F.lit(unit), took) * n for unit, n in (("DAY", 86400), ("HOUR", 3600), ("MINUTE", 60), ("SECOND", 1)))
+    return runs.select("run.run_line_no", "log_file", "run.started_at", "ended_at", seconds.cast("double").alias("seconds"), "run.planned", "started", "completed", "failed", "records", "failed_collections", "reported")
+
+
 def asof_last_start(lines: DataFrame, block: int = 1 << 20) -> DataFrame:
     """For each error line, the latest earlier start line of the same log file.
 

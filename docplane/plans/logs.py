@@ -37,3 +37,8 @@ def log_monitor(spark: SparkSession, folder: str, n: int = 500) -> DataFrame:
 
 def log_run_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return L.run_metrics(_lines(spark, folder))
+
+
+def run_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The history of export runs, rebuilt from all log files."""
+    return L.run_history(_lines(spark, folder))
