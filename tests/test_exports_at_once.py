@@ -2,7 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
-from docplane.plans.export import export_documents
+from docplane.plans.export import export_documents, typed_export
 from docplane.sources.storage import export_dir
 
 
@@ -16,3 +16,12 @@ def test_exports_of_one_table_at_once(spark):
         tables = list(pool.map(exported, sizes))
     assert [t.count() for t in tables] == sizes
     assert spark.read.parquet(f"{export_dir(spark)}/shared.parquet").count() in sizes
+
+
+def test_typed_exports_at_once(spark, small):
+    with ThreadPoolExecutor(3) as pool:
+        found = list(pool.map(lambda _: sorted(typed_export(spark, small).collect()), range(3)))
+    assert found[0] and found[0] == found[1] == found[2]
+    table = spark.read.parquet(f"{export_dir(spark)}/orders_typed.parquet")
+    assert dict(table.dtypes) == {r["column"]: r["type"] for r in found[0]}
+    assert table.count() == found[0][0]["filled"] + found[0][0]["blank"]
