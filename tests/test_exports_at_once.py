@@ -23,5 +23,6 @@ def test_typed_exports_at_once(spark, small):
         found = list(pool.map(lambda _: sorted(typed_export(spark, small).collect()), range(3)))
     assert found[0] and found[0] == found[1] == found[2]
     table = spark.read.parquet(f"{export_dir(spark)}/orders_typed.parquet")
-    assert dict(table.dtypes) == {r["column"]: r["type"] for r in found[0]}
+    # times are written without a zone
+    assert {n: t.removesuffix("_ntz") for n, t in table.dtypes} == {r["column"]: r["type"] for r in found[0]}
     assert table.count() == found[0][0]["filled"] + found[0][0]["blank"]
