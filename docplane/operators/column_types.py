@@ -7,43 +7,57 @@ makes its column a string.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docplane.functions import text as S
 from docplane.operators.denormalize import blank_sql
 
 
+#: What texts fit, as bits: an integer has at most 15 digits, which a double holds too.
+BOOLEAN, INTEGER, LONG, DOUBLE, TIMESTAMP, STRING = (1 << i for i in range(6))
+PLAIN_TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.](?!000000)[0-9]{6})?\z"
+#: With at most 15 digits these are the shortest text of a double.
+PLAIN_DOUBLE = r"^-?(?!0[.]0000)(0|[1-9][0-9]*)[.](0|[0-9]*[1-9])\z"
+
+
 def fit_sql(x: str) -> str:
-    """What a text fits: boolean, integer (of at most 15 digits, which a double holds too), long, double, timestamp or string."""
-    number, time = f"try_cast({x} AS DOUBLE)", f"try_cast({x} AS TIMESTAMP_NTZ)"
+    """The bit of what a text fits; 0 if it is blank."""
+    number = f"try_cast({x} AS DOUBLE)"
+    # only texts that begin with a digit, a sign or one of F, T, i and n can be more than strings
     return (
-        f"CASE WHEN {blank_sql(x)} THEN 'blank' WHEN {x} IN ('True', 'False') THEN 'boolean' "
+        f"CASE WHEN {blank_sql(x)} THEN 0 WHEN ascii({x}) > 57 AND ascii({x}) NOT IN (70, 84, 105, 110) THEN {STRING} "
+        f"WHEN {x} IN ('True', 'False') THEN {BOOLEAN} "
         f"WHEN {x} RLIKE '^-?[0-9]+\\\\z' THEN CASE WHEN CAST(try_cast({x} AS BIGINT) AS STRING) = {x} THEN "
-        f"CASE WHEN length(replace({x}, '-', '')) <= 15 THEN 'integer' ELSE 'long' END ELSE 'string' END "
-        f"WHEN {x} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T' THEN CASE WHEN {S.python_timestamp(time)} = {x} THEN 'timestamp' ELSE 'string' END "
-        f"WHEN {x} RLIKE '^-?([0-9]+[.e]|inf\\\\z|nan\\\\z)' AND {S.let(number, S.python_double)} = {x} THEN 'double' ELSE 'string' END"
+        f"CASE WHEN length(replace({x}, '-', '')) <= 15 THEN {INTEGER} ELSE {LONG} END ELSE {STRING} END "
+        f"WHEN {x} RLIKE {S.lit(PLAIN_TIME)} THEN CASE WHEN try_cast({x} AS TIMESTAMP_NTZ) IS NOT NULL THEN {TIMESTAMP} ELSE {STRING} END "
+        f"WHEN length({x}) <= 16 AND {x} RLIKE {S.lit(PLAIN_DOUBLE)} THEN {DOUBLE} "
+        f"WHEN {x} RLIKE '^-?([0-9]+[.e]|inf\\\\z|nan\\\\z)' AND {S.let(number, S.python_double)} = {x} THEN {DOUBLE} ELSE {STRING} END"
     )
 
 
 def infer_types(table: DataFrame) -> DataFrame:
     """Per column its type, and how many cells are filled and blank (NULL or white space).
 
-    Each cell becomes one of seven words, and these are counted per column before they are
-    moved. The type is the first that fits all filled cells: boolean, bigint, double,
-    timestamp, string; a column with none is a string.
+    Each row becomes one small number per cell, and every task joins these into one row
+    before anything is moved. The type is the first that fits all filled cells: boolean,
+    bigint, double, timestamp, string; a column with none is a string.
     """
     x = S.fresh("x")
-    words = F.expr(f"transform(array({', '.join(S.quote(c) for c in table.columns)}), {x} -> {fit_sql(x)})")
-    counts = table.select(F.posexplode(words).alias("place", "fit")).groupBy("place", "fit").agg(F.count(F.lit(1)).alias("n"))
-    names = table.sparkSession.createDataFrame(list(enumerate(table.columns)), "place int, column string")
-    seen = F.collect_set(F.when(F.col("fit") != "blank", F.col("fit")))
-    sums = counts.groupBy("place").agg(seen.alias("fits"), *[F.coalesce(F.sum(F.when(test, F.col("n"))), F.lit(0)).alias(c) for c, test in (("filled", F.col("fit") != "blank"), ("blank", F.col("fit") == "blank"))])
-    all_of = lambda *kinds: F.size(F.array_except("fits", F.array(*map(F.lit, kinds)))) == 0
-    kind = F.when(F.coalesce(F.size("fits") < 1, F.lit(True)), "string").when(all_of("boolean"), "boolean").when(all_of("integer", "long"), "bigint")
-    kind = kind.when(all_of("integer", "double"), "double").when(all_of("timestamp"), "timestamp").otherwise("string")
-    zero = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
-    return names.join(sums, "place", "left").select("column", kind.alias("type"), zero("filled"), zero("blank"))
+    fits = table.select(F.expr(f"transform(array({', '.join(S.quote(c) for c in table.columns)}), {x} -> {fit_sql(x)})").alias("fits"))
+    cell = [F.get("fits", F.lit(i)) for i in range(len(table.columns))]
+    sums = fits.agg(F.count(F.lit(1)).alias("rows"), *[f(c).alias(f"{n}{i}") for i, c in enumerate(cell) for n, f in (("seen", F.bit_or), ("filled", lambda c: F.count_if(c > 0)))])
+
+    def kind(i: int) -> Column:
+        seen = F.coalesce(F.col(f"seen{i}"), F.lit(0))
+        within = lambda *bits: seen.bitwiseAND(F.lit(63 - sum(bits))) == 0
+        return (
+            F.when(seen == 0, "string").when(within(BOOLEAN), "boolean").when(within(INTEGER, LONG), "bigint")
+            .when(within(INTEGER, DOUBLE), "double").when(within(TIMESTAMP), "timestamp").otherwise("string")
+        )
+
+    rows = [F.struct(F.lit(c).alias("column"), kind(i).alias("type"), F.col(f"filled{i}").alias("filled"), (F.col("rows") - F.col(f"filled{i}")).alias("blank")) for i, c in enumerate(table.columns)]
+    return sums.select(F.inline(F.array(*rows)))
 
 
 def typed(table: DataFrame, types: dict[str, str]) -> DataFrame:

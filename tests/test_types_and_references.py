@@ -46,6 +46,16 @@ def test_typed_values_turn_back_into_their_text(spark):
     assert [r.x for r in typed(table, {"x": "timestamp"}).collect()] == [datetime.datetime.fromisoformat(c) if c.strip() else None for c in CELLS["timestamp"]]
 
 
+def test_texts_that_only_look_like_values_of_a_type_are_strings(spark):
+    fitting = {"0.0001": "double", "123456.789": "double", "-0.0": "double", "1e-05": "double", "0.1234567890123456": "double", "inf": "double", "2024-02-29T23:59:59": "timestamp"}
+    misfits = ["0.00001", "00.5", "1.0.0", "5.", ".5", "-", "-x", "infinite", "no", "False alarm", "0000-01-01T00:00:00", "2024-02-30T00:00:00", "2024-01-02T03:04:05.000000", "2024-01-02T", "1.5\n"]
+    cells = fitting | dict.fromkeys(misfits, "string")
+    table = spark.createDataFrame([tuple(cells)], ", ".join(f"c{i} string" for i in range(len(cells))))
+    found = infer_types(table)
+    assert "posexplode" not in found._jdf.queryExecution().toString()  # cells are counted in their rows
+    assert dict(zip(cells, [r["type"] for r in found.collect()], strict=True)) == cells
+
+
 def test_an_empty_table_has_string_columns(spark):
     assert [tuple(r) for r in infer_types(spark.createDataFrame([], "a string")).collect()] == [("a", "string", 0, 0)]
 
