@@ -121,10 +121,14 @@ class LatentIndex:
         return [(self.ids[i], s) for i, s in best.items()]
 
 
-def passage_counts(docs: DataFrame, vocabulary: dict[bytes, int]) -> tuple[int, np.ndarray]:
-    """The number of different passages in all documents, and for each word how many of them hold it."""
-    size = len(vocabulary)
-    kind = np.uint16 if size < 1 << 16 else np.uint32
+def number_kind(size: int) -> type:
+    """The smallest type for the numbers of ``size`` words."""
+    return np.uint16 if size < 1 << 16 else np.uint32
+
+
+def different_passages(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
+    """All different passages of the documents, stored with the numbers of their known words."""
+    kind = number_kind(len(vocabulary))
 
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -139,6 +143,13 @@ def passage_counts(docs: DataFrame, vocabulary: dict[bytes, int]) -> tuple[int,
                 hashes += [xxhash.xxh3_64_intdigest(b" ".join(words[i : i + 2 * HALF])) for i in starts.tolist()]
             yield pd.DataFrame({"passage": np.array(hashes, np.uint64).view(np.int64), "words": held})
 
+    return stored(docs.select("text").mapInPandas(listed, "passage long, words binary").distinct(), "passages")
+
+
+def passage_counts(different: DataFrame, size: int) -> tuple[int, np.ndarray]:
+    """The number of different passages, and for each of ``size`` words how many of them hold it."""
+    kind = number_kind(size)
+
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = np.zeros(size + 1, np.int64)
         for batch in batches:
@@ -149,19 +160,39 @@ def passage_counts(docs: DataFrame, vocabulary: dict[bytes, int]) -> tuple[int,
             seen[-1] += len(rows)
         yield pd.DataFrame({"word": np.flatnonzero(seen), "n": seen[seen > 0]})
 
-    different = docs.select("text").mapInPandas(listed, "passage long, words binary").distinct()
     counts = np.zeros(size + 1)
     for word, n in different.mapInPandas(counted, "word long, n long").groupBy("word").agg(F.sum("n")).collect():
         counts[word] = n
     return int(counts[-1]), counts[:-1]
 
 
-def fit_latent(docs: DataFrame, benchmark: DataFrame, sample: int = 2000, rank: int = 256, closest: float = 0.3, alike: float = 0.6, seed: int = 0, block: int = 200) -> LatentIndex:
-    """Learn a latent space for each ``block`` items from these and about ``sample`` documents.
+def products(words: np.ndarray, sizes: np.ndarray, basis: np.ndarray, at_once: int = 20_000) -> np.ndarray:
+    """Transposed matrix times matrix times ``basis``, for the matrix of word counts of passages.
 
-    Word frequencies come from all documents, equal passages counted once. The
+    ``words`` holds the rows in ``basis`` of all passages' words, one passage after the
+    other, and ``sizes`` how many each has. About ``at_once`` words take memory at a time.
+    """
+    out, sizes = np.zeros(basis.shape), sizes[sizes > 0]
+    ends = np.cumsum(sizes)
+    first = 0
+    while first < len(sizes):
+        begin = ends[first] - sizes[first]
+        last = max(first + 1, int(np.searchsorted(ends, begin + at_once, "right")))
+        own, lengths = words[begin : ends[last - 1]], sizes[first:last]
+        sums = np.add.reduceat(basis[own], np.cumsum(lengths) - lengths)
+        order = np.argsort(own, kind="stable")
+        held, starts = np.unique(own[order], return_index=True)
+        out[held] += np.add.reduceat(sums[np.repeat(np.arange(len(lengths)), lengths)[order]], starts)
+        first = last
+    return out
+
+
+def fit_latent(docs: DataFrame, benchmark: DataFrame, rank: int = 256, closest: float = 0.3, alike: float = 0.6, seed: int = 0, block: int = 200) -> LatentIndex:
+    """Learn a latent space for each ``block`` items from these and all documents.
+
+    Word frequencies and spaces come from every passage, equal ones counted once. The
     decompositions are computed from random projections: Spark multiplies the
-    sampled passages' TF-IDF matrix with them, part by part, and only sums of a
+    passages' TF-IDF matrix with them, part by part, and only sums of a
     fixed size come back. ``benchmark`` (item_id, text and, if there is one, an
     ``answer``) is a stated set of queries and is held in memory; without an
     answer, an item's last words stand for it. Items without words match nothing.
@@ -172,12 +203,11 @@ def fit_latent(docs: DataFrame, benchmark: DataFrame, sample: int = 2000, rank:
     answers = items["answer"] if "answer" in items else pd.Series([None] * len(items), dtype=object)
     items["answer_words"] = [words_of(a) or w[-max(4, len(w) // 4) :] for a, w in zip(answers, items["words"], strict=True)]
     vocabulary = {w: i for i, w in enumerate(sorted({w for x in items["words"] for w in x}))}
-    size, n_docs = len(vocabulary), max(1, docs.count())
-    n_passages, spread = passage_counts(docs, vocabulary)
+    size = len(vocabulary)
+    different = different_passages(docs, vocabulary)
+    n_passages, spread = passage_counts(different, size)
     # never near zero: an item may consist of words that most passages hold
     idf = np.log(1 + (n_passages + 1) / (spread + 1))
-    part = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) * F.lit(n_docs) < F.lit(sample * (1 << 20))).select("text")
-    part = stored(part, "passages")
 
     texts = [items["words"].tolist()[i : i + block] for i in range(0, len(items), block)]
     own = [_rows(x, vocabulary) for x in texts]
@@ -186,37 +216,39 @@ def fit_latent(docs: DataFrame, benchmark: DataFrame, sample: int = 2000, rank:
     for place, words in zip(places, held, strict=True):
         place[words] = np.arange(len(words))
 
-    def multiplied(rows: list[np.ndarray], number: int, basis: np.ndarray) -> np.ndarray:
-        """Transposed matrix times matrix times ``basis``, for the passages in ``rows`` and the words of a block."""
-        out, weights = np.zeros_like(basis), idf[held[number]]
-        for row in rows:
-            row = places[number][row]
-            row = row[row >= 0]
-            weighted = weights[row][:, None]
-            np.add.at(out, row, weighted * (weighted * basis[row]).sum(0))
-        return out
+    kind = number_kind(size)
+
+    def multiplied(rows: list[np.ndarray], number: int, weighted: np.ndarray) -> np.ndarray:
+        """The products of the passages in ``rows`` with the ``weighted`` basis of a block, over the block's words."""
+        if not rows:
+            return np.zeros(weighted.shape)
+        words = places[number][np.concatenate(rows)]
+        known = words >= 0
+        owner = np.repeat(np.arange(len(rows)), list(map(len, rows)))
+        return products(words[known], np.bincount(owner[known], minlength=len(rows)), weighted)
 
     random = np.random.default_rng(seed)
     bases = [np.linalg.qr(random.normal(size=(len(x), min(rank, len(x)))))[0] for x in held]
     for _ in range(2 if size else 0):
+        bases = [(idf[x][:, None] * basis).astype(np.float32) for x, basis in zip(held, bases, strict=True)]
 
         def projected(batches: Iterator[pd.DataFrame], bases: list[np.ndarray] = bases) -> Iterator[pd.DataFrame]:
-            totals = [np.zeros_like(x) for x in bases]
+            totals = [np.zeros(x.shape) for x in bases]
             for batch in batches:
-                rows = _rows([words_of(x) for x in batch["text"]], vocabulary)
+                rows = [np.frombuffer(x, kind) for x in batch["words"]]
                 for i, basis in enumerate(bases):
                     totals[i] += multiplied(rows, i, basis)
             for i, total in enumerate(totals):
                 if len(rows := np.flatnonzero(total.any(1))):
                     yield pd.DataFrame({"block": i, "word": rows, "row": list(total[rows])})
 
-        rows = part.mapInPandas(projected, "block long, word long, row array<double>").select("block", "word", array_to_vector("row").alias("row"))
+        rows = different.mapInPandas(projected, "block long, word long, row array<double>").select("block", "word", array_to_vector("row").alias("row"))
         rows = rows.groupBy("block", "word").agg(vector_to_array(Summarizer.sum(F.col("row"))).alias("row")).toPandas()
-        # every item weighs about as much as all sampled passages, so that the space can tell the items apart
-        totals = [multiplied(x, i, bases[i]) * max(1, n_passages * min(1, sample / n_docs)) for i, x in enumerate(own)]
+        # every item weighs about as much as all passages, so that the space can tell the items apart
+        totals = [multiplied(x, i, bases[i]) * max(1, n_passages) for i, x in enumerate(own)]
         for i, found in rows.groupby("block"):
             totals[i][found["word"].to_numpy(int)] += np.stack(found["row"])
-        bases = [np.linalg.qr(x)[0] for x in totals]
+        bases = [np.linalg.qr(idf[x][:, None] * total)[0] for x, total in zip(held, totals, strict=True)]
     blocks = []
     for i, (words, basis) in enumerate(zip(held, bases, strict=True)):
         loadings = (idf[words][:, None] * basis).astype(np.float32)

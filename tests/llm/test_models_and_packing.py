@@ -130,3 +130,23 @@ def test_a_leak_in_most_passages_is_found(spark, documents):
 
 def test_vocabulary_comes_from_the_environment():
     assert os.path.exists(default_vocabulary())
+
+
+def test_latent_spaces_are_learned_from_every_document(spark):
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join(rng.choices(words, k=12)) for _ in range(3000)]
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    # which documents there are matters, how they are numbered does not
+    spaces = [decontamination.fit_latent(spark.createDataFrame([(i + n, x) for i, x in enumerate(texts)], "doc_id long, text string"), benchmark, rank=4).blocks[0].loadings for n in (0, 10_000)]
+    assert np.allclose(*spaces, atol=1e-3)
+
+
+def test_products_are_those_of_the_matrix_of_counts():
+    rng = np.random.default_rng(1)
+    sizes = rng.integers(0, 9, 50)
+    words, basis = rng.integers(0, 20, sizes.sum()), rng.normal(size=(20, 3))
+    counts = np.zeros((50, 20))
+    np.add.at(counts, (np.repeat(np.arange(50), sizes), words), 1)
+    for at_once in (1, 30, 1000):
+        assert np.allclose(decontamination.products(words, sizes, basis, at_once), counts.T @ counts @ basis)
