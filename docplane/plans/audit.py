@@ -18,29 +18,31 @@ from docplane.sources.tables import find_tables, register_tables, view_name
 TABLES = ["order_docs", "customer_docs", "product_docs", "raw_docs", "run_log_lines", "source_collections", "export_files"]
 
 
-def verify_path(spark: SparkSession, path: str, name: str) -> Row:
-    """Verification row of one table; an unreadable table gives ``ok`` false."""
+def verify_path(spark: SparkSession, path: str, name: str) -> tuple[Row, DataFrame | None]:
+    """Verification row of one table, and the table; an unreadable table gives ``ok`` false."""
     try:
-        return A.verify_frame(spark.read.parquet(path), name).first()
+        table = spark.read.parquet(path)
+        return A.verify_frame(table, name).first(), table
     except Exception:  # unreadable, maybe in one damaged file only: reported, not raised
-        return Row(table_name=name, ok=False, row_count=None, column_count=None, non_string_columns=None, numbered_columns=None, total_nulls=None)
+        return Row(table_name=name, ok=False, row_count=None, column_count=None, non_string_columns=None, numbered_columns=None, total_nulls=None), None
 
 
 def verify_one(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.createDataFrame([verify_path(spark, table_path(folder, name), name)], A.VERIFY_SCHEMA)
+    return spark.createDataFrame([verify_path(spark, table_path(folder, name), name)[0]], A.VERIFY_SCHEMA)
 
 
-def verify_folder(spark: SparkSession, folder: str, parallel: int = 4) -> DataFrame:
+def verify_folder(spark: SparkSession, folder: str, parallel: int = 16) -> DataFrame:
     """Find the tables that lie in ``folder``, verify each and register the readable ones as views.
 
-    One row per table, a few tables at a time. The summary (tables, successes, failures
+    One row per table, several tables at a time, as most are small. The summary (tables, successes, failures
     and success rate) is logged and stored.
     """
     paths = find_tables(spark, folder)
     names = [n.removesuffix(".parquet") for n in paths]
     with ThreadPoolExecutor(max(1, parallel)) as pool:
-        rows = list(pool.map(lambda path, name: verify_path(spark, path, name), paths.values(), names))
-    register_tables(spark, {n: path for (n, path), row in zip(paths.items(), rows, strict=True) if row["ok"]})
+        checked = list(pool.map(lambda path, name: verify_path(spark, path, name), paths.values(), names))
+    rows = [row for row, _ in checked]
+    register_tables(spark, {n: table for n, (row, table) in zip(paths, checked, strict=True) if row["ok"]})
     results = [(row["table_name"], view_name(row["table_name"]), *tuple(row)[1:]) for row in rows]
     out = spark.createDataFrame(results, A.VERIFY_SCHEMA.replace("ok boolean", "view_name string, ok boolean"))
     log_summary(out)
