@@ -2,6 +2,7 @@
 
 import datetime
 
+from docplane.operators import keys
 from docplane.operators.profile import column_profile
 from docplane.plans import audit, export
 
@@ -30,6 +31,12 @@ def test_collections_without_documents_take_no_jobs(spark, scratch_dir):
     assert spark.table("nothing_here_3").columns == ["_id"]
 
 
+def test_tables_known_to_be_empty_have_the_same_structure(spark):
+    tables = [("a", spark.createDataFrame([("1", "x")], "_id string, owner_id string")), ("b", spark.createDataFrame([], "_id string"))]
+    read, known = (sorted(map(tuple, keys.table_structure(tables, empty=e).collect())) for e in (frozenset(), frozenset("b")))
+    assert read == known and len(read) == 3
+
+
 def test_distinct_counts_hold_one_column_at_a_time(spark):
     table = spark.createDataFrame([(1, "a", float("nan")), (1, None, 2.0), (2, "b", 2.0)], "x int, y string, z double")
     profile = column_profile(table)
