@@ -87,6 +87,21 @@ def test_search_equals_scoring_everything(documents):
         assert [r.score for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == q] == pytest.approx(best)
 
 
+def test_many_shards_hardly_add_rows_to_a_search(documents, monkeypatch):
+    rng = random.Random(6)
+    docs = documents([" ".join(f"w{rng.randrange(300)}" for _ in range(30)) for _ in range(3000)])
+    tables, keep = [], search.stored
+
+    def stored(df, kind, **options):
+        table = keep(df, kind, **options)
+        tables.extend([table] if kind == "found" else [])
+        return table
+
+    monkeypatch.setattr(search, "stored", stored)
+    found = search.search(docs, docs.where("doc_id % 50 = 0").withColumnRenamed("doc_id", "query_id"), k=10, shard_words=1000)
+    assert found.count() == 600 and sum(x.count() for x in tables) < 60 * 250
+
+
 def test_ties_null_ids_and_empty_tables_in_search(spark, documents):
     docs = documents([(2**60 + 1, "red stone"), (None, "red stone"), (5, "red stone"), (5, "red stone"), (6, ""), (7, None), (8, "blue")])
     asked = spark.createDataFrame([(2**60 + 3, "RED"), (1, None), (2, "green")], "query_id long, text string")
