@@ -14,9 +14,12 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -112,6 +115,14 @@ def cut_into_windows(lengths: np.ndarray, window: int) -> tuple[np.ndarray, ...]
     return doc, starts - begins[doc], sizes, sequence, starts - sequences[sequence]
 
 
+def parts_of(batch: pa.RecordBatch, column: str, size: int = 12_000_000) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in parts: after a part's first value in ``column``, the others have less than ``size`` bytes together."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    cuts = np.flatnonzero(np.diff(ends // size)) + 1
+    for start, stop in pairwise([0, *cuts.tolist(), len(ends)]):
+        yield batch.slice(start, stop - start)
+
+
 def token_counts(docs: DataFrame) -> tuple[np.ndarray, int]:
     """For each token the number of documents (ids) that hold it, and the number of all tokens."""
 
@@ -119,10 +130,10 @@ def token_counts(docs: DataFrame) -> tuple[np.ndarray, int]:
         seen, total = np.zeros(0, np.int64), 0
         for batch in batches:
             for raw in batch["ids"]:
-                ids = np.unique(np.frombuffer(raw, "<u4"))
-                if ids[-1] >= len(seen):
-                    seen = np.append(seen, np.zeros(int(ids[-1]) + 1, np.int64))
-                seen[ids] += 1
+                ids = np.frombuffer(raw, "<u4")
+                if (last := int(ids.max())) >= len(seen):
+                    seen = np.append(seen, np.zeros(last + 1, np.int64))
+                seen[ids] += 1  # once for an id that is repeated
                 total += len(raw) // 4
         held = np.flatnonzero(seen)
         yield pd.DataFrame({"token": np.append(held, -1), "n": np.append(seen[held], total)})
@@ -154,12 +165,15 @@ def pack(docs: DataFrame, vocabulary: str | None = None, window: int = 4096, end
     """
     path = vocabulary or default_vocabulary()
 
-    @F.pandas_udf("binary")
-    def tokenized(texts: pd.Series) -> pd.Series:
+    def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = word_tokens(path)
-        return pd.Series([np.append(tokens.ids(x), np.uint32(end)).astype("<u4").tobytes() for x in texts], dtype=object)
+        for batch in batches:
+            for part in parts_of(batch, "text"):
+                ids = tokens.lists(part["text"], end)
+                yield pa.RecordBatch.from_arrays([part["doc_id"], ids.cast(pa.binary())], ["doc_id", "ids"])
 
-    tokens = stored(docs.select("doc_id", tokenized("text").alias("ids")), "tokens")
+    kind = docs.schema["doc_id"].dataType
+    tokens = stored(docs.select("doc_id", "text").mapInArrow(tokenized, T.StructType().add("doc_id", kind).add("ids", "binary")), "tokens")
     spread, total = token_counts(tokens)
     numbers = draws(spread)
 
@@ -177,6 +191,8 @@ def pack(docs: DataFrame, vocabulary: str | None = None, window: int = 4096, end
     dealt = keyed.repartitionByRange(max(1, -(-total * 5 // (4 * shard_tokens))), "like", "tie").sortWithinPartitions("like", "tie")
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # all texts have their ids by now, and what is remembered of words would take the index's memory
+        word_tokens.cache_clear()
         number = TaskContext.get().partitionId() << 33
         ids, own, size = [], [], 0
 
@@ -201,5 +217,5 @@ def pack(docs: DataFrame, vocabulary: str | None = None, window: int = 4096, end
         if own:
             yield shard()
 
-    schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType), *T.StructType.fromDDL(PIECES)])
+    schema = T.StructType([T.StructField("doc_id", kind), *T.StructType.fromDDL(PIECES)])
     return dealt.select("doc_id", "ids").mapInPandas(packed, schema)

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -65,6 +66,24 @@ def test_similar_documents_from_all_partitions_share_a_shard(documents):
     assert shared.sum() > 60
 
 
+def test_texts_are_tokenized_together():
+    tokens, plain = WordTokens(default_vocabulary()), Tokenizer.from_file(default_vocabulary())
+    texts = ["left out", "Stone, stone. STONE! stone", None, "", " a.b, 'twas  it's\té, ", "Red <|endoftext|> Red", "..."]
+    found = tokens.lists(pa.array(texts)[1:], end=2, at_once=3).to_pylist()
+    expected = [[*plain.encode(x or "", add_special_tokens=False).ids, 2] for x in texts[1:]]
+    assert [np.frombuffer(x, "<u4").tolist() for x in found] == expected
+    # a word is kept once, whatever marks follow it
+    assert [x for x in tokens.words if x.startswith(b"stone")] == [b"stone"]
+
+
+def test_large_batches_are_tokenized_in_parts():
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(8)), "text": ["a" * 6, None, "b" * 6, "c" * 50, "", "d", "e" * 9, "f"]})
+    parts = list(packing.parts_of(batch, "text", size=10))
+    assert pa.Table.from_batches(parts).to_pydict() == batch.to_pydict()
+    assert len(parts) > 2 and all(sum(len(t or "") for t in x["text"].to_pylist()[1:]) < 10 for x in parts)
+    assert [len(x) for x in packing.parts_of(batch.slice(0, 0), "text")] == [0]
+
+
 def test_a_new_shard_only_takes_rows(spark):
     rows = sharding.assign_shards(spark.range(4000).withColumnRenamed("id", "doc_id"), [1, 1, 2]).collect()
     assert all(r.grown_shard in (r.shard, 3) for r in rows)
